@@ -61,14 +61,12 @@ def _norm(v):
         return v
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
-    if isinstance(v, int) and not isinstance(v, bool):
-        return float(v) if abs(v) < 2**53 else v
     return v
 
 
 def _coarse(x):
     if isinstance(x, float):
-        return f"{round(x, 6):.5g}"
+        return f"{round(x, 6):.6g}"
     return str(x)
 
 

@@ -61,4 +61,11 @@ def quality_report(staged: DataFrame) -> DataFrame:
 
 
 class QualityGateError(RuntimeError):
-    """Raised by a strict report refresh when at least one data check fails."""
+    """Raised by a strict report refresh when at least one data check fails.
+
+    ``failures`` holds the failing rows of the quality report.
+    """
+
+    def __init__(self, message: str, failures: DataFrame):
+        super().__init__(message)
+        self.failures = failures

@@ -418,3 +418,47 @@ FEED_SUMMARY_SQL = """
 SELECT count(*) AS total, count(*) FILTER (WHERE is_suspicious) AS suspicious,
        count(*) - count(*) FILTER (WHERE is_suspicious) AS normal
 FROM trade_tickets"""
+
+# ---------------------------------------------------------------- ingest tables
+
+FLAGGED_TRADES_TABLE_SQL = "WITH " + SCORED_CTE + """
+SELECT trade_id, trader_id, stock_symbol, order_type, quantity, price, trade_value, suspicious_type, risk_score,
+       volume_spike_ratio, price_deviation_pct, trade_timestamp, rule_volume_spike, rule_spoofing,
+       rule_price_deviation, batch_id
+FROM scored_batch_id WHERE risk_score >= 1"""
+
+ALERT_REPORT_FROM_TOPIC_SQL = "WITH " + SCORED_CTE + f"""
+SELECT trade_id, trader_id, stock_symbol, order_type, quantity, price, trade_value, suspicious_type, risk_score,
+       volume_spike_ratio, price_deviation_pct, rule_volume_spike, rule_spoofing, rule_price_deviation,
+       {_LEVEL} AS risk_level
+FROM scored_batch_id WHERE risk_score >= 1 ORDER BY risk_score DESC"""
+
+INGEST_REPLAY_SQL = "WITH " + SCORED_CTE + """
+SELECT 'raw_trades' AS table_name, batch_id, count(*) AS n_rows FROM scored_batch_id GROUP BY batch_id
+UNION ALL SELECT 'cleaned_trades', batch_id, count(*) FROM scored_batch_id GROUP BY batch_id
+UNION ALL SELECT 'flagged_trades', batch_id, count(*) FROM scored_batch_id WHERE risk_score >= 1 GROUP BY batch_id"""
+
+STREAM_QUARANTINE_SQL = REJECTED_TRADES_SQL
+
+# ---------------------------------------------------------------- streaming feeds
+
+READ_TRADE_TOPIC_SQL = """
+SELECT "partition", "offset", "timestamp" AS broker_time, decode(value) AS value FROM trade_messages"""
+
+STREAM_LABELLED_NOTICES_SQL = "WITH " + DECODED_CTE + """
+SELECT "partition", "offset", suspicious_type, trader_id, stock_symbol, quantity FROM decoded WHERE is_suspicious"""
+
+STREAM_FEED_SUMMARY_SQL = "WITH " + DECODED_CTE + """
+SELECT count(*) AS total, count(*) FILTER (WHERE is_suspicious) AS suspicious,
+       count(*) - count(*) FILTER (WHERE is_suspicious) AS normal FROM decoded"""
+
+STREAM_TRADER_PROFILES_SQL = "WITH " + CLEANED_CTE + f"""
+SELECT trader_id, trader_desk, count(*) AS total_trades, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       max(quantity) AS max_quantity, sum(trade_value) AS total_trade_value,
+       count(*) FILTER (WHERE is_suspicious) AS suspicious_trade_count,
+       count(*) FILTER (WHERE suspicious_type = 'WASH_TRADE') AS wash_trade_count,
+       count(*) FILTER (WHERE suspicious_type = 'SPOOFING') AS spoofing_count,
+       {_RATE} AS suspicious_rate_pct
+FROM cleaned GROUP BY trader_id, trader_desk"""
+
+STREAM_WASH_PAIRS_SQL = WASH_PAIRS_SQL
