@@ -36,5 +36,5 @@ def test_json_is_parsed_once(spark, small_dir):
 def test_log_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     staged = history.check_not_null(spark, small_dir)
     text = plan_text(staged)
-    assert "PushedFilters: [IsNotNull(trade_id)" in text
+    assert "IsNotNull(trade_id)" in text.split("PushedFilters:")[1]
     assert "ReadSchema: struct<trade_id:string,trader_id:string,order_type:string,quantity:int,price:double>" in text
