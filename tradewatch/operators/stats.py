@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewatch.session import checkpoint_dir
 
 
 def attach_group_stats(
@@ -15,18 +14,17 @@ def attach_group_stats(
 ) -> DataFrame:
     """Left-join per-group statistics onto every row, matching NULL keys to NULL keys.
 
-    ``stats`` is an aggregate of ``rows`` (partial aggregation makes it immune to hot keys). It is
-    materialised once with a reliable checkpoint and counted. When it has at most
-    ``max_broadcast_rows`` rows it is broadcast, so the row side is never shuffled and a hot
-    trader or symbol costs nothing extra. A larger aggregate falls back to a shuffled join, where
-    adaptive execution splits skewed partitions.
+    ``stats`` is an aggregate of ``rows`` (partial aggregation makes it immune to hot keys), and
+    ``rows`` should be cheap to scan again (a table or a checkpoint). The aggregate's row count is
+    checked first: with at most ``max_broadcast_rows`` rows it is broadcast, so the row side is
+    never shuffled and a hot trader or symbol costs nothing extra. A larger aggregate falls back
+    to a shuffled join, where adaptive execution splits skewed partitions.
     """
-    checkpoint_dir(stats.sparkSession)
     renamed = [f"_k{i}" for i in range(len(keys))]
     stats = stats.select(
         *[F.col(k).alias(r) for k, r in zip(keys, renamed)],
         *[c for c in stats.columns if c not in keys],
-    ).checkpoint(eager=True)
+    )
     if stats.count() <= max_broadcast_rows:
         stats = F.broadcast(stats)
     cond = [rows[k].eqNullSafe(stats[r]) for k, r in zip(keys, renamed)]

@@ -13,7 +13,7 @@ from tradewatch.operators.decode import decode_payloads, payload_text
 from tradewatch.operators.decode import decode_failures as failed_records
 from tradewatch.operators.rules import score_trades, with_risk_level
 from tradewatch.schema import TRADE_COLUMNS
-from tradewatch.session import materialize, scratch_root
+from tradewatch.session import materialize, scratch_root, spread
 from tradewatch.sources.tables import overwrite, read_with_schema
 from tradewatch.sources.topic import read_topic, table_path
 
@@ -22,7 +22,7 @@ CLEAN_COLUMNS = ["partition", "offset", "batch_id", *TRADE_COLUMNS, "trade_times
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic(spark, table_path(data_dir, TOPIC_TABLE))
+    return spread(read_topic(spark, table_path(data_dir, TOPIC_TABLE)))
 
 
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,3 +40,19 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+
+    A topic archive written as one large row group (or a Kafka topic with one partition) would
+    otherwise be decoded by a single task. Large inputs already arrive in many splits and are
+    left untouched, so no payload is shuffled at scale. Streams are left as they are (a Kafka
+    source splits offset ranges itself with its minPartitions option).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -2,10 +2,11 @@
 
 Each micro-batch is handled in two steps:
 
-1. Land. Records are decoded once and assigned to their scheduled run (batch_id). Cleaned trades
-   are appended to a landing table and rejected records to a quarantine table, both partitioned
-   by (batch_id, epoch_id). A replayed micro-batch rewrites only its own partitions, so landing
-   is idempotent.
+1. Land. Records are decoded once and assigned to their scheduled run (batch_id). Every decoded
+   record is appended to a landing table with the first cleaning check it fails (NULL when it
+   passes; the payload text is kept only for failures), and the failures are copied to a
+   quarantine table. Both are partitioned by (batch_id, epoch_id), so a replayed micro-batch
+   rewrites only its own partitions and landing is idempotent.
 2. Score. Every run the micro-batch touched is scored from all of its landed trades, so a run
    whose records arrive in several micro-batches is still scored over the whole run, and its
    partitions of raw_trades, cleaned_trades and flagged_trades are replaced (dynamic partition
@@ -25,10 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewatch.config import DEFAULT_RULES, RuleConfig
-from tradewatch.operators.cleaning import keep_valid_trades, rejected_records, with_run
+from pyspark import StorageLevel
+
+from tradewatch.operators.cleaning import rejection_reason, standardize, with_run
 from tradewatch.operators.decode import decode_payloads, payload_text
 from tradewatch.operators.rules import score_trades
 from tradewatch.schema import FLAGGED_TRADES_COLUMNS, RAW_TRADES_COLUMNS, TRADE_FIELDS
+from tradewatch.session import spread
 from tradewatch.sources.tables import read_table, read_with_schema, table_location, write_runs
 
 LANDING = "_landing"
@@ -43,6 +47,8 @@ LANDING_SCHEMA = T.StructType(
         T.StructField("broker_time", T.TimestampType()),
         *[T.StructField(n, t) for n, t in TRADE_FIELDS],
         T.StructField("trade_timestamp", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("payload", T.StringType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField("epoch_id", T.LongType()),
     ]
@@ -61,13 +67,20 @@ QUARANTINE_SCHEMA = T.StructType(
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Topic records decoded, with position, run and broker time kept."""
-    with_runs = with_run(records).withColumnRenamed("timestamp", "broker_time")
+    with_runs = with_run(spread(records)).withColumnRenamed("timestamp", "broker_time")
     return decode_payloads(with_runs, keep=("partition", "offset", "batch_id", "run_at", "broker_time", "value"))
 
 
 def _write_by_epoch(df: DataFrame, path: str, schema: T.StructType) -> None:
+    """Write one micro-batch's rows under (batch_id, epoch_id), replacing only those partitions.
+
+    The rebalance hint lets adaptive execution cut the rows into files of the advisory size per
+    run: small runs become one file, a large or skewed run is split across many tasks. Later
+    reads of a run (and the tables written from them) inherit that layout.
+    """
     (
         df.select(*schema.fieldNames())
+        .hint("rebalance", "batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id", "epoch_id")
@@ -76,17 +89,27 @@ def _write_by_epoch(df: DataFrame, path: str, schema: T.StructType) -> None:
 
 
 def land(records: DataFrame, root: str, epoch_id: int) -> None:
-    """Step 1: land cleaned trades and quarantine rejected records of one micro-batch."""
+    """Step 1: land one micro-batch's decoded records, then quarantine the rejected ones."""
+    spark = records.sparkSession
     decoded = decode_records(records).withColumn("epoch_id", F.lit(epoch_id).cast("long"))
-    _write_by_epoch(keep_valid_trades(decoded), table_location(root, LANDING), LANDING_SCHEMA)
-    rejected = rejected_records(decoded).withColumn("payload", payload_text("value"))
+    reason = rejection_reason()
+    landed = standardize(decoded.withColumn("reason", reason)).withColumn(
+        "payload", F.when(F.col("reason").isNotNull(), payload_text("value"))
+    )
+    _write_by_epoch(landed, table_location(root, LANDING), LANDING_SCHEMA)
+    rejected = _landed(spark, root).filter((F.col("epoch_id") == epoch_id) & F.col("reason").isNotNull())
     _write_by_epoch(rejected, table_location(root, QUARANTINE), QUARANTINE_SCHEMA)
 
 
-def landed_trades(spark: SparkSession, root: str) -> DataFrame:
+def _landed(spark: SparkSession, root: str) -> DataFrame:
     return read_with_schema(spark, table_location(root, LANDING), LANDING_SCHEMA)
 
 
+def landed_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Landed records that passed cleaning: the trades of every run seen so far."""
+    return _landed(spark, root).filter(F.col("reason").isNull()).drop("reason", "payload")
+
+
 def quarantined(spark: SparkSession, root: str) -> DataFrame:
     """Rejected records with their reason, one row per record."""
     return read_with_schema(spark, table_location(root, QUARANTINE), QUARANTINE_SCHEMA).drop("epoch_id")
@@ -110,10 +133,15 @@ def score_runs(
     stamped = trades.withColumn(
         "ingestion_timestamp", F.greatest(F.lit(processed_at).cast("timestamp"), F.col("run_at"))
     )
-    scored = score_trades(stamped, config)
-    write_runs(scored.select(*RAW_TRADES_COLUMNS, "batch_id"), root, "raw_trades")
-    write_runs(scored, root, "cleaned_trades")
-    write_runs(scored.filter("is_flagged").select(*FLAGGED_TRADES_COLUMNS, "batch_id"), root, "flagged_trades")
+    # The scored runs feed three writes; keep them (memory, spilling to disk) for those writes.
+    # A lost executor recomputes its share from the landing table.
+    scored = score_trades(stamped, config).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_runs(scored.select(*RAW_TRADES_COLUMNS, "batch_id"), root, "raw_trades")
+        write_runs(scored, root, "cleaned_trades")
+        write_runs(scored.filter("is_flagged").select(*FLAGGED_TRADES_COLUMNS, "batch_id"), root, "flagged_trades")
+    finally:
+        scored.unpersist()
 
 
 def process_micro_batch(
