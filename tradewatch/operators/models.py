@@ -7,7 +7,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Inputs the label model may use: size, price, side, the run features and the three data rules.
@@ -104,14 +104,19 @@ def peer_clusters(profiles: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     with_centre = assigned.join(F.broadcast(centre_df), "peer_group")
     diff = F.zip_with(vector_to_array("features"), F.col("centre"), lambda a, b: (a - b) * (a - b))
     distance = F.sqrt(F.aggregate(diff, F.lit(0.0), lambda acc, x: acc + x))
-    group = Window.partitionBy("peer_group")
-    return with_centre.select(
+    # Group summaries are a partial aggregation to k rows, broadcast back to the traders.
+    groups = assigned.groupBy("peer_group").agg(
+        F.count(F.lit(1)).alias("group_size"),
+        F.percentile_approx("avg_quantity", 0.5).alias("peer_median_avg_quantity"),
+        F.percentile_approx("suspicious_rate", 0.5).alias("peer_median_label_rate"),
+    )
+    return with_centre.join(F.broadcast(groups), "peer_group").select(
         "trader_id",
         F.col("peer_group").cast("int").alias("peer_group"),
-        F.count(F.lit(1)).over(group).alias("group_size"),
+        "group_size",
         distance.alias("distance_to_centre"),
         "avg_quantity",
-        F.percentile_approx("avg_quantity", 0.5).over(group).alias("peer_median_avg_quantity"),
+        "peer_median_avg_quantity",
         F.col("suspicious_rate").alias("label_rate"),
-        F.percentile_approx("suspicious_rate", 0.5).over(group).alias("peer_median_label_rate"),
+        "peer_median_label_rate",
     )
