@@ -90,9 +90,13 @@ def event_time_sql(col: str) -> str:
     return _EVENT_TIME.format(t=col)
 
 
+# Positive and finite. NaN and infinities are recognised by their text, which does not depend
+# on how the engine orders NaN.
+_FINITE_PRICE = "price > 0 AND lower(CAST(price AS VARCHAR)) NOT IN ('nan', '-nan', 'inf', '-inf', 'infinity', '-infinity')"
+
 _VALID = (
     "trade_id IS NOT NULL AND trader_id IS NOT NULL AND stock_symbol IS NOT NULL AND quantity IS NOT NULL "
-    "AND price IS NOT NULL AND quantity > 0 AND price > 0 AND NOT isnan(price) AND price < CAST('Infinity' AS DOUBLE)"
+    f"AND price IS NOT NULL AND quantity > 0 AND {_FINITE_PRICE}"
 )
 
 CLEANED_CTE = DECODED_CTE + f""",
@@ -156,7 +160,7 @@ reasons AS (
          WHEN trade_id IS NULL THEN 'missing_trade_id' WHEN trader_id IS NULL THEN 'missing_trader_id'
          WHEN stock_symbol IS NULL THEN 'missing_stock_symbol' WHEN quantity IS NULL THEN 'missing_quantity'
          WHEN price IS NULL THEN 'missing_price' WHEN quantity <= 0 THEN 'bad_quantity'
-         WHEN price <= 0 OR isnan(price) OR price = CAST('Infinity' AS DOUBLE) THEN 'bad_price' END AS reason
+         WHEN NOT ({_FINITE_PRICE}) THEN 'bad_price' END AS reason
   FROM decoded
 )
 SELECT "partition", "offset", batch_id, reason, payload FROM reasons WHERE reason IS NOT NULL"""
@@ -311,8 +315,7 @@ stg AS (
          CASE WHEN order_type = 'BUY' THEN quantity * price WHEN order_type = 'SELL' THEN quantity * price * -1 END
            AS signed_trade_value
   FROM trade_log
-  WHERE trade_id IS NOT NULL AND trader_id IS NOT NULL AND quantity > 0 AND price > 0 AND NOT isnan(price)
-    AND price < CAST('Infinity' AS DOUBLE)
+  WHERE trade_id IS NOT NULL AND trader_id IS NOT NULL AND quantity > 0 AND """ + _FINITE_PRICE + """
 )"""
 
 STG_TRADES_SQL = "WITH " + STAGED_CTE + " SELECT * FROM stg"
