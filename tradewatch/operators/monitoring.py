@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradewatch.config import DEFAULT_RULES, RuleConfig
 from tradewatch.functions.grading import risk_level
 from tradewatch.functions.schedule import run_day_of_batch, window_open_day
+from tradewatch.operators.stats import broadcast_if_small
 
 # The grid of thresholds evaluated by threshold_grid_counts: volume-spike ratios and
 # price-deviation percentages.
@@ -170,12 +171,13 @@ def late_arrivals(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_messages(records: DataFrame) -> DataFrame:
+def duplicate_messages(records: DataFrame, max_broadcast_rows: int = DEFAULT_RULES.max_broadcast_rows) -> DataFrame:
     """(key, value) pairs delivered more than once, compared byte for byte.
 
     Payloads can be several kilobytes, so the first pass groups only 256-bit digests of key and
     value; only records whose digest repeats (a small share) are then grouped by their actual
-    bytes, which keeps the answer exact even under a digest collision.
+    bytes, which keeps the answer exact even under a digest collision. The repeated digests are
+    broadcast to the records when their count allows, so payloads are not shuffled to find them.
     """
     digest = F.sha2(
         F.concat(
@@ -187,6 +189,7 @@ def duplicate_messages(records: DataFrame) -> DataFrame:
     )
     keyed = records.select("key", "value", "timestamp", digest.alias("_digest"))
     repeated = keyed.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_digest")
+    repeated = broadcast_if_small(repeated, max_broadcast_rows)
     candidates = keyed.join(repeated, "_digest", "left_semi")
     return (
         candidates.groupBy("key", "value")

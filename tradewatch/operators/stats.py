@@ -29,3 +29,12 @@ def attach_group_stats(
         stats = F.broadcast(stats)
     cond = [rows[k].eqNullSafe(stats[r]) for k, r in zip(keys, renamed)]
     return rows.join(stats, on=cond, how="left").drop(*renamed)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when its row count is at most ``max_rows``, else unchanged.
+
+    The count is an action on ``df``; use it for small derived sets (keys, digests) whose size
+    is not known in advance, so that a large side is never shuffled just to meet them.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -17,6 +17,14 @@ PRODUCER_OPTIONS = {
 }
 
 
+# Consumer settings for the trade topic: start from the earliest offset and keep going when
+# offsets have been deleted by retention.
+CONSUMER_OPTIONS = {
+    "startingOffsets": "earliest",
+    "failOnDataLoss": "false",
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named table in a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -49,8 +57,7 @@ def kafka_stream_reader(spark: SparkSession, bootstrap_servers: str, topic: str)
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
-        .option("failOnDataLoss", "false")
+        .options(**CONSUMER_OPTIONS)
     )
 
 
@@ -70,6 +77,18 @@ def kafka_writer(records: DataFrame, bootstrap_servers: str, topic: str) -> Data
     )
 
 
+def kafka_stream_writer(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str):
+    """A streaming writer that publishes key/value records with the producer settings."""
+    return (
+        records.select("key", "value")
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .options(**PRODUCER_OPTIONS)
+    )
+
+
 def write_topic_archive(records: DataFrame, path: str, topic: str) -> None:
     """Append key/value records to a topic archive folder (gzip-compressed Parquet).
 
