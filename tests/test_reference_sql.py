@@ -33,6 +33,8 @@ JOBS = {
     "wash_pairs": topic.wash_pairs,
     "wash_pair_trader_report": topic.wash_pair_trader_report,
     "collusion_components": topic.collusion_components,
+    "trade_value_mismatches": topic.trade_value_mismatches,
+    "symbol_run_summary": topic.symbol_run_summary,
     "read_trade_log": history.read_trade_log,
     "stg_trades": history.stg_trades,
     "int_trader_features": history.int_trader_features,
@@ -62,7 +64,8 @@ JOBS = {
 
 # Jobs whose inputs carry the dirty shapes (broken payloads, wrong types, odd times).
 DIRTY = ["decode_trade_messages", "decode_failures", "clean_trades", "rejected_trades", "risk_score", "late_arrivals",
-         "wash_pairs", "stg_trades", "int_trader_features", "rescore_trade_log", "quality_report"]
+         "wash_pairs", "stg_trades", "int_trader_features", "rescore_trade_log", "quality_report",
+         "trade_value_mismatches"]
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

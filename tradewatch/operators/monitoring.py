@@ -205,3 +205,47 @@ def duplicate_messages(records: DataFrame, max_broadcast_rows: int = DEFAULT_RUL
             "n_records", "first_broker_time", "last_broker_time",
         )
     )
+
+
+def trade_value_mismatches(cleaned: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per run: trades whose sender value is missing, zero, or stale against quantity * price.
+
+    A value is stale when it differs from the recomputed notional by more than ``tolerance``
+    (one cent by default). The sender's value feeds the value profiles of the trader reports, so
+    a run with many stale values makes those profiles unreliable.
+    """
+    notional = F.col("quantity") * F.col("price")
+    value = F.col("trade_value")
+    missing = value.isNull() | F.isnan(value)
+    zero = ~missing & (value == 0)
+    stale = ~missing & ~zero & (F.abs(value - notional) > F.lit(tolerance))
+    return cleaned.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("cleaned"),
+        F.count_if(missing).alias("missing_value"),
+        F.count_if(zero).alias("zero_value"),
+        F.count_if(stale).alias("stale_value"),
+        F.max(F.when(stale, F.abs(value - notional))).alias("max_abs_difference"),
+    )
+
+
+def symbol_run_summary(cleaned: DataFrame) -> DataFrame:
+    """Per run and symbol: trades, shares, notional, volume-weighted and plain mean price, range.
+
+    share_of_run_trades is the symbol's share of its run's trades, which shows hot symbols.
+    Both aggregations are partial on the map side; the run totals (one row per run) are
+    broadcast back.
+    """
+    per_symbol = cleaned.groupBy("batch_id", "stock_symbol").agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.sum("quantity").cast("long").alias("shares"),
+        F.sum(F.col("quantity") * F.col("price")).alias("notional"),
+        F.avg("price").alias("mean_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+    per_run = cleaned.groupBy("batch_id").agg(F.count(F.lit(1)).alias("run_trades"))
+    return per_symbol.join(F.broadcast(per_run), "batch_id").select(
+        "batch_id", "stock_symbol", "n_trades", "shares", "notional",
+        (F.col("notional") / F.col("shares")).alias("vwap"), "mean_price", "min_price", "max_price",
+        (F.col("n_trades").cast("double") / F.col("run_trades").cast("double")).alias("share_of_run_trades"),
+    )

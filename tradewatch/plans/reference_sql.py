@@ -465,3 +465,28 @@ SELECT trader_id, trader_desk, count(*) AS total_trades, CAST(sum(quantity) AS B
 FROM cleaned GROUP BY trader_id, trader_desk"""
 
 STREAM_WASH_PAIRS_SQL = WASH_PAIRS_SQL
+
+# ---------------------------------------------------------------- run-level data quality
+
+TRADE_VALUE_MISMATCHES_SQL = "WITH " + CLEANED_CTE + """,
+flags AS (
+  SELECT batch_id, trade_value, CAST(quantity AS DOUBLE) * price AS notional,
+         trade_value IS NULL OR lower(CAST(trade_value AS VARCHAR)) IN ('nan', '-nan') AS missing
+  FROM cleaned
+), kinds AS (
+  SELECT *, NOT missing AND trade_value = 0 AS zero,
+         NOT missing AND trade_value <> 0 AND abs(trade_value - notional) > 0.01 AS stale
+  FROM flags
+)
+SELECT batch_id, count(*) AS cleaned, count(*) FILTER (WHERE missing) AS missing_value,
+       count(*) FILTER (WHERE zero) AS zero_value, count(*) FILTER (WHERE stale) AS stale_value,
+       max(abs(trade_value - notional)) FILTER (WHERE stale) AS max_abs_difference
+FROM kinds GROUP BY batch_id"""
+
+SYMBOL_RUN_SUMMARY_SQL = "WITH " + CLEANED_CTE + """
+SELECT batch_id, stock_symbol, count(*) AS n_trades, CAST(sum(quantity) AS BIGINT) AS shares,
+       sum(CAST(quantity AS DOUBLE) * price) AS notional,
+       sum(CAST(quantity AS DOUBLE) * price) / sum(quantity) AS vwap,
+       avg(price) AS mean_price, min(price) AS min_price, max(price) AS max_price,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY batch_id) AS share_of_run_trades
+FROM cleaned GROUP BY batch_id, stock_symbol"""

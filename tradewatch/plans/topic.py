@@ -188,3 +188,11 @@ def wash_pair_trader_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collusion_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.collusion_components(cleaned_records(spark, data_dir), max_gap_seconds=60)
+
+
+def trade_value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.trade_value_mismatches(cleaned_records(spark, data_dir))
+
+
+def symbol_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.symbol_run_summary(cleaned_records(spark, data_dir))
