@@ -88,8 +88,12 @@ def _write_by_epoch(df: DataFrame, path: str, schema: T.StructType) -> None:
     )
 
 
-def land(records: DataFrame, root: str, epoch_id: int) -> None:
-    """Step 1: land one micro-batch's decoded records, then quarantine the rejected ones."""
+def land(records: DataFrame, root: str, epoch_id: int) -> list[int]:
+    """Step 1: land one micro-batch's decoded records, quarantine the rejected ones.
+
+    Returns the runs the micro-batch touched, found from the partition folders it wrote, so no
+    step of a micro-batch lists or reads the landing history of other runs.
+    """
     spark = records.sparkSession
     decoded = decode_records(records).withColumn("epoch_id", F.lit(epoch_id).cast("long"))
     reason = rejection_reason()
@@ -97,17 +101,49 @@ def land(records: DataFrame, root: str, epoch_id: int) -> None:
         "payload", F.when(F.col("reason").isNotNull(), payload_text("value"))
     )
     _write_by_epoch(landed, table_location(root, LANDING), LANDING_SCHEMA)
-    rejected = _landed(spark, root).filter((F.col("epoch_id") == epoch_id) & F.col("reason").isNotNull())
-    _write_by_epoch(rejected, table_location(root, QUARANTINE), QUARANTINE_SCHEMA)
+    touched = landed_runs(spark, root, epoch_id)
+    if touched:
+        this_epoch = [f"{table_location(root, LANDING)}/batch_id={b}/epoch_id={epoch_id}" for b in touched]
+        rejected = _read_parts(spark, root, this_epoch).filter(F.col("reason").isNotNull())
+        _write_by_epoch(rejected, table_location(root, QUARANTINE), QUARANTINE_SCHEMA)
+    return touched
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def landed_runs(spark: SparkSession, root: str, epoch_id: int) -> list[int]:
+    """Runs with landed records from one micro-batch, from a glob of partition folder names."""
+    pattern, fs = _fs(spark, f"{table_location(root, LANDING)}/batch_id=*/epoch_id={epoch_id}")
+    statuses = fs.globStatus(pattern) or []
+    return sorted(int(st.getPath().getParent().getName().split("=", 1)[1]) for st in statuses)
+
+
+def _read_parts(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    return (
+        spark.read.schema(LANDING_SCHEMA)
+        .option("basePath", table_location(root, LANDING))
+        .parquet(*paths)
+    )
 
 
 def _landed(spark: SparkSession, root: str) -> DataFrame:
     return read_with_schema(spark, table_location(root, LANDING), LANDING_SCHEMA)
 
 
-def landed_trades(spark: SparkSession, root: str) -> DataFrame:
-    """Landed records that passed cleaning: the trades of every run seen so far."""
-    return _landed(spark, root).filter(F.col("reason").isNull()).drop("reason", "payload")
+def landed_trades(spark: SparkSession, root: str, batch_ids: list[int] | None = None) -> DataFrame:
+    """Landed records that passed cleaning: every run seen so far, or only the given runs.
+
+    Given runs are read from their own partition folders, without listing the rest.
+    """
+    if batch_ids is None:
+        landed = _landed(spark, root)
+    else:
+        landed = _read_parts(spark, root, [f"{table_location(root, LANDING)}/batch_id={b}" for b in batch_ids])
+    return landed.filter(F.col("reason").isNull()).drop("reason", "payload")
 
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +165,7 @@ def score_runs(
     if not batch_ids:
         return
     processed_at = processed_at or dt.datetime.now(dt.timezone.utc)
-    trades = landed_trades(spark, root).filter(F.col("batch_id").isin(*batch_ids)).drop("epoch_id")
+    trades = landed_trades(spark, root, batch_ids).drop("epoch_id")
     stamped = trades.withColumn(
         "ingestion_timestamp", F.greatest(F.lit(processed_at).cast("timestamp"), F.col("run_at"))
     )
@@ -148,18 +184,13 @@ def process_micro_batch(
     records: DataFrame, epoch_id: int, root: str, config: RuleConfig = DEFAULT_RULES
 ) -> None:
     """foreachBatch body: land the micro-batch, then rescore the runs it touched."""
-    spark = records.sparkSession
-    land(records, root, epoch_id)
-    touched = (
-        landed_trades(spark, root).filter(F.col("epoch_id") == epoch_id).select("batch_id").distinct().collect()
-    )
-    score_runs(spark, root, sorted(r.batch_id for r in touched), config)
+    touched = land(records, root, epoch_id)
+    score_runs(records.sparkSession, root, touched, config)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    hpath, fs = _fs(spark, path)
+    return fs.exists(hpath)
 
 
 def run_ingest(stream: DataFrame, root: str, config: RuleConfig = DEFAULT_RULES) -> None:
