@@ -33,13 +33,17 @@ def scratch_root(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once, write it as Parquet under the checkpoint folder and read it back.
 
     Used where one expensive input (for example decoded JSON payloads) feeds several
-    aggregations and joins; a lost executor then recomputes from the checkpoint files.
+    aggregations and joins. The written table cuts the lineage, so a lost executor re-reads
+    files instead of re-parsing; unlike an RDD checkpoint it is written in a single job and
+    later reads prune columns and push filters down.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{scratch_root(spark, 'materialized')}/data"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
