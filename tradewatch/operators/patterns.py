@@ -75,11 +75,48 @@ def wash_pair_trader_report(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _side_presence(cleaned: DataFrame, side: str, bucket_micros: int) -> DataFrame:
+    """Per (symbol, quantity, price, time bucket, trader): earliest and latest trade time."""
+    micros = F.unix_micros("trade_timestamp")
+    legs = cleaned.filter((F.col("order_type") == side) & F.col("trade_timestamp").isNotNull())
+    return (
+        legs.select(
+            "stock_symbol", "quantity", "price", "trader_id", micros.alias("t"),
+            F.floor(micros / F.lit(bucket_micros)).alias("bucket"),
+        )
+        .groupBy("stock_symbol", "quantity", "price", "bucket", "trader_id")
+        .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
+    )
+
+
 def trader_links(cleaned: DataFrame, max_gap_seconds: float = 60) -> DataFrame:
-    """Distinct undirected links between two traders who bought and sold the same lot."""
-    pairs = matched_legs(cleaned, max_gap_seconds, same_trader=False)
-    a, b = F.col("buy_trader_id"), F.col("sell_trader_id")
-    return pairs.select(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")).distinct()
+    """Distinct undirected links between two traders who bought and sold the same lot.
+
+    Each side is first reduced to one row per (symbol, quantity, price, time bucket, trader)
+    with its earliest and latest time, so a busy lot contributes trader sets, not all pairs of
+    trades. With buckets exactly as wide as the gap, a buy and a sell in the same bucket are
+    always close enough; across neighbouring buckets a close pair exists exactly when the
+    earliest trade of the later bucket is within the gap of the latest trade of the earlier one.
+    """
+    gap = int(round(max_gap_seconds * 1_000_000))
+    width = max(gap, 1)
+    buys = _side_presence(cleaned, "BUY", width).select(
+        "stock_symbol", "quantity", "price", F.col("bucket").alias("b_bucket"),
+        F.col("trader_id").alias("buyer"), F.col("first_t").alias("b_first"), F.col("last_t").alias("b_last"),
+    )
+    buys = buys.withColumn("bucket", F.explode(F.array(F.col("b_bucket") - 1, F.col("b_bucket"), F.col("b_bucket") + 1)))
+    sells = _side_presence(cleaned, "SELL", width).select(
+        "stock_symbol", "quantity", "price", "bucket",
+        F.col("trader_id").alias("seller"), F.col("first_t").alias("s_first"), F.col("last_t").alias("s_last"),
+    )
+    joined = buys.join(sells, ["stock_symbol", "quantity", "price", "bucket"]).filter(F.col("buyer") != F.col("seller"))
+    close = (
+        (F.col("bucket") == F.col("b_bucket"))
+        | ((F.col("bucket") > F.col("b_bucket")) & (F.col("s_first") - F.col("b_last") <= F.lit(gap)))
+        | ((F.col("bucket") < F.col("b_bucket")) & (F.col("b_first") - F.col("s_last") <= F.lit(gap)))
+    )
+    a, b = F.col("buyer"), F.col("seller")
+    return joined.filter(close).select(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
