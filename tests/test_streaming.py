@@ -159,3 +159,34 @@ def test_running_totals_survive_restart(spark):
     assert run() == (4, 1, 3)
     deliver(spark, inbox, RUN_B, 10)
     assert run() == (6, 1, 5)
+
+
+def test_daily_run_without_new_records_changes_nothing(spark):
+    from tradewatch.plans.daily import daily_run
+    from tradewatch.schema import TRADE_LOG_SCHEMA
+
+    root = scratch_root(spark, "daily-test")
+    inbox = f"{root}/inbox"
+    history = f"{root}/history"
+    # A made-up stored history of two trades by T1 and one by T3.
+    stored = [
+        ("h1", "T1", "FX", "AAA", "XA", "BUY", 10, 100.0, 1000.0, "2026-02-27T09:00:00", True, "WASH_TRADE",
+         dt.datetime(2026, 2, 27, 6, 1, tzinfo=UTC)),
+        ("h2", "T1", "FX", "AAA", "XA", "SELL", 10, 100.0, 1000.0, "2026-02-27T09:00:10", False, None,
+         dt.datetime(2026, 2, 27, 6, 1, tzinfo=UTC)),
+        ("h3", "T3", "EQ", "CCC", "XA", "BUY", 5, 20.0, 100.0, "2026-02-27T10:00:00", False, None,
+         dt.datetime(2026, 2, 27, 6, 1, tzinfo=UTC)),
+    ]
+    spark.createDataFrame(stored, TRADE_LOG_SCHEMA).write.parquet(history)
+    deliver(spark, inbox, RUN_A + RUN_B)
+
+    first = daily_run(spark, read_topic_stream(spark, inbox), history, root)
+    rows = {(r.trader_id, r.trader_desk): r for r in first.collect()}
+    assert rows[("T1", "FX")].total_trades == 2 + 4
+    first_at = first.filter("trader_id = 'T1'").select(F.unix_seconds("first_trade_at")).first()[0]
+    assert first_at == int(dt.datetime(2026, 2, 27, 6, 1, tzinfo=UTC).timestamp())
+    assert rows[("T3", "EQ")].total_trades == 1
+    snapshot_before = sorted(tuple(r) for r in first.collect())
+
+    second = daily_run(spark, read_topic_stream(spark, inbox), history, root)
+    assert sorted(tuple(r) for r in second.collect()) == snapshot_before
