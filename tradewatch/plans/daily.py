@@ -36,6 +36,7 @@ def daily_run(
 
 
 def daily_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scheduled run: ingest new records, then rebuild the trader risk report."""
     root = scratch_root(spark, "daily")
     stream = read_topic_stream(spark, table_path(data_dir, "trade_messages"))
     return daily_run(spark, stream, table_path(data_dir, "trade_log"), root)

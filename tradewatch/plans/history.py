@@ -27,6 +27,7 @@ LOG_TABLE = "trade_log"
 
 
 def trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored trade log with its declared schema."""
     return read_log(spark, table_path(data_dir, LOG_TABLE))
 
 
@@ -36,10 +37,12 @@ def read_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged trade log: valid rows, upper-cased codes, NORMAL labels, signed notional."""
     return stage_trades(trade_log(spark, data_dir))
 
 
 def int_trader_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trader-and-desk profiles over all staged history."""
     return trader_profiles(stg_trades(spark, data_dir))
 
 
@@ -51,6 +54,7 @@ def mart_trader_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features, rules, score and flag recomputed for every stored run."""
     return rescored_columns(rescore_log(trade_log(spark, data_dir), DEFAULT_RULES))
 
 
@@ -62,18 +66,22 @@ def mart_flagged_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data check: trade ids held by more than one staged row."""
     return quality.check_unique(stg_trades(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data check: NULL counts of the five required staged columns."""
     return quality.check_not_null(stg_trades(spark, data_dir))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data check: staged order types other than BUY and SELL."""
     return quality.check_accepted_values(stg_trades(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven data checks with failures and verdicts."""
     return quality.quality_report(stg_trades(spark, data_dir))
 
 

@@ -35,14 +35,17 @@ def ingest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_trades_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic run by run and return the raw trade table."""
     return read_table(spark, ingest_topic_batch(spark, data_dir), "raw_trades")
 
 
 def cleaned_trades_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic run by run and return the scored trade table."""
     return read_table(spark, ingest_topic_batch(spark, data_dir), "cleaned_trades")
 
 
 def flagged_trades_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic run by run and return the alert table."""
     return read_table(spark, ingest_topic_batch(spark, data_dir), "flagged_trades")
 
 

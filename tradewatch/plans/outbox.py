@@ -17,14 +17,17 @@ TOPIC_NAME = "equity-trades"
 
 
 def tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outbox of trades waiting to be published."""
     return spark.read.parquet(table_path(data_dir, TICKETS_TABLE))
 
 
 def trade_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outbox tickets with trade_value set to quantity * price at two decimals."""
     return value_tickets(tickets(spark, data_dir))
 
 
 def encode_trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valued tickets encoded as topic records (symbol key, JSON value with nulls)."""
     return encode_trades(trade_valuation(spark, data_dir), keep=["trade_id"])
 
 
@@ -34,10 +37,12 @@ def json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_trade_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices for outbox tickets labelled suspicious."""
     return labelled_notices(tickets(spark, data_dir))
 
 
 def feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, labelled-suspicious and normal counts of the outbox."""
     return feed_counts(tickets(spark, data_dir))
 
 

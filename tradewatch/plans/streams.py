@@ -28,22 +28,27 @@ def _drain_table(spark: SparkSession, feed: DataFrame, name: str, finish=None) -
 
 
 def read_trade_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic read as a stream: position, broker time and payload text."""
     return _drain_append(spark, feeds.topic_positions(_stream(spark, data_dir)), "topic")
 
 
 def stream_labelled_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices for labelled records, appended as the stream is read."""
     return _drain_append(spark, feeds.notice_stream(_stream(spark, data_dir)), "notices")
 
 
 def stream_feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running totals of the topic stream: records, labelled and normal."""
     return _drain_table(spark, feeds.feed_totals(_stream(spark, data_dir)), "feed_summary")
 
 
 def stream_trader_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running trader-and-desk profiles over the cleaned trade stream."""
     return _drain_table(
         spark, feeds.profile_stream(_stream(spark, data_dir)), "trader_profiles", feeds.finish_profiles
     )
 
 
 def stream_wash_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wash pairs matched continuously, with legs in different micro-batches."""
     return _drain_append(spark, feeds.wash_pair_stream(_stream(spark, data_dir)), "wash_pairs")

@@ -22,6 +22,7 @@ CLEAN_COLUMNS = ["partition", "offset", "batch_id", *TRADE_COLUMNS, "trade_times
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade topic's records as a table, spread over the cores when read as few splits."""
     return spread(read_topic(spark, table_path(data_dir, TOPIC_TABLE)))
 
 
@@ -32,11 +33,12 @@ def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned trades, parsed once and checkpointed: every later step reads columns, not JSON."""
+    """Cleaned trades, parsed once and written as Parquet: every later step reads columns, not JSON."""
     return materialize(keep_valid_trades(decoded_records(spark, data_dir)).drop("value"))
 
 
 def scored_records(spark: SparkSession, data_dir: str, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Cleaned trades with run features, the four rules, risk score and flag."""
     return score_trades(cleaned_records(spark, data_dir), config)
 
 
@@ -57,6 +59,7 @@ def decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded trades that pass cleaning, with run, upper-cased symbol and side and parsed event time."""
     return cleaned_records(spark, data_dir).select(*CLEAN_COLUMNS)
 
 
@@ -69,18 +72,21 @@ def rejected_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_notional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned trade's unrounded quantity * price beside the sender's value."""
     return with_notional(cleaned_records(spark, data_dir)).select(
         "partition", "offset", "trade_id", "quantity", "price", "trade_value", "trade_value_calc"
     )
 
 
 def batch_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled weekday 06:00 UTC run that consumes each topic record."""
     return with_run(topic_records(spark, data_dir)).select(
         "partition", "offset", F.col("timestamp").alias("broker_time"), "batch_id", "run_at"
     )
 
 
 def trader_volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned trade's trader mean quantity, trade count and ratio within its run."""
     from tradewatch.operators.features import with_trader_features
 
     return with_trader_features(cleaned_records(spark, data_dir)).select(
@@ -90,6 +96,7 @@ def trader_volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_deviation_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned trade's symbol mean price and absolute deviation within its run."""
     from tradewatch.operators.features import with_price_features
 
     return with_price_features(cleaned_records(spark, data_dir)).select(
@@ -98,6 +105,7 @@ def price_deviation_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four detection rules on each cleaned trade."""
     return scored_records(spark, data_dir).select(
         "partition", "offset", "batch_id", "trade_id", "rule_volume_spike", "rule_spoofing",
         "rule_price_deviation", "rule_generator_flag",
@@ -105,48 +113,58 @@ def rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned trade's risk score (rules tripped) and flag."""
     return scored_records(spark, data_dir).select(
         "partition", "offset", "batch_id", "trade_id", "risk_score", "is_flagged"
     )
 
 
 def trade_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned trade's risk score graded HIGH, MEDIUM, LOW or CLEAN."""
     return with_risk_level(scored_records(spark, data_dir)).select(
         "partition", "offset", "trade_id", "risk_score", "risk_level"
     )
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: cleaned, flagged and clean trade counts."""
     return monitoring.batch_summary(scored_records(spark, data_dir))
 
 
 def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: trades tripping each rule, and flagged trades."""
     return monitoring.rule_hit_counts(scored_records(spark, data_dir))
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and risk score: the number of trades."""
     return monitoring.score_distribution(scored_records(spark, data_dir))
 
 
 def trader_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trader: cleaned and flagged counts by severity and the highest score."""
     return monitoring.trader_alert_summary(scored_records(spark, data_dir))
 
 
 def desk_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and desk as sent: cleaned and flagged counts and the flagged share."""
     return monitoring.desk_alert_summary(scored_records(spark, data_dir))
 
 
 def top_traders_by_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten traders with the most flagged trades, ranked."""
     return monitoring.top_traders_by_flags(scored_records(spark, data_dir), k=10)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged-trade counts over a grid of volume and deviation thresholds."""
     from tradewatch.operators.features import with_batch_features
 
     return monitoring.threshold_grid_counts(with_batch_features(cleaned_records(spark, data_dir)))
 
 
 def label_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-count of data-rule hits against the sender's label."""
     return monitoring.label_rule_agreement(scored_records(spark, data_dir))
 
 
@@ -159,40 +177,50 @@ def rescore_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_trade_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: cleaned count and an estimate of distinct trade ids."""
     return monitoring.approx_distinct_ids(cleaned_records(spark, data_dir))
 
 
 def approx_traders_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and symbol: an estimate of distinct active traders."""
     return monitoring.approx_traders_per_symbol(cleaned_records(spark, data_dir))
 
 
 def quantity_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: trade count and approximate median, 95th and 99th percentile size."""
     return monitoring.quantity_percentiles(cleaned_records(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trades whose event time precedes their run's window, with the lateness."""
     return monitoring.late_arrivals(cleaned_records(spark, data_dir))
 
 
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records delivered more than once with identical key and payload."""
     return monitoring.duplicate_messages(topic_records(spark, data_dir))
 
 
 def wash_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same-trader BUY/SELL pairs of equal symbol, quantity and price within 60 seconds."""
     return patterns.wash_pairs(cleaned_records(spark, data_dir), max_gap_seconds=60)
 
 
 def wash_pair_trader_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trader: wash pairs, distinct symbols and pair notional."""
     return patterns.wash_pair_trader_report(wash_pairs(spark, data_dir))
 
 
 def collusion_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of traders linked by matching buys and sells with each other."""
     return patterns.collusion_components(cleaned_records(spark, data_dir), max_gap_seconds=60)
 
 
 def trade_value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: trades whose sender value is missing, zero or stale."""
     return monitoring.trade_value_mismatches(cleaned_records(spark, data_dir))
 
 
 def symbol_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and symbol: activity, VWAP, price range and share of the run."""
     return monitoring.symbol_run_summary(cleaned_records(spark, data_dir))
