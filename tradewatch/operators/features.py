@@ -20,8 +20,16 @@ def trader_stats(trades: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def symbol_stats(trades: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Plain (not volume-weighted) mean price per scope and symbol."""
-    return trades.groupBy(*scope, "stock_symbol").agg(F.avg("price").alias("avg_stock_price"))
+    """Plain (not volume-weighted) mean price per scope and symbol.
+
+    When every price in the group is the same, that price is the mean exactly; a floating-point
+    sum could otherwise leave it a unit in the last place off and show a deviation of 1e-14.
+    """
+    agg = trades.groupBy(*scope, "stock_symbol").agg(
+        F.avg("price").alias("_avg"), F.min("price").alias("_min"), F.max("price").alias("_max")
+    )
+    mean = F.when(F.col("_min") == F.col("_max"), F.col("_min")).otherwise(F.col("_avg"))
+    return agg.select(*scope, "stock_symbol", mean.alias("avg_stock_price"))
 
 
 def _with_ratio(df: DataFrame) -> DataFrame:

@@ -114,7 +114,9 @@ featured_{scope} AS (
   SELECT *,
     avg(quantity) OVER (PARTITION BY {scope}, trader_id) AS avg_trader_quantity,
     count(*) OVER (PARTITION BY {scope}, trader_id) AS trader_trade_count,
-    avg(price) OVER (PARTITION BY {scope}, stock_symbol) AS avg_stock_price
+    CASE WHEN min(price) OVER (PARTITION BY {scope}, stock_symbol) = max(price) OVER (PARTITION BY {scope}, stock_symbol)
+         THEN min(price) OVER (PARTITION BY {scope}, stock_symbol)
+         ELSE avg(price) OVER (PARTITION BY {scope}, stock_symbol) END AS avg_stock_price
   FROM {source}
 ), ruled_{scope} AS (
   SELECT *, quantity / avg_trader_quantity AS volume_spike_ratio,
