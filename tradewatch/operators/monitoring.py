@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT_RULES, RuleConfig
@@ -67,17 +67,10 @@ def desk_alert_summary(scored: DataFrame) -> DataFrame:
 def top_traders_by_flags(scored: DataFrame, k: int = 10) -> DataFrame:
     """The k traders with the most flagged trades, ties by trader_id; a top-k report."""
     counts = scored.filter("is_flagged").groupBy("trader_id").agg(F.count(F.lit(1)).alias("flagged"))
-    top = counts.orderBy(F.desc("flagged"), F.asc("trader_id")).limit(k)
-    return top.select(
-        F.row_number().over(_rank_window()).cast("int").alias("rank"), "trader_id", "flagged"
-    )
-
-
-def _rank_window():
-    from pyspark.sql import Window
-
-    # Applied to at most k rows after the limit, so a single window partition is fine here.
-    return Window.orderBy(F.desc("flagged"), F.asc("trader_id"))
+    order = [F.desc("flagged"), F.asc("trader_id")]
+    top = counts.orderBy(*order).limit(k)
+    # The rank window runs over the k rows left after the limit, so one partition is enough.
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "trader_id", "flagged")
 
 
 def threshold_grid_counts(

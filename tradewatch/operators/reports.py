@@ -49,6 +49,22 @@ def stage_trades(log: DataFrame) -> DataFrame:
     )
 
 
+def net_positions(staged: DataFrame) -> DataFrame:
+    """Per (trader_id, stock_symbol): bought and sold quantity and the net signed notional.
+
+    The signed notional is positive exactly for a stored side of 'BUY' and negative exactly for
+    'SELL' (amounts are positive after staging), so its sign selects the side as stored, before
+    upper-casing. Sides that are neither count nowhere; a pair without BUY or SELL rows has a
+    NULL net value.
+    """
+    signed = F.col("signed_trade_value")
+    return staged.groupBy("trader_id", "stock_symbol").agg(
+        F.coalesce(F.sum(F.when(signed > 0, F.col("quantity"))), F.lit(0)).cast("long").alias("buy_quantity"),
+        F.coalesce(F.sum(F.when(signed < 0, F.col("quantity"))), F.lit(0)).cast("long").alias("sell_quantity"),
+        F.sum(signed).alias("net_signed_value"),
+    )
+
+
 def label_rate_pct(labelled: str, total: str) -> F.Column:
     """labelled * 100 / total as a double, rounded to two decimals by its binary value."""
     return round_half_up(F.col(labelled).cast("double") * F.lit(100.0) / F.col(total).cast("double"), 2)

@@ -10,13 +10,13 @@ from tradewatch.operators import quality
 from tradewatch.operators.quality import QualityGateError
 from tradewatch.operators.reports import (
     flagged_trade_report,
+    net_positions,
     rescore_log,
     rescored_columns,
     stage_trades,
     trader_profiles,
     trader_risk_report,
 )
-from tradewatch.functions.grading import signed_notional
 from tradewatch.plans.reporting import refresh_reports as run_refresh
 from tradewatch.session import scratch_root
 from tradewatch.sources.tables import overwrite
@@ -86,14 +86,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_signed_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per trader and symbol: bought and sold quantity and the net signed notional."""
-    staged = trade_log(spark, data_dir)
-    staged = stage_trades(staged)
-    return staged.groupBy("trader_id", "stock_symbol").agg(
-        F.coalesce(F.sum(F.when(F.col("signed_trade_value") > 0, F.col("quantity"))), F.lit(0)).cast("long").alias("buy_quantity"),
-        F.coalesce(F.sum(F.when(F.col("signed_trade_value") < 0, F.col("quantity"))), F.lit(0)).cast("long").alias("sell_quantity"),
-        F.sum("signed_trade_value").alias("net_signed_value"),
-    )
+    """Per trader and symbol over stored history: bought and sold quantity and net notional."""
+    return net_positions(stg_trades(spark, data_dir))
 
 
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
