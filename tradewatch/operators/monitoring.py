@@ -9,6 +9,7 @@ from tradewatch.config import DEFAULT_RULES, RuleConfig
 from tradewatch.functions.grading import risk_level
 from tradewatch.functions.schedule import run_day_of_batch, window_open_day
 from tradewatch.operators.stats import broadcast_if_small
+from tradewatch.session import materialize
 
 # The grid of thresholds evaluated by threshold_grid_counts: volume-spike ratios and
 # price-deviation percentages.
@@ -182,7 +183,7 @@ def duplicate_messages(records: DataFrame, max_broadcast_rows: int = DEFAULT_RUL
     )
     keyed = records.select("key", "value", "timestamp", digest.alias("_digest"))
     repeated = keyed.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_digest")
-    repeated = broadcast_if_small(repeated, max_broadcast_rows)
+    repeated = broadcast_if_small(materialize(repeated), max_broadcast_rows)
     candidates = keyed.join(repeated, "_digest", "left_semi")
     return (
         candidates.groupBy("key", "value")
@@ -225,8 +226,8 @@ def symbol_run_summary(cleaned: DataFrame) -> DataFrame:
     """Per run and symbol: trades, shares, notional, volume-weighted and plain mean price, range.
 
     share_of_run_trades is the symbol's share of its run's trades, which shows hot symbols.
-    Both aggregations are partial on the map side; the run totals (one row per run) are
-    broadcast back.
+    The trades are read once: the aggregation is partial on the map side, and the run totals
+    are summed from the per-symbol rows and broadcast back (one row per run).
     """
     per_symbol = cleaned.groupBy("batch_id", "stock_symbol").agg(
         F.count(F.lit(1)).alias("n_trades"),
@@ -236,7 +237,7 @@ def symbol_run_summary(cleaned: DataFrame) -> DataFrame:
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )
-    per_run = cleaned.groupBy("batch_id").agg(F.count(F.lit(1)).alias("run_trades"))
+    per_run = per_symbol.groupBy("batch_id").agg(F.sum("n_trades").alias("run_trades"))
     return per_symbol.join(F.broadcast(per_run), "batch_id").select(
         "batch_id", "stock_symbol", "n_trades", "shares", "notional",
         (F.col("notional") / F.col("shares")).alias("vwap"), "mean_price", "min_price", "max_price",

@@ -32,9 +32,12 @@ def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_payloads(records, keep=("partition", "offset", "batch_id", "run_at", "broker_time", "value"))
 
 
-def cleaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned trades, parsed once and written as Parquet: every later step reads columns, not JSON."""
-    return materialize(keep_valid_trades(decoded_records(spark, data_dir)).drop("value"))
+def cleaned_records(spark: SparkSession, data_dir: str, reused: bool = True) -> DataFrame:
+    """Cleaned trades. When ``reused`` (the default) they are parsed once and written as Parquet,
+    so the several scans of scoring and joins read columns, not JSON; single-pass jobs pass
+    ``reused=False`` and decode on the fly."""
+    cleaned = keep_valid_trades(decoded_records(spark, data_dir)).drop("value")
+    return materialize(cleaned) if reused else cleaned
 
 
 def scored_records(spark: SparkSession, data_dir: str, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
@@ -60,7 +63,7 @@ def decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded trades that pass cleaning, with run, upper-cased symbol and side and parsed event time."""
-    return cleaned_records(spark, data_dir).select(*CLEAN_COLUMNS)
+    return cleaned_records(spark, data_dir, reused=False).select(*CLEAN_COLUMNS)
 
 
 def rejected_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +76,7 @@ def rejected_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_notional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned trade's unrounded quantity * price beside the sender's value."""
-    return with_notional(cleaned_records(spark, data_dir)).select(
+    return with_notional(cleaned_records(spark, data_dir, reused=False)).select(
         "partition", "offset", "trade_id", "quantity", "price", "trade_value", "trade_value_calc"
     )
 
@@ -178,22 +181,22 @@ def rescore_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_trade_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: cleaned count and an estimate of distinct trade ids."""
-    return monitoring.approx_distinct_ids(cleaned_records(spark, data_dir))
+    return monitoring.approx_distinct_ids(cleaned_records(spark, data_dir, reused=False))
 
 
 def approx_traders_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and symbol: an estimate of distinct active traders."""
-    return monitoring.approx_traders_per_symbol(cleaned_records(spark, data_dir))
+    return monitoring.approx_traders_per_symbol(cleaned_records(spark, data_dir, reused=False))
 
 
 def quantity_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: trade count and approximate median, 95th and 99th percentile size."""
-    return monitoring.quantity_percentiles(cleaned_records(spark, data_dir))
+    return monitoring.quantity_percentiles(cleaned_records(spark, data_dir, reused=False))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trades whose event time precedes their run's window, with the lateness."""
-    return monitoring.late_arrivals(cleaned_records(spark, data_dir))
+    return monitoring.late_arrivals(cleaned_records(spark, data_dir, reused=False))
 
 
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,9 +221,9 @@ def collusion_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: trades whose sender value is missing, zero or stale."""
-    return monitoring.trade_value_mismatches(cleaned_records(spark, data_dir))
+    return monitoring.trade_value_mismatches(cleaned_records(spark, data_dir, reused=False))
 
 
 def symbol_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and symbol: activity, VWAP, price range and share of the run."""
-    return monitoring.symbol_run_summary(cleaned_records(spark, data_dir))
+    return monitoring.symbol_run_summary(cleaned_records(spark, data_dir, reused=False))
