@@ -11,6 +11,7 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradewatch.config import RuleConfig
 from tradewatch.plans import daily, history, ingestion, models, outbox, streams, topic
 
 JOB_MODULES = [topic, history, outbox, ingestion, streams, daily, models]
@@ -38,6 +39,11 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", required=True, help="where to write the result as Parquet")
+    defaults = RuleConfig()
+    run.add_argument("--volume-spike-ratio", type=float, default=defaults.volume_spike_ratio)
+    run.add_argument("--spoofing-quantity", type=int, default=defaults.spoofing_quantity)
+    run.add_argument("--price-deviation-pct", type=float, default=defaults.price_deviation_pct)
+    run.add_argument("--no-label-rule", action="store_true", help="do not count the sender's label as a rule")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -49,7 +55,16 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'python -m tradewatch list'")
     spark = SparkSession.builder.appName(f"tradewatch-{args.job}").getOrCreate()
-    jobs[args.job](spark, args.data).write.mode("overwrite").parquet(args.out)
+    job = jobs[args.job]
+    kwargs = {}
+    if "config" in inspect.signature(job).parameters:
+        kwargs["config"] = RuleConfig(
+            volume_spike_ratio=args.volume_spike_ratio,
+            spoofing_quantity=args.spoofing_quantity,
+            price_deviation_pct=args.price_deviation_pct,
+            use_label_rule=not args.no_label_rule,
+        )
+    job(spark, args.data, **kwargs).write.mode("overwrite").parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -129,6 +129,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both)
+    if both.isEmpty():
+        return both.select(F.col("src").alias("node"), F.col("dst").alias("label"))
     labels = materialize(
         both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
     )

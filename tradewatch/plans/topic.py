@@ -88,93 +88,93 @@ def batch_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trader_volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def trader_volume_features(spark: SparkSession, data_dir: str, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Each cleaned trade's trader mean quantity, trade count and ratio within its run."""
     from tradewatch.operators.features import with_trader_features
 
-    return with_trader_features(cleaned_records(spark, data_dir)).select(
+    return with_trader_features(cleaned_records(spark, data_dir), config=config).select(
         "partition", "offset", "batch_id", "trader_id", "quantity", "avg_trader_quantity",
         "volume_spike_ratio", "trader_trade_count",
     )
 
 
-def price_deviation_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_deviation_features(spark: SparkSession, data_dir: str, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Each cleaned trade's symbol mean price and absolute deviation within its run."""
     from tradewatch.operators.features import with_price_features
 
-    return with_price_features(cleaned_records(spark, data_dir)).select(
+    return with_price_features(cleaned_records(spark, data_dir), config=config).select(
         "partition", "offset", "batch_id", "stock_symbol", "price", "avg_stock_price", "price_deviation_pct"
     )
 
 
-def rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_flags(spark: SparkSession, data_dir: str, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """The four detection rules on each cleaned trade."""
-    return scored_records(spark, data_dir).select(
+    return scored_records(spark, data_dir, config).select(
         "partition", "offset", "batch_id", "trade_id", "rule_volume_spike", "rule_spoofing",
         "rule_price_deviation", "rule_generator_flag",
     )
 
 
-def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_score(spark: SparkSession, data_dir: str, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Each cleaned trade's risk score (rules tripped) and flag."""
-    return scored_records(spark, data_dir).select(
+    return scored_records(spark, data_dir, config).select(
         "partition", "offset", "batch_id", "trade_id", "risk_score", "is_flagged"
     )
 
 
-def trade_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_severity(spark: SparkSession, data_dir: str, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Each cleaned trade's risk score graded HIGH, MEDIUM, LOW or CLEAN."""
-    return with_risk_level(scored_records(spark, data_dir)).select(
+    return with_risk_level(scored_records(spark, data_dir, config)).select(
         "partition", "offset", "trade_id", "risk_score", "risk_level"
     )
 
 
-def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_summary(spark: SparkSession, data_dir: str, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Per run: cleaned, flagged and clean trade counts."""
-    return monitoring.batch_summary(scored_records(spark, data_dir))
+    return monitoring.batch_summary(scored_records(spark, data_dir, config))
 
 
-def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_hit_counts(spark: SparkSession, data_dir: str, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Per run: trades tripping each rule, and flagged trades."""
-    return monitoring.rule_hit_counts(scored_records(spark, data_dir))
+    return monitoring.rule_hit_counts(scored_records(spark, data_dir, config))
 
 
-def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_distribution(spark: SparkSession, data_dir: str, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Per run and risk score: the number of trades."""
-    return monitoring.score_distribution(scored_records(spark, data_dir))
+    return monitoring.score_distribution(scored_records(spark, data_dir, config))
 
 
-def trader_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def trader_alert_summary(spark: SparkSession, data_dir: str, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Per trader: cleaned and flagged counts by severity and the highest score."""
-    return monitoring.trader_alert_summary(scored_records(spark, data_dir))
+    return monitoring.trader_alert_summary(scored_records(spark, data_dir, config))
 
 
-def desk_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def desk_alert_summary(spark: SparkSession, data_dir: str, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Per run and desk as sent: cleaned and flagged counts and the flagged share."""
-    return monitoring.desk_alert_summary(scored_records(spark, data_dir))
+    return monitoring.desk_alert_summary(scored_records(spark, data_dir, config))
 
 
-def top_traders_by_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_traders_by_flags(spark: SparkSession, data_dir: str, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """The ten traders with the most flagged trades, ranked."""
-    return monitoring.top_traders_by_flags(scored_records(spark, data_dir), k=10)
+    return monitoring.top_traders_by_flags(scored_records(spark, data_dir, config), k=10)
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data_dir: str, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Flagged-trade counts over a grid of volume and deviation thresholds."""
     from tradewatch.operators.features import with_batch_features
 
-    return monitoring.threshold_grid_counts(with_batch_features(cleaned_records(spark, data_dir)))
+    return monitoring.threshold_grid_counts(with_batch_features(cleaned_records(spark, data_dir), config=config), config)
 
 
-def label_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_rule_agreement(spark: SparkSession, data_dir: str, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Cross-count of data-rule hits against the sender's label."""
-    return monitoring.label_rule_agreement(scored_records(spark, data_dir))
+    return monitoring.label_rule_agreement(scored_records(spark, data_dir, config))
 
 
-def rescore_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_by_day(spark: SparkSession, data_dir: str, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Scores with statistics per UTC event day; NULL event times form one scope of their own."""
     cleaned = cleaned_records(spark, data_dir).withColumn("event_day", utc_date(F.col("trade_timestamp")))
-    return score_trades(cleaned, DEFAULT_RULES, scope=("event_day",)).select(
+    return score_trades(cleaned, config, scope=("event_day",)).select(
         "partition", "offset", "event_day", "volume_spike_ratio", "price_deviation_pct", "risk_score", "is_flagged"
     )
 
