@@ -101,10 +101,11 @@ def peer_clusters(profiles: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     centre_df = profiles.sparkSession.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(centres)], "peer_group int, centre array<double>"
     )
+    # Centres and group summaries have exactly k rows (k is the parameter), so they are broadcast.
     with_centre = assigned.join(F.broadcast(centre_df), "peer_group")
     diff = F.zip_with(vector_to_array("features"), F.col("centre"), lambda a, b: (a - b) * (a - b))
     distance = F.sqrt(F.aggregate(diff, F.lit(0.0), lambda acc, x: acc + x))
-    # Group summaries are a partial aggregation to k rows, broadcast back to the traders.
+    # Group summaries are a partial aggregation to k rows.
     groups = assigned.groupBy("peer_group").agg(
         F.count(F.lit(1)).alias("group_size"),
         F.percentile_approx("avg_quantity", 0.5).alias("peer_median_avg_quantity"),

@@ -227,7 +227,8 @@ def symbol_run_summary(cleaned: DataFrame) -> DataFrame:
 
     share_of_run_trades is the symbol's share of its run's trades, which shows hot symbols.
     The trades are read once: the aggregation is partial on the map side, and the run totals
-    are summed from the per-symbol rows and broadcast back (one row per run).
+    are summed from the per-symbol rows. Both sides of the final join are small aggregates, so
+    adaptive execution picks the join from their measured sizes.
     """
     per_symbol = cleaned.groupBy("batch_id", "stock_symbol").agg(
         F.count(F.lit(1)).alias("n_trades"),
@@ -238,7 +239,7 @@ def symbol_run_summary(cleaned: DataFrame) -> DataFrame:
         F.max("price").alias("max_price"),
     )
     per_run = per_symbol.groupBy("batch_id").agg(F.sum("n_trades").alias("run_trades"))
-    return per_symbol.join(F.broadcast(per_run), "batch_id").select(
+    return per_symbol.join(per_run, "batch_id").select(
         "batch_id", "stock_symbol", "n_trades", "shares", "notional",
         (F.col("notional") / F.col("shares")).alias("vwap"), "mean_price", "min_price", "max_price",
         (F.col("n_trades").cast("double") / F.col("run_trades").cast("double")).alias("share_of_run_trades"),
