@@ -132,3 +132,17 @@ def test_decode_keeps_nan_price(spark):
     df = spark.createDataFrame([(b'{"trade_id": "n", "price": NaN}',)], "value binary")
     price = decode_payloads(df, keep=()).first().price
     assert price != price
+
+
+def test_reference_rounding_sql_matches_exact_decimal_rounding():
+    import duckdb
+
+    from tradewatch.plans.reference_sql import _round2_binary
+
+    values = [0.575, 1.005, 2.675, 0.125, 16.666666666666668, 57.5, 0.0, 100.0, 14.285714285714286]
+    values += [float(k) * 100.0 / float(n) for k in range(0, 60, 7) for n in range(1, 4001, 37) if k <= n]
+    con = duckdb.connect()
+    rows = con.execute(
+        f"SELECT x, {_round2_binary('x')} FROM (SELECT unnest(?::DOUBLE[]) AS x)", [values]
+    ).fetchall()
+    assert [r[1] for r in rows] == [exact_round(r[0]) for r in rows]

@@ -8,19 +8,18 @@ date arithmetic, per-run statistics use window functions.
 
 
 def _round2_binary(x: str) -> str:
-    """SQL for rounding a non-negative double to two decimals by its exact binary value."""
-    return (
-        f"(CASE WHEN ({x}) IS NULL THEN NULL ELSE ("
-        f"WITH_P) END)"
-    ).replace(
-        "WITH_P",
-        "CAST(floor(({x}) * 100.0) + CASE "
-        "WHEN ({x}) * 100.0 - floor(({x}) * 100.0) - 0.5 > 0 THEN 1 "
-        "WHEN ({x}) * 100.0 - floor(({x}) * 100.0) - 0.5 < 0 THEN 0 "
-        "WHEN ((({x}) * 134217729.0 - (({x}) * 134217729.0 - ({x}))) * 100.0 - ({x}) * 100.0) "
-        "+ (({x}) - (({x}) * 134217729.0 - (({x}) * 134217729.0 - ({x})))) * 100.0 >= 0 THEN 1 "
-        "ELSE 0 END AS DOUBLE) / 100.0".replace("{x}", x),
-    )
+    """SQL rounding a non-negative double to two decimals by its exact binary value.
+
+    p = x * 100 is split from its exact rounding error (Dekker's two-product with the 2**27 + 1
+    splitter); the error decides the direction when p sits exactly on a half.
+    """
+    hi = f"(({x}) * 134217729.0 - (({x}) * 134217729.0 - ({x})))"
+    lo = f"(({x}) - {hi})"
+    p = f"(({x}) * 100.0)"
+    err = f"(({hi} * 100.0 - {p}) + {lo} * 100.0)"
+    d = f"({p} - floor({p}) - 0.5)"
+    up = f"CASE WHEN {d} > 0 THEN 1 WHEN {d} < 0 THEN 0 WHEN {err} >= 0 THEN 1 ELSE 0 END"
+    return f"(CASE WHEN ({x}) IS NULL THEN NULL ELSE CAST(floor({p}) + {up} AS DOUBLE) / 100.0 END)"
 
 
 # Topic records with their run: the first weekday 06:00 UTC strictly after the broker time.
@@ -359,7 +358,7 @@ CHECK_ACCEPTED_VALUES_SQL = "WITH " + STAGED_CTE + """
 SELECT order_type, count(*) AS n_rows FROM stg
 WHERE order_type IS NOT NULL AND order_type NOT IN ('BUY', 'SELL') GROUP BY order_type"""
 
-QUALITY_REPORT_SQL = "WITH " + STAGED_CTE + """,
+_CHECK_RESULTS_CTE = STAGED_CTE + """,
 results AS (
   SELECT 'unique' AS check_name, 'trade_id' AS column_name,
          (SELECT count(*) FROM (SELECT trade_id FROM stg WHERE trade_id IS NOT NULL GROUP BY trade_id HAVING count(*) > 1)) AS failures
@@ -370,14 +369,14 @@ results AS (
   UNION ALL SELECT 'not_null', 'price', (SELECT count(*) FROM stg WHERE price IS NULL)
   UNION ALL SELECT 'accepted_values', 'order_type',
          (SELECT count(DISTINCT order_type) FROM stg WHERE order_type IS NOT NULL AND order_type NOT IN ('BUY', 'SELL'))
-)
+)"""
+
+QUALITY_REPORT_SQL = "WITH " + _CHECK_RESULTS_CTE + """
 SELECT check_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM results"""
 
-QUALITY_GATE_SQL = "WITH " + QUALITY_REPORT_SQL.strip()[len("WITH "):].replace(
-    "SELECT check_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM results",
-    "SELECT check_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM results "
-    "WHERE failures > 0",
-)
+QUALITY_GATE_SQL = "WITH " + _CHECK_RESULTS_CTE + """
+SELECT check_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM results
+WHERE failures > 0"""
 
 NET_SIGNED_VALUE_SQL = "WITH " + STAGED_CTE + """
 SELECT trader_id, stock_symbol,
@@ -388,11 +387,9 @@ FROM stg GROUP BY trader_id, stock_symbol"""
 
 READ_TRADE_LOG_SQL = "SELECT * FROM trade_log"
 
-_LOG_VALID = _VALID.replace("trade_id IS NOT NULL", "trade_id IS NOT NULL")
-
 RESCORED_CTE = f"""
 kept AS (
-  SELECT *, {event_time_sql('"timestamp"')} AS trade_timestamp FROM trade_log WHERE {_LOG_VALID}
+  SELECT *, {event_time_sql('"timestamp"')} AS trade_timestamp FROM trade_log WHERE {_VALID}
 ),""" + _scored("kept", "ingestion_timestamp")
 
 RESCORE_TRADE_LOG_SQL = "WITH " + RESCORED_CTE + """
