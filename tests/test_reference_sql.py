@@ -47,6 +47,7 @@ JOBS = {
     "quality_report": history.quality_report,
     "quality_gate": history.quality_gate,
     "net_signed_value": history.net_signed_value,
+    "desk_spelling_variants": history.desk_spelling_variants,
     "trade_valuation": outbox.trade_valuation,
     "json_round_trip": outbox.json_round_trip,
     "labelled_trade_notices": outbox.labelled_trade_notices,
@@ -65,7 +66,7 @@ JOBS = {
 # Jobs whose inputs carry the dirty shapes (broken payloads, wrong types, odd times).
 DIRTY = ["decode_trade_messages", "decode_failures", "clean_trades", "rejected_trades", "risk_score", "late_arrivals",
          "wash_pairs", "stg_trades", "int_trader_features", "rescore_trade_log", "quality_report",
-         "trade_value_mismatches"]
+         "trade_value_mismatches", "desk_spelling_variants"]
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

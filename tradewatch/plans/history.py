@@ -106,3 +106,10 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     except QualityGateError as err:
         return err.failures
     return result.checks.filter(~F.col("passed"))
+
+
+def desk_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Desk names in the stored log that differ only by case, spacing or accents."""
+    from tradewatch.operators.monitoring import desk_spelling_variants as variants
+
+    return variants(stg_trades(spark, data_dir))

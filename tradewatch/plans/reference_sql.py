@@ -489,3 +489,17 @@ SELECT batch_id, stock_symbol, count(*) AS n_trades, CAST(sum(quantity) AS BIGIN
        avg(price) AS mean_price, min(price) AS min_price, max(price) AS max_price,
        CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY batch_id) AS share_of_run_trades
 FROM cleaned GROUP BY batch_id, stock_symbol"""
+
+DESK_SPELLING_VARIANTS_SQL = "WITH " + STAGED_CTE + """,
+spellings AS (
+  SELECT trader_desk, count(*) AS n_rows,
+         trim(regexp_replace(lower(translate(trader_desk,
+           'ÀÁÂÃÄÅàáâãäåÇçÈÉÊËèéêëÌÍÎÏìíîïÑñÒÓÔÕÖòóôõöÙÚÛÜùúûüÝýÿ',
+           'AAAAAAaaaaaaCcEEEEeeeeIIIIiiiiNnOOOOOoooooUUUUuuuuYyy')), '\\s+', ' ', 'g')) AS desk_key
+  FROM stg WHERE trader_desk IS NOT NULL GROUP BY trader_desk
+), ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY desk_key) AS n_spellings,
+         first_value(trader_desk) OVER (PARTITION BY desk_key ORDER BY n_rows DESC, trader_desk) AS canonical_desk
+  FROM spellings
+)
+SELECT desk_key, trader_desk, n_rows, canonical_desk FROM ranked WHERE n_spellings > 1"""
