@@ -82,3 +82,19 @@ def test_collusion_components_sizes(spark):
     rows = EDGE
     got = {r.trader_id: (r.component_id, r.component_size) for r in collusion_components(frame(spark, rows)).collect()}
     assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3)}
+
+
+def test_spoof_then_fill_window_edges(spark):
+    from tradewatch.operators.patterns import spoof_then_fill
+
+    rows = [
+        ("A", "S", "SELL", 60000, 10.0, BASE),
+        ("A", "S", "BUY", 100, 10.0, BASE + dt.timedelta(seconds=300)),
+        ("A", "S", "BUY", 100, 10.0, BASE + dt.timedelta(seconds=300, microseconds=1)),
+        ("A", "S", "BUY", 100, 10.0, BASE),
+        ("A", "S", "SELL", 100, 10.0, BASE + dt.timedelta(seconds=10)),
+        ("B", "S", "BUY", 100, 10.0, BASE + dt.timedelta(seconds=10)),
+        ("A", "S", "BUY", 5000, 10.0, BASE + dt.timedelta(seconds=20)),
+    ]
+    got = [(r.trade_id, r.n_fills, r.fill_quantity) for r in spoof_then_fill(frame(spark, rows)).collect()]
+    assert got == [("t0", 1, 100)]

@@ -35,6 +35,7 @@ JOBS = {
     "collusion_components": topic.collusion_components,
     "trade_value_mismatches": topic.trade_value_mismatches,
     "symbol_run_summary": topic.symbol_run_summary,
+    "spoof_then_fill": topic.spoof_then_fill,
     "read_trade_log": history.read_trade_log,
     "stg_trades": history.stg_trades,
     "int_trader_features": history.int_trader_features,
@@ -66,7 +67,7 @@ JOBS = {
 # Jobs whose inputs carry the dirty shapes (broken payloads, wrong types, odd times).
 DIRTY = ["decode_trade_messages", "decode_failures", "clean_trades", "rejected_trades", "risk_score", "late_arrivals",
          "wash_pairs", "stg_trades", "int_trader_features", "rescore_trade_log", "quality_report",
-         "trade_value_mismatches", "desk_spelling_variants"]
+         "trade_value_mismatches", "desk_spelling_variants", "spoof_then_fill"]
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

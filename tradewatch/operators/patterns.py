@@ -159,3 +159,45 @@ def collusion_components(cleaned: DataFrame, max_gap_seconds: float = 60) -> Dat
     return labels.join(sizes, "label").select(
         F.col("node").alias("trader_id"), F.col("label").alias("component_id"), "component_size"
     )
+
+
+def spoof_then_fill(
+    cleaned: DataFrame, min_order: int = 50_000, max_fill: int = 1_000, window_seconds: int = 300
+) -> DataFrame:
+    """Large orders followed by the same trader's small opposite-side trades in the same symbol.
+
+    A large BUY or SELL (at least ``min_order`` shares) followed, within ``window_seconds``
+    after it (inclusive, strictly later), by small trades (at most ``max_fill`` shares) on the
+    other side is the spoofing sequence: the large order moves the price, the small ones trade
+    against the move. One row per large order with at least one such trade, with their count,
+    total quantity and the first one's time. A band join on trader, symbol, side and a time
+    bucket as wide as the window keeps busy traders spread over many keys.
+    """
+    width = window_seconds * 1_000_000
+    micros = F.unix_micros("trade_timestamp")
+    timed = cleaned.filter(F.col("trade_timestamp").isNotNull() & F.col("order_type").isin("BUY", "SELL"))
+    large = timed.filter(F.col("quantity") >= min_order).select(
+        "partition", "offset", "trade_id", "trader_id", "stock_symbol", "order_type", "quantity", "price",
+        "trade_timestamp", micros.alias("t"),
+        F.when(F.col("order_type") == "BUY", F.lit("SELL")).otherwise(F.lit("BUY")).alias("fill_side"),
+        F.explode(F.array(F.floor(micros / F.lit(width)), F.floor(micros / F.lit(width)) + 1)).alias("bucket"),
+    )
+    small = timed.filter(F.col("quantity") <= max_fill).select(
+        F.col("trader_id").alias("f_trader"), F.col("stock_symbol").alias("f_symbol"),
+        F.col("order_type").alias("f_side"), F.col("quantity").alias("f_quantity"),
+        F.col("trade_timestamp").alias("f_time"), micros.alias("f_t"), F.floor(micros / F.lit(width)).alias("f_bucket"),
+    )
+    cond = [
+        large["trader_id"] == small["f_trader"],
+        large["stock_symbol"] == small["f_symbol"],
+        large["fill_side"] == small["f_side"],
+        large["bucket"] == small["f_bucket"],
+    ]
+    fills = large.join(small, cond).filter((F.col("f_t") > F.col("t")) & (F.col("f_t") - F.col("t") <= F.lit(width)))
+    return fills.groupBy(
+        "partition", "offset", "trade_id", "trader_id", "stock_symbol", "order_type", "quantity", "price", "trade_timestamp"
+    ).agg(
+        F.count(F.lit(1)).alias("n_fills"),
+        F.sum("f_quantity").cast("long").alias("fill_quantity"),
+        F.min("f_time").alias("first_fill_at"),
+    )

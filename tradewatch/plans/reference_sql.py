@@ -503,3 +503,15 @@ spellings AS (
   FROM spellings
 )
 SELECT desk_key, trader_desk, n_rows, canonical_desk FROM ranked WHERE n_spellings > 1"""
+
+SPOOF_THEN_FILL_SQL = "WITH " + CLEANED_CTE + """,
+timed AS (SELECT * FROM cleaned WHERE trade_timestamp IS NOT NULL AND order_type IN ('BUY', 'SELL'))
+SELECT l."partition", l."offset", l.trade_id, l.trader_id, l.stock_symbol, l.order_type, l.quantity, l.price,
+       l.trade_timestamp, count(*) AS n_fills, CAST(sum(s.quantity) AS BIGINT) AS fill_quantity,
+       min(s.trade_timestamp) AS first_fill_at
+FROM timed l JOIN timed s
+  ON l.trader_id = s.trader_id AND l.stock_symbol = s.stock_symbol AND l.order_type <> s.order_type
+ AND l.quantity >= 50000 AND s.quantity <= 1000
+ AND epoch_us(s.trade_timestamp) > epoch_us(l.trade_timestamp)
+ AND epoch_us(s.trade_timestamp) - epoch_us(l.trade_timestamp) <= 300000000
+GROUP BY ALL"""

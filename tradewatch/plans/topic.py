@@ -227,3 +227,8 @@ def trade_value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and symbol: activity, VWAP, price range and share of the run."""
     return monitoring.symbol_run_summary(cleaned_records(spark, data_dir, reused=False))
+
+
+def spoof_then_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large orders followed within five minutes by the same trader's small opposite-side trades."""
+    return patterns.spoof_then_fill(cleaned_records(spark, data_dir))
