@@ -16,3 +16,14 @@ def test_run_writes_the_result_with_custom_thresholds(spark, small_dir, tmp_path
     default = spark.read.parquet(str(tmp_path / "default")).agg({"flagged": "sum"}).first()[0]
     strict = spark.read.parquet(str(tmp_path / "strict")).agg({"flagged": "sum"}).first()[0]
     assert strict <= default
+
+
+def test_run_refuses_to_replace_an_existing_result(spark, small_dir, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    out = str(tmp_path / "once")
+    main(["run", "feed_summary", "--data", small_dir, "--out", out])
+    with pytest.raises(AnalysisException):
+        main(["run", "feed_summary", "--data", small_dir, "--out", out])
+    main(["run", "feed_summary", "--data", small_dir, "--out", out, "--overwrite"])

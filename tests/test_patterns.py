@@ -37,6 +37,7 @@ def brute_pairs(rows, gap_us=60_000_000, same_trader=True):
 
 
 def random_rows(seed, n=600):
+    # Made-up trades crowded onto few traders, lots and minutes, so that many pairs exist.
     rnd = random.Random(seed)
     return [
         (

@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", required=True, help="where to write the result as Parquet")
+    run.add_argument("--overwrite", action="store_true", help="replace an existing result at --out")
     defaults = RuleConfig()
     run.add_argument("--volume-spike-ratio", type=float, default=defaults.volume_spike_ratio)
     run.add_argument("--spoofing-quantity", type=int, default=defaults.spoofing_quantity)
@@ -64,7 +65,8 @@ def main(argv: list[str] | None = None) -> None:
             price_deviation_pct=args.price_deviation_pct,
             use_label_rule=not args.no_label_rule,
         )
-    job(spark, args.data, **kwargs).write.mode("overwrite").parquet(args.out)
+    mode = "overwrite" if args.overwrite else "errorifexists"
+    job(spark, args.data, **kwargs).write.mode(mode).parquet(args.out)
 
 
 if __name__ == "__main__":
