@@ -190,3 +190,19 @@ def test_daily_run_without_new_records_changes_nothing(spark):
 
     second = daily_run(spark, read_topic_stream(spark, inbox), history, root)
     assert sorted(tuple(r) for r in second.collect()) == snapshot_before
+
+
+def test_open_run_is_landed_and_scored_once_due(spark):
+    root = scratch_root(spark, "open-run-test")
+    inbox = f"{root}/inbox"
+    deliver(spark, inbox, RUN_A)  # broker times on Monday: the run is Tuesday 06:00
+    before_run = dt.datetime(2026, 3, 2, 12, 0, tzinfo=UTC)
+    ingest.process_micro_batch(read_topic(spark, inbox), 0, root, now=before_run)
+    assert read_table(spark, root, "cleaned_trades").count() == 0
+    assert ingest.landed_runs(spark, root) == [20260303]
+
+    after_run = dt.datetime(2026, 3, 3, 6, 0, 1, tzinfo=UTC)
+    assert ingest.score_due_runs(spark, root, now=after_run) == [20260303]
+    stamps = read_table(spark, root, "cleaned_trades").select(F.unix_seconds("ingestion_timestamp")).distinct().collect()
+    assert [r[0] for r in stamps] == [int(after_run.timestamp())]
+    assert ingest.score_due_runs(spark, root, now=after_run) == []

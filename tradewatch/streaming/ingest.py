@@ -7,10 +7,13 @@ Each micro-batch is handled in two steps:
    passes; the payload text is kept only for failures), and the failures are copied to a
    quarantine table. Both are partitioned by (batch_id, epoch_id), so a replayed micro-batch
    rewrites only its own partitions and landing is idempotent.
-2. Score. Every run the micro-batch touched is scored from all of its landed trades, so a run
-   whose records arrive in several micro-batches is still scored over the whole run, and its
-   partitions of raw_trades, cleaned_trades and flagged_trades are replaced (dynamic partition
-   overwrite). Statistics never mix runs; a late trade is scored with the run it arrives in.
+2. Score. Every touched run whose run instant has passed is scored from all of its landed
+   trades, so a run whose records arrive in several micro-batches is still scored over the whole
+   run, and its partitions of raw_trades, cleaned_trades and flagged_trades are replaced
+   (dynamic partition overwrite). A run still open (records that arrived after 06:00 belong to
+   the next run) is only landed; it is scored once due, by a later micro-batch or by the catch-up
+   step that ends every drain. Statistics never mix runs; a late trade is scored with the run it
+   arrives in.
 
 Progress lives in a streaming checkpoint under the same root as the tables, so a restart reads
 only new records. The three table writes are not one transaction; reports are refreshed after
@@ -36,6 +39,7 @@ from tradewatch.sources.tables import read_table, read_with_schema, table_locati
 
 LANDING = "_landing"
 QUARANTINE = "quarantine"
+SCORED_RUNS = "_scored_runs"
 CHECKPOINT = "_checkpoints/ingest"
 
 LANDING_SCHEMA = T.StructType(
@@ -114,11 +118,37 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def landed_runs(spark: SparkSession, root: str, epoch_id: int) -> list[int]:
-    """Runs with landed records from one micro-batch, from a glob of partition folder names."""
-    pattern, fs = _fs(spark, f"{table_location(root, LANDING)}/batch_id=*/epoch_id={epoch_id}")
-    statuses = fs.globStatus(pattern) or []
-    return sorted(int(st.getPath().getParent().getName().split("=", 1)[1]) for st in statuses)
+def _run_ids(spark: SparkSession, pattern: str, level: int) -> list[int]:
+    """batch_id values of the partition folders matching a glob; ``level`` 1 when the glob
+    ends at the batch_id folder, 2 when it ends one level below."""
+    hpattern, fs = _fs(spark, pattern)
+    ids = set()
+    for st in fs.globStatus(hpattern) or []:
+        folder = st.getPath() if level == 1 else st.getPath().getParent()
+        ids.add(int(folder.getName().split("=", 1)[1]))
+    return sorted(ids)
+
+
+def landed_runs(spark: SparkSession, root: str, epoch_id: int | None = None) -> list[int]:
+    """Runs with landed records (from one micro-batch, or from any), from partition folder names."""
+    if epoch_id is None:
+        return _run_ids(spark, f"{table_location(root, LANDING)}/batch_id=*", 1)
+    return _run_ids(spark, f"{table_location(root, LANDING)}/batch_id=*/epoch_id={epoch_id}", 2)
+
+
+def scored_runs(spark: SparkSession, root: str) -> list[int]:
+    """Runs that have been scored at least once."""
+    return _run_ids(spark, f"{table_location(root, SCORED_RUNS)}/batch_id=*", 1)
+
+
+def run_instant_of(batch_id: int) -> dt.datetime:
+    """The 06:00 UTC instant of a yyyymmdd run id."""
+    return dt.datetime(batch_id // 10_000, batch_id // 100 % 100, batch_id % 100, 6, 0, tzinfo=dt.timezone.utc)
+
+
+def due(batch_ids: list[int], now: dt.datetime) -> list[int]:
+    """The runs whose run instant has passed: every record they will ever hold has arrived."""
+    return [b for b in batch_ids if run_instant_of(b) <= now]
 
 
 def _read_parts(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
@@ -177,14 +207,37 @@ def score_runs(
         write_runs(scored.filter("is_flagged").select(*FLAGGED_TRADES_COLUMNS, "batch_id"), root, "flagged_trades")
     finally:
         scored.unpersist()
+    marks = spark.createDataFrame(
+        [(b, processed_at) for b in batch_ids], "batch_id long, scored_at timestamp"
+    )
+    (
+        marks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id").parquet(table_location(root, SCORED_RUNS))
+    )
 
 
 def process_micro_batch(
-    records: DataFrame, epoch_id: int, root: str, config: RuleConfig = DEFAULT_RULES
+    records: DataFrame,
+    epoch_id: int,
+    root: str,
+    config: RuleConfig = DEFAULT_RULES,
+    now: dt.datetime | None = None,
 ) -> None:
-    """foreachBatch body: land the micro-batch, then rescore the runs it touched."""
+    """foreachBatch body: land the micro-batch, then rescore the touched runs that are due."""
+    now = now or dt.datetime.now(dt.timezone.utc)
     touched = land(records, root, epoch_id)
-    score_runs(records.sparkSession, root, touched, config)
+    score_runs(records.sparkSession, root, due(touched, now), config, processed_at=now)
+
+
+def score_due_runs(
+    spark: SparkSession, root: str, config: RuleConfig = DEFAULT_RULES, now: dt.datetime | None = None
+) -> list[int]:
+    """Score landed runs that are due but were never scored (they were open when landed)."""
+    now = now or dt.datetime.now(dt.timezone.utc)
+    pending = sorted(set(landed_runs(spark, root)) - set(scored_runs(spark, root)))
+    ready = due(pending, now)
+    score_runs(spark, root, ready, config, processed_at=now)
+    return ready
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -195,7 +248,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def run_ingest(stream: DataFrame, root: str, config: RuleConfig = DEFAULT_RULES) -> None:
     """Drain the available records of a topic stream into the tables under ``root``, then stop.
 
-    Refuses to start when tables exist without the streaming checkpoint: a fresh checkpoint
+    After the drain, runs that became due since they were landed are scored. Refuses to start when tables exist without the streaming checkpoint: a fresh checkpoint
     would restart at epoch 0 and re-land history.
     """
     spark = stream.sparkSession
@@ -209,6 +262,7 @@ def run_ingest(stream: DataFrame, root: str, config: RuleConfig = DEFAULT_RULES)
         .start()
     )
     query.awaitTermination()
+    score_due_runs(spark, root, config)
 
 
 def replay_run(spark: SparkSession, root: str, batch_id: int, config: RuleConfig = DEFAULT_RULES) -> None:
