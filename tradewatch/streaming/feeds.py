@@ -61,14 +61,20 @@ def finish_profiles(profiles: DataFrame) -> DataFrame:
 def wash_pair_stream(stream: DataFrame, max_gap_seconds: int = 60, max_lateness_hours: int = 96) -> DataFrame:
     """Wash pairs matched continuously, including legs that arrive in different micro-batches.
 
-    A stream-stream inner join on trader, symbol, quantity and price with an event-time band.
-    Unmatched legs wait in the join state until the watermark (latest event time seen minus
-    max_lateness_hours) passes them; each pair is emitted once.
+    A stream-stream inner join on trader, symbol, quantity, price and a time bucket as wide as
+    the gap, with an event-time band. Each buy is keyed under its own bucket and both
+    neighbours, each sell under its own, so every pair is found once while a busy trader's
+    legs spread over many state keys instead of one. Unmatched legs wait in the join state
+    until the watermark (latest event time seen minus max_lateness_hours) passes them.
     """
     cleaned = keep_valid_trades(decode_records(stream)).filter(F.col("trade_timestamp").isNotNull())
     delay = f"{max_lateness_hours} hours"
+    width = max(max_gap_seconds, 1)
 
     def legs(side: str, p: str) -> DataFrame:
+        bucket = F.floor(F.unix_seconds("trade_timestamp") / F.lit(width))
+        if side == "BUY":
+            bucket = F.explode(F.array(bucket - 1, bucket, bucket + 1))
         return cleaned.filter(F.col("order_type") == side).select(
             F.col("partition").alias(f"{p}_partition"),
             F.col("offset").alias(f"{p}_offset"),
@@ -78,12 +84,13 @@ def wash_pair_stream(stream: DataFrame, max_gap_seconds: int = 60, max_lateness_
             F.col("quantity").alias(f"{p}_quantity"),
             F.col("price").alias(f"{p}_price"),
             F.col("trade_timestamp").alias(f"{p}_time"),
+            bucket.alias(f"{p}_bucket"),
         ).withWatermark(f"{p}_time", delay)
 
     buys, sells = legs("BUY", "buy"), legs("SELL", "sell")
     cond = F.expr(
         "buy_trader_id = sell_trader_id AND buy_symbol = sell_symbol AND buy_quantity = sell_quantity "
-        "AND buy_price = sell_price "
+        "AND buy_price = sell_price AND buy_bucket = sell_bucket "
         f"AND sell_time BETWEEN buy_time - INTERVAL {max_gap_seconds} SECONDS AND buy_time + INTERVAL {max_gap_seconds} SECONDS"
     )
     return buys.join(sells, cond, "inner").select(
