@@ -82,3 +82,17 @@ def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
         pytest.skip("no odd-row tables")
     sql = getattr(reference_sql, f"{name.upper()}_SQL")
     assert_same_rows(JOBS[name](spark, odd_dir), sql, odd_dir)
+
+
+# Jobs whose answers involve dates, run instants or event times.
+TIME_SENSITIVE = ["batch_assignment", "clean_trades", "late_arrivals", "rescore_by_day", "rescore_trade_log"]
+
+
+@pytest.mark.parametrize("name", TIME_SENSITIVE)
+def test_job_ignores_session_time_zone(spark, small_dir, name):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        sql = getattr(reference_sql, f"{name.upper()}_SQL")
+        assert_same_rows(JOBS[name](spark, small_dir), sql, small_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
