@@ -36,6 +36,7 @@ JOBS = {
     "trade_value_mismatches": topic.trade_value_mismatches,
     "symbol_run_summary": topic.symbol_run_summary,
     "spoof_then_fill": topic.spoof_then_fill,
+    "topic_offset_gaps": topic.topic_offset_gaps,
     "read_trade_log": history.read_trade_log,
     "stg_trades": history.stg_trades,
     "int_trader_features": history.int_trader_features,

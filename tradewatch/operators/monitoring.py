@@ -278,3 +278,23 @@ def desk_spelling_variants(staged: DataFrame) -> DataFrame:
         spellings.join(keys.filter(F.col("n_spellings") > 1), "desk_key")
         .select("desk_key", "trader_desk", "n_rows", "canonical_desk")
     )
+
+
+def topic_offset_gaps(records: DataFrame) -> DataFrame:
+    """Per topic partition: records held, offset range and how many offsets in it are missing.
+
+    Offsets are contiguous within a partition, so a missing offset is a record lost before it
+    reached the archive (the source tolerates lost offsets rather than failing). A partial
+    aggregation, so a busy partition is counted by many tasks, not one.
+    """
+    return (
+        records.groupBy("partition")
+        .agg(
+            F.count(F.lit(1)).alias("n_records"),
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+            F.min("timestamp").alias("first_broker_time"),
+            F.max("timestamp").alias("last_broker_time"),
+        )
+        .withColumn("missing_offsets", F.col("last_offset") - F.col("first_offset") + 1 - F.col("n_records"))
+    )

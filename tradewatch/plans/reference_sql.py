@@ -515,3 +515,9 @@ FROM timed l JOIN timed s
  AND epoch_us(s.trade_timestamp) > epoch_us(l.trade_timestamp)
  AND epoch_us(s.trade_timestamp) - epoch_us(l.trade_timestamp) <= 300000000
 GROUP BY ALL"""
+
+TOPIC_OFFSET_GAPS_SQL = """
+SELECT "partition", count(*) AS n_records, min("offset") AS first_offset, max("offset") AS last_offset,
+       min("timestamp") AS first_broker_time, max("timestamp") AS last_broker_time,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets
+FROM trade_messages GROUP BY 1"""

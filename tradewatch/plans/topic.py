@@ -232,3 +232,8 @@ def symbol_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def spoof_then_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large orders followed within five minutes by the same trader's small opposite-side trades."""
     return patterns.spoof_then_fill(cleaned_records(spark, data_dir))
+
+
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: records, offset range and missing offsets."""
+    return monitoring.topic_offset_gaps(read_topic(spark, table_path(data_dir, TOPIC_TABLE)))
