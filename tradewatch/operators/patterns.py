@@ -1,4 +1,5 @@
-"""Trade patterns across rows: wash pairs and rings of traders trading with each other."""
+"""Trade patterns across rows: wash pairs, rings of traders trading with each other, and
+spoofing sequences."""
 
 from __future__ import annotations
 
@@ -28,8 +29,9 @@ def _legs(cleaned: DataFrame, side: str, prefix: str, bucket_micros: int) -> Dat
     )
 
 
-def matched_legs(cleaned: DataFrame, max_gap_seconds: float = 60, same_trader: bool = True) -> DataFrame:
-    """Every BUY/SELL pair of equal symbol, quantity and price at most max_gap_seconds apart.
+def matched_legs(cleaned: DataFrame, max_gap_seconds: float = 60) -> DataFrame:
+    """Every same-trader BUY/SELL pair of equal symbol, quantity and price at most
+    max_gap_seconds apart.
 
     A band join: time is cut into buckets as wide as the gap, each buy probes its own bucket and
     its two neighbours, and the exact gap is checked after the equi-join. The bucket joins the
@@ -43,11 +45,7 @@ def matched_legs(cleaned: DataFrame, max_gap_seconds: float = 60, same_trader: b
     )
     sells = _legs(cleaned, "SELL", "sell", bucket_micros)
     keys = ["stock_symbol", "quantity", "price", "bucket"]
-    cond = [buys[k] == sells[k] for k in keys]
-    if same_trader:
-        cond.append(buys["buy_trader_id"] == sells["sell_trader_id"])
-    else:
-        cond.append(buys["buy_trader_id"] != sells["sell_trader_id"])
+    cond = [buys[k] == sells[k] for k in keys] + [buys["buy_trader_id"] == sells["sell_trader_id"]]
     pairs = buys.join(sells, on=cond, how="inner").filter(
         F.abs(F.col("buy_micros") - F.col("sell_micros")) <= F.lit(gap_micros)
     )
@@ -62,7 +60,7 @@ def wash_pairs(cleaned: DataFrame, max_gap_seconds: float = 60) -> DataFrame:
 
     Pairs are many-to-many: repeated records each pair again. Labels play no part.
     """
-    pairs = matched_legs(cleaned, max_gap_seconds, same_trader=True)
+    pairs = matched_legs(cleaned, max_gap_seconds)
     return pairs.withColumnRenamed("buy_trader_id", "trader_id").select(*WASH_PAIR_COLUMNS)
 
 
