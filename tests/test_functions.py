@@ -146,3 +146,37 @@ def test_reference_rounding_sql_matches_exact_decimal_rounding():
         f"SELECT x, {_round2_binary('x')} FROM (SELECT unnest(?::DOUBLE[]) AS x)", [values]
     ).fetchall()
     assert [r[1] for r in rows] == [exact_round(r[0]) for r in rows]
+
+
+def test_object_without_trade_keys_is_a_decode_failure(spark):
+    from tradewatch.operators.decode import decode_failures
+
+    # Made-up records: one object with only unknown keys, one usable trade.
+    rows = [
+        (b"K", b'{"venue_ref": "x", "memo": "nothing here"}', "t", 0, 0, dt.datetime(2026, 3, 2, tzinfo=UTC), 0),
+        (b"K", b'{"trade_id": "a"}', "t", 0, 1, dt.datetime(2026, 3, 2, tzinfo=UTC), 0),
+    ]
+    from tradewatch.schema import TOPIC_SCHEMA
+
+    failures = decode_failures(spark.createDataFrame(rows, TOPIC_SCHEMA)).collect()
+    assert [(r.offset, r.payload) for r in failures] == [(0, '{"venue_ref": "x", "memo": "nothing here"}')]
+
+
+@pytest.mark.parametrize(
+    "row, reason",
+    [
+        ({"trade_id": None, "trader_id": "T", "stock_symbol": "S", "quantity": 0, "price": -1.0}, "missing_trade_id"),
+        ({"trade_id": "a", "trader_id": None, "stock_symbol": None, "quantity": 1, "price": 1.0}, "missing_trader_id"),
+        ({"trade_id": "a", "trader_id": "T", "stock_symbol": "S", "quantity": None, "price": None}, "missing_quantity"),
+        ({"trade_id": "a", "trader_id": "T", "stock_symbol": "S", "quantity": 0, "price": float("nan")}, "bad_quantity"),
+        ({"trade_id": "a", "trader_id": "T", "stock_symbol": "S", "quantity": 5, "price": float("inf")}, "bad_price"),
+        ({"trade_id": "a", "trader_id": "T", "stock_symbol": "", "quantity": 5, "price": 0.01}, None),
+    ],
+)
+def test_rejection_reason_is_the_first_failing_check(spark, row, reason):
+    from tradewatch.operators.cleaning import rejection_reason
+    from tradewatch.schema import TRADE_SCHEMA
+
+    full = {f.name: None for f in TRADE_SCHEMA.fields} | row
+    df = spark.createDataFrame([tuple(full[f.name] for f in TRADE_SCHEMA.fields)], TRADE_SCHEMA)
+    assert df.select(rejection_reason()).first()[0] == reason
