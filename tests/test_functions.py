@@ -180,3 +180,16 @@ def test_rejection_reason_is_the_first_failing_check(spark, row, reason):
     full = {f.name: None for f in TRADE_SCHEMA.fields} | row
     df = spark.createDataFrame([tuple(full[f.name] for f in TRADE_SCHEMA.fields)], TRADE_SCHEMA)
     assert df.select(rejection_reason()).first()[0] == reason
+
+
+@pytest.mark.parametrize(
+    "kwargs",
+    [{"volume_spike_ratio": 0}, {"spoofing_quantity": -1}, {"price_deviation_pct": -0.5}, {"max_broadcast_rows": -1},
+     {"volume_spike_ratio": float("nan")}],
+)
+def test_rule_config_rejects_meaningless_thresholds(kwargs):
+    from tradewatch.config import RuleConfig
+
+    with pytest.raises(ValueError):
+        RuleConfig(**kwargs)
+    assert RuleConfig(max_broadcast_rows=0).max_broadcast_rows == 0

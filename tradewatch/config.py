@@ -24,5 +24,15 @@ class RuleConfig:
     use_label_rule: bool = True
     max_broadcast_rows: int = 2_000_000
 
+    def __post_init__(self) -> None:
+        if not self.volume_spike_ratio > 0:
+            raise ValueError("volume_spike_ratio must be positive")
+        if not self.spoofing_quantity > 0:
+            raise ValueError("spoofing_quantity must be positive")
+        if not self.price_deviation_pct >= 0:
+            raise ValueError("price_deviation_pct must not be negative")
+        if self.max_broadcast_rows < 0:
+            raise ValueError("max_broadcast_rows must not be negative")
+
 
 DEFAULT_RULES = RuleConfig()
