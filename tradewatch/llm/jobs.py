@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewatch.llm import bpe, language, mixing, near_duplicates, personal_data, quality, web_archive
+from tradewatch.llm import bpe, html_content, language, mixing, near_duplicates, personal_data, quality, vector_duplicates, web_archive
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -72,3 +72,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = web_archive.write_archives(read(spark, data_dir, "pages"), folder)
     records = web_archive.read_archives(spark, archives, folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_content.extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def near_duplicates_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of each embedding and its number of direct links."""
+    return vector_duplicates.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
