@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewatch.llm import bpe, html_content, language, mixing, near_duplicates, personal_data, quality, vector_duplicates, web_archive
+from tradewatch.llm import bpe, html_content, language, mixing, near_duplicates, personal_data, quality, repeated_passages, vector_duplicates, web_archive
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -83,3 +83,8 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of each embedding and its number of direct links."""
     return vector_duplicates.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
+def repeated_passages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the passages that occur more than once."""
+    return repeated_passages.remove_repeated_passages(read(spark, data_dir, "documents"))
