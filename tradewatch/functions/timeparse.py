@@ -4,8 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 forms accepted for a trade's event time: a date, or a date and time with optional
-# fraction, each optionally followed by Z or a numeric offset.
-ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
+# seconds and fraction, each optionally followed by Z or a numeric offset in hours or hours and minutes.
+ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 _HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
 _DAY_MICROS = 86_400_000_000
 
@@ -18,6 +18,8 @@ def parse_event_time(text: Column) -> Column:
     """
     is_date = F.length(text) == 10
     with_time = F.when(is_date, F.concat(text, F.lit("T00:00:00"))).otherwise(text)
+    full_offset = F.regexp_replace(F.regexp_replace(with_time, r"(T.*[+-]\d{2})$", "$1:00"), r"(T.*[+-]\d{2})(\d{2})$", "$1:$2")
+    with_time = F.regexp_replace(full_offset, r"T(\d{2}:\d{2})(?=$|Z|[+-])", "T$1:00")
     zoned = F.when(with_time.rlike(_HAS_OFFSET), with_time).otherwise(F.concat(with_time, F.lit("Z")))
     return F.when(text.rlike(ISO_EVENT_TIME), F.try_to_timestamp(zoned))
 

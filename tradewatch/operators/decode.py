@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tradewatch.schema import TRADE_COLUMNS, TRADE_SCHEMA
 
@@ -19,11 +20,14 @@ def decode_payloads(records: DataFrame, keep: list[str] | tuple[str, ...] = ("pa
 
     Keys match exactly and unknown keys are ignored. A field of the wrong type becomes NULL on
     its own; a payload that is NULL, empty, malformed, JSON null or not an object gives all twelve
-    fields NULL. The parse runs once per record: the struct is expanded through a generator, so
-    filters on the fields cannot be pushed below it and duplicate the parse.
+    fields NULL, and so does one with anything besides a single object, which is why the payload is
+    parsed as the only element of an array. The parse runs once per record: its result is expanded
+    through a generator, so filters on the fields cannot be pushed below it and duplicate the parse.
     """
-    parsed = F.from_json(payload_text("value"), TRADE_SCHEMA)
-    return records.select(*keep, F.inline(F.array(parsed)))
+    wrapped = F.concat(F.lit("["), payload_text("value"), F.lit("]"))
+    parsed = F.from_json(wrapped, ArrayType(TRADE_SCHEMA), {"allowSingleQuotes": "false"})
+    found = records.select(*keep, F.explode(F.array(parsed)).alias("_trades"))
+    return found.select(*keep, F.inline_outer(F.when(F.size("_trades") == 1, F.col("_trades"))))
 
 
 def all_fields_null(cols: list[str] | None = None) -> Column:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tradewatch.schema import TOPIC_SCHEMA
+from tradewatch.sources.tables import read_with_schema
 
 # Producer settings for publishing trades: wait for all replicas, retry 3 times, linger 10 ms,
 # gzip-compress record batches.
@@ -93,17 +95,20 @@ def write_topic_archive(records: DataFrame, path: str, topic: str) -> None:
     """Append key/value records to a topic archive folder (gzip-compressed Parquet).
 
     The archive carries Kafka's record columns, so ``read_topic`` and ``read_topic_stream`` read
-    it back. Partition and offset are assigned per write from the record order within the
-    write's Spark partitions, and the broker time is the write time.
+    it back. Each Spark partition of the write continues the topic partition of its number after
+    the last offset there, and the broker time is the write time. One writer at a time.
     """
-    from pyspark.sql import functions as F
-
+    spark = records.sparkSession
+    held = read_with_schema(spark, path, TOPIC_SCHEMA).groupBy("partition").agg(F.max("offset").alias("last")).collect()
+    following = F.create_map(*[F.lit(x) for row in held for x in (row["partition"], row["last"] + 1)]) if held else F.create_map()
+    first = F.coalesce(F.try_element_at(following.cast("map<int,bigint>"), F.spark_partition_id()), F.lit(0))
+    row_in_partition = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     out = records.select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (first + row_in_partition).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
