@@ -7,7 +7,7 @@ from tests.golden import golden_decoded, golden_log
 from tradewatch.operators import quality
 from tradewatch.operators.cleaning import keep_valid_trades, rejected_records
 from tradewatch.operators.patterns import wash_pairs
-from tradewatch.operators.reports import stage_trades, trader_profiles, trader_risk_report
+from tradewatch.operators.reports import by_suspicious_rate, stage_trades, trader_profiles, trader_risk_report
 from tradewatch.operators.rules import score_trades, with_risk_level
 
 
@@ -62,7 +62,7 @@ def test_flagged_plus_clean_is_total(scored):
 
 
 def test_trader_report(cleaned):
-    report = trader_risk_report(trader_profiles(stage_trades(golden_log(cleaned)))).collect()
+    report = by_suspicious_rate(trader_risk_report(trader_profiles(stage_trades(golden_log(cleaned))))).collect()
     got = {
         (r.trader_id, r.trader_desk): (
             r.total_trades, r.total_quantity, r.total_trade_value, r.suspicious_trade_count,

@@ -105,13 +105,13 @@ def trader_profiles(staged: DataFrame) -> DataFrame:
 
 
 def trader_risk_report(profiles: DataFrame) -> DataFrame:
-    """Profiles without average value, tiered by the sender-label rate, highest rate first."""
+    """Profiles without average value, tiered by the sender-label rate."""
     return profiles.select(
         "trader_id", "trader_desk", "total_trades", "total_quantity", "avg_quantity", "max_quantity",
         "total_trade_value", "suspicious_trade_count", "wash_trade_count", "spoofing_count",
         "suspicious_rate_pct", "first_trade_at", "last_trade_at",
         trader_tier(F.col("suspicious_rate_pct")).alias("trader_risk_label"),
-    ).orderBy(F.desc("suspicious_rate_pct"))
+    )
 
 
 def rescore_log(log: DataFrame, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
@@ -130,14 +130,20 @@ def rescored_columns(scored: DataFrame) -> DataFrame:
 
 
 def flagged_trade_report(scored: DataFrame) -> DataFrame:
-    """Flagged trades with three rule columns and severity, highest score first.
+    """Flagged trades with three rule columns and severity.
 
     The label rule has no column, so a trade flagged by its label alone shows three false rules;
     suspicious_type is as sent.
     """
     cols = [c for c in FLAGGED_TRADES_COLUMNS if c != "trade_timestamp"]
-    return (
-        scored.filter("is_flagged")
-        .select(*cols, risk_level(F.col("risk_score")).alias("risk_level"))
-        .orderBy(F.desc("risk_score"))
-    )
+    return scored.filter("is_flagged").select(*cols, risk_level(F.col("risk_score")).alias("risk_level"))
+
+
+def by_risk_score(report: DataFrame) -> DataFrame:
+    """A flagged-trade report, highest score first; the ids spread equal scores over many tasks."""
+    return report.orderBy(F.desc("risk_score"), "trade_id")
+
+
+def by_suspicious_rate(report: DataFrame) -> DataFrame:
+    """A trader risk report, highest rate first; traders and desks spread equal rates over many tasks."""
+    return report.orderBy(F.desc("suspicious_rate_pct"), "trader_id", "trader_desk")

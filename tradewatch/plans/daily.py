@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT_RULES, RuleConfig
+from tradewatch.operators.reports import by_suspicious_rate
 from tradewatch.plans.reporting import refresh_reports
 from tradewatch.schema import TRADE_LOG_SCHEMA
 from tradewatch.session import scratch_root
@@ -32,7 +32,7 @@ def daily_run(
     """
     ingest.run_ingest(topic_stream, root, config)
     result = refresh_reports(spark, stored_log(spark, history_path, root), f"{root}/reports", strict=False, config=config)
-    return result.table("mart_trader_risk").orderBy(F.desc("suspicious_rate_pct"))
+    return by_suspicious_rate(result.table("mart_trader_risk"))
 
 
 def daily_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from tradewatch.config import DEFAULT_RULES
 from tradewatch.operators import quality
 from tradewatch.operators.quality import QualityGateError
 from tradewatch.operators.reports import (
+    by_risk_score,
+    by_suspicious_rate,
     flagged_trade_report,
     net_positions,
     rescore_log,
@@ -50,7 +52,7 @@ def mart_trader_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trader risk report, written over the previous one and read back in rate order."""
     path = f"{scratch_root(spark, 'mart_trader_risk')}/mart_trader_risk"
     overwrite(trader_risk_report(int_trader_features(spark, data_dir)), path)
-    return spark.read.parquet(path).orderBy(F.desc("suspicious_rate_pct"))
+    return by_suspicious_rate(spark.read.parquet(path))
 
 
 def rescore_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def mart_flagged_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged-trade report of the rescored log, written in full and read back by score."""
     path = f"{scratch_root(spark, 'mart_flagged_trades')}/mart_flagged_trades"
     overwrite(flagged_trade_report(rescore_log(trade_log(spark, data_dir))), path)
-    return spark.read.parquet(path).orderBy(F.desc("risk_score"))
+    return by_risk_score(spark.read.parquet(path))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewatch.functions.grading import risk_level
+from tradewatch.operators.reports import by_risk_score
 from tradewatch.schema import FLAGGED_TRADES_COLUMNS
 from tradewatch.session import scratch_root
 from tradewatch.sources.tables import overwrite, read_table
@@ -25,7 +26,7 @@ def ingest_topic_stream(spark: SparkSession, data_dir: str, root: str | None = N
 def ingest_topic_batch(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
     """Process the whole topic as one batch through the same land-and-score steps."""
     root = root or scratch_root(spark, "ingest")
-    ingest.process_micro_batch(read_topic(spark, table_path(data_dir, TOPIC_TABLE)), 0, root)
+    ingest.process_batch(read_topic(spark, table_path(data_dir, TOPIC_TABLE)), root)
     return root
 
 
@@ -54,10 +55,10 @@ def alert_report_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     root = ingest_topic_stream(spark, data_dir)
     flagged = read_table(spark, root, "flagged_trades")
     cols = [c for c in FLAGGED_TRADES_COLUMNS if c != "trade_timestamp"]
-    report = flagged.select(*cols, risk_level(F.col("risk_score")).alias("risk_level")).orderBy(F.desc("risk_score"))
+    report = flagged.select(*cols, risk_level(F.col("risk_score")).alias("risk_level"))
     path = f"{root}/reports/mart_flagged_trades"
     overwrite(report, path)
-    return spark.read.parquet(path).orderBy(F.desc("risk_score"))
+    return by_risk_score(spark.read.parquet(path))
 
 
 def ingest_replay(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
