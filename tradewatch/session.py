@@ -12,8 +12,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The folder that reliable checkpoints and job outputs go to.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that folder is used as it is.
-    Only when the session has none (a local run or a test) is a fresh local folder created and
-    registered.
+    A local session without one gets a fresh local folder; on a cluster that is an error, since
+    executors do not see each other's disks.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,6 +22,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tradewatch-checkpoints-"))
     return sc.getCheckpointDir()
