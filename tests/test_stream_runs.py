@@ -48,5 +48,8 @@ def test_ingest_across_micro_batches(spark, small_dir, inbox):
     table = read_table(spark, root, "cleaned_trades").select(*cols)
     batch = topic.risk_score(spark, small_dir).select(*cols)
     assert table.exceptAll(batch).count() == 0 and batch.exceptAll(table).count() == 0
+    alerts = read_table(spark, root, "flagged_trades").select("trade_id", "batch_id", "risk_score")
+    flagged = table.filter("is_flagged").select("trade_id", "batch_id", "risk_score")
+    assert alerts.exceptAll(flagged).count() == 0 and flagged.exceptAll(alerts).count() == 0
     assert_same_rows(ingest.quarantined(spark, root).select("partition", "offset", "batch_id", "reason", "payload"),
                      reference_sql.REJECTED_TRADES_SQL, small_dir)

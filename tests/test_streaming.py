@@ -128,7 +128,7 @@ def test_refuses_tables_without_checkpoint(spark):
     root = scratch_root(spark, "guard-test")
     inbox = f"{root}/inbox"
     deliver(spark, inbox, RUN_A)
-    ingest.process_micro_batch(read_topic(spark, inbox), 0, root)
+    ingest.process_batch(read_topic(spark, inbox), root)
     with pytest.raises(RuntimeError):
         ingest.run_ingest(read_topic_stream(spark, inbox), root)
 
@@ -192,17 +192,28 @@ def test_daily_run_without_new_records_changes_nothing(spark):
     assert sorted(tuple(r) for r in second.collect()) == snapshot_before
 
 
-def test_open_run_is_landed_and_scored_once_due(spark):
-    root = scratch_root(spark, "open-run-test")
+def test_interrupted_ingest_scores_what_it_landed(spark):
+    root = scratch_root(spark, "landed-only-test")
     inbox = f"{root}/inbox"
-    deliver(spark, inbox, RUN_A)  # broker times on Monday: the run is Tuesday 06:00
-    before_run = dt.datetime(2026, 3, 2, 12, 0, tzinfo=UTC)
-    ingest.process_micro_batch(read_topic(spark, inbox), 0, root, now=before_run)
+    deliver(spark, inbox, RUN_A)
+    ingest.land(read_topic(spark, inbox), root, 0)
     assert read_table(spark, root, "cleaned_trades").count() == 0
-    assert ingest.landed_runs(spark, root) == [20260303]
+    assert ingest.score_changed_runs(spark, root) == [20260303]
+    assert read_table(spark, root, "cleaned_trades").count() > 0
+    assert ingest.score_changed_runs(spark, root) == []
+
 
-    after_run = dt.datetime(2026, 3, 3, 6, 0, 1, tzinfo=UTC)
-    assert ingest.score_due_runs(spark, root, now=after_run) == [20260303]
-    stamps = read_table(spark, root, "cleaned_trades").select(F.unix_seconds("ingestion_timestamp")).distinct().collect()
-    assert [r[0] for r in stamps] == [int(after_run.timestamp())]
-    assert ingest.score_due_runs(spark, root, now=after_run) == []
+def test_alerts_that_no_longer_hold_are_cleared(spark):
+    # Made-up trades: the last of the first four is 30 % off the symbol's mean price until four more arrive.
+    broker = dt.datetime(2026, 3, 2, 12, 0, tzinfo=UTC)
+    rows = lambda prices, start: [(broker, trade(f"T{start + i}", f"R{start + i}", "AAA", "BUY", 10, p, "2026-03-02T12:00:00")) for i, p in enumerate(prices)]
+    root = scratch_root(spark, "cleared-alerts-test")
+    inbox = f"{root}/inbox"
+    deliver(spark, inbox, rows([100.0, 100.0, 100.0, 130.0], 0))
+    ingest.run_ingest(read_topic_stream(spark, inbox), root)
+    assert read_table(spark, root, "flagged_trades").count() == 1
+    deliver(spark, inbox, rows([115.0] * 4, 4), start_offset=4)
+    ingest.run_ingest(read_topic_stream(spark, inbox), root)
+    assert read_table(spark, root, "cleaned_trades").filter("is_flagged").count() == 0
+    assert read_table(spark, root, "cleaned_trades").count() == 8
+    assert read_table(spark, root, "flagged_trades").count() == 0

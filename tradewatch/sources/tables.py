@@ -49,6 +49,14 @@ def write_runs(df: DataFrame, root: str, name: str) -> None:
     )
 
 
+def clear_run(spark: SparkSession, root: str, name: str, batch_id: int) -> None:
+    """Empty one run's partition, if there is one: a run that lost all its rows keeps none of its old ones."""
+    fields = [f for f in TABLE_SCHEMAS[name].fields if f.name != "batch_id"]
+    path = f"{table_location(root, name)}/batch_id={batch_id}"
+    if not read_with_schema(spark, path, StructType(fields)).isEmpty():
+        spark.createDataFrame([], StructType(fields)).write.mode("overwrite").parquet(path)
+
+
 def overwrite(df: DataFrame, path: str) -> None:
     """Replace a derived table in full."""
     df.write.mode("overwrite").parquet(path)

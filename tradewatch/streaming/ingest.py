@@ -1,19 +1,16 @@
 """Ingest of the trade topic, run by run, into the raw, scored and alert tables.
 
-Each micro-batch is handled in two steps:
+The ingest works in two steps:
 
-1. Land. Records are decoded once and assigned to their scheduled run (batch_id). Every decoded
+1. Land. Each micro-batch's records are decoded once and assigned to their scheduled run (batch_id). Every decoded
    record is appended to a landing table with the first cleaning check it fails (NULL when it
    passes; the payload text is kept only for failures), and the failures are copied to a
    quarantine table. Both are partitioned by (batch_id, epoch_id), so a replayed micro-batch
    rewrites only its own partitions and landing is idempotent.
-2. Score. Every touched run whose run instant has passed is scored from all of its landed
-   trades, so a run whose records arrive in several micro-batches is still scored over the whole
-   run, and its partitions of raw_trades, cleaned_trades and flagged_trades are replaced
-   (dynamic partition overwrite). A run still open (records that arrived after 06:00 belong to
-   the next run) is only landed; it is scored once due, by a later micro-batch or by the catch-up
-   step that ends every drain. Statistics never mix runs; a late trade is scored with the run it
-   arrives in.
+2. Score. After the drain, every run with newly landed records is scored once from all of its
+   landed trades, however many micro-batches they came in, and its partitions of raw_trades,
+   cleaned_trades and flagged_trades are replaced. A run that later receives more records is
+   scored again then. Statistics never mix runs; a late trade is scored with the run it arrives in.
 
 Progress lives in a streaming checkpoint under the same root as the tables, so a restart reads
 only new records. The three table writes are not one transaction; reports are refreshed after
@@ -35,7 +32,7 @@ from tradewatch.operators.decode import decode_payloads, payload_text
 from tradewatch.operators.rules import score_trades
 from tradewatch.schema import FLAGGED_TRADES_COLUMNS, RAW_TRADES_COLUMNS, TRADE_FIELDS
 from tradewatch.session import spread
-from tradewatch.sources.tables import read_table, read_with_schema, table_location, write_runs
+from tradewatch.sources.tables import clear_run, read_table, read_with_schema, table_location, write_runs
 
 LANDING = "_landing"
 QUARANTINE = "quarantine"
@@ -67,6 +64,16 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+SCORED_RUNS_SCHEMA = T.StructType(
+    [
+        T.StructField("scored_at", T.TimestampType()),
+        T.StructField("epoch_id", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+#: Runs that are scored, kept in memory and written together.
+RUNS_AT_ONCE = 50
+
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Topic records decoded, with position, run and broker time kept."""
@@ -136,19 +143,16 @@ def landed_runs(spark: SparkSession, root: str, epoch_id: int | None = None) ->
     return _run_ids(spark, f"{table_location(root, LANDING)}/batch_id=*/epoch_id={epoch_id}", 2)
 
 
-def scored_runs(spark: SparkSession, root: str) -> list[int]:
-    """Runs that have been scored at least once."""
-    return _run_ids(spark, f"{table_location(root, SCORED_RUNS)}/batch_id=*", 1)
-
-
-def run_instant_of(batch_id: int) -> dt.datetime:
-    """The 06:00 UTC instant of a yyyymmdd run id."""
-    return dt.datetime(batch_id // 10_000, batch_id // 100 % 100, batch_id % 100, 6, 0, tzinfo=dt.timezone.utc)
-
-
-def due(batch_ids: list[int], now: dt.datetime) -> list[int]:
-    """The runs whose run instant has passed: every record they will ever hold has arrived."""
-    return [b for b in batch_ids if run_instant_of(b) <= now]
+def changed_runs(spark: SparkSession, root: str) -> list[int]:
+    """Runs whose newest landed micro-batch is not part of their scores yet."""
+    pattern, fs = _fs(spark, f"{table_location(root, LANDING)}/batch_id=*/epoch_id=*")
+    newest: dict[int, int] = {}
+    for found in fs.globStatus(pattern) or []:
+        batch_id, epoch_id = (int(p.getName().split("=", 1)[1]) for p in (found.getPath().getParent(), found.getPath()))
+        newest[batch_id] = max(epoch_id, newest.get(batch_id, -1))
+    marks = read_with_schema(spark, table_location(root, SCORED_RUNS), SCORED_RUNS_SCHEMA)
+    scored = {row["batch_id"]: row["epoch_id"] for row in marks.collect()}
+    return sorted(b for b, epoch in newest.items() if scored.get(b) is None or scored[b] < epoch)
 
 
 def _read_parts(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
@@ -194,7 +198,9 @@ def score_runs(
     if not batch_ids:
         return
     processed_at = processed_at or dt.datetime.now(dt.timezone.utc)
-    trades = landed_trades(spark, root, batch_ids).drop("epoch_id")
+    landed = landed_trades(spark, root, batch_ids)
+    epochs = _read_parts(spark, root, [f"{table_location(root, LANDING)}/batch_id={b}" for b in batch_ids])
+    trades = landed.drop("epoch_id")
     stamped = trades.withColumn(
         "ingestion_timestamp", F.greatest(F.lit(processed_at).cast("timestamp"), F.col("run_at"))
     )
@@ -204,40 +210,34 @@ def score_runs(
     try:
         write_runs(scored.select(*RAW_TRADES_COLUMNS, "batch_id"), root, "raw_trades")
         write_runs(scored, root, "cleaned_trades")
-        write_runs(scored.filter("is_flagged").select(*FLAGGED_TRADES_COLUMNS, "batch_id"), root, "flagged_trades")
+        flagged = scored.filter("is_flagged").select(*FLAGGED_TRADES_COLUMNS, "batch_id")
+        write_runs(flagged, root, "flagged_trades")
+        with_alerts = {row["batch_id"] for row in flagged.select("batch_id").distinct().collect()}
+        for batch_id in set(batch_ids) - with_alerts:
+            clear_run(spark, root, "flagged_trades", batch_id)
     finally:
         scored.unpersist()
-    marks = spark.createDataFrame(
-        [(b, processed_at) for b in batch_ids], "batch_id long, scored_at timestamp"
-    )
+    marks = epochs.groupBy("batch_id").agg(F.max("epoch_id").alias("epoch_id")).withColumn("scored_at", F.lit(processed_at).cast("timestamp"))
     (
-        marks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        marks.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id").parquet(table_location(root, SCORED_RUNS))
     )
 
 
-def process_micro_batch(
-    records: DataFrame,
-    epoch_id: int,
-    root: str,
-    config: RuleConfig = DEFAULT_RULES,
-    now: dt.datetime | None = None,
-) -> None:
-    """foreachBatch body: land the micro-batch, then rescore the touched runs that are due."""
-    now = now or dt.datetime.now(dt.timezone.utc)
-    touched = land(records, root, epoch_id)
-    score_runs(records.sparkSession, root, due(touched, now), config, processed_at=now)
+def process_batch(records: DataFrame, root: str, config: RuleConfig = DEFAULT_RULES, epoch_id: int = 0) -> None:
+    """Land one batch of records and score the runs it touched."""
+    land(records, root, epoch_id)
+    score_changed_runs(records.sparkSession, root, config)
 
 
-def score_due_runs(
+def score_changed_runs(
     spark: SparkSession, root: str, config: RuleConfig = DEFAULT_RULES, now: dt.datetime | None = None
 ) -> list[int]:
-    """Score landed runs that are due but were never scored (they were open when landed)."""
-    now = now or dt.datetime.now(dt.timezone.utc)
-    pending = sorted(set(landed_runs(spark, root)) - set(scored_runs(spark, root)))
-    ready = due(pending, now)
-    score_runs(spark, root, ready, config, processed_at=now)
-    return ready
+    """Score every run with records that its tables lack, a bounded number of runs at a time."""
+    changed = changed_runs(spark, root)
+    for i in range(0, len(changed), RUNS_AT_ONCE):
+        score_runs(spark, root, changed[i : i + RUNS_AT_ONCE], config, processed_at=now)
+    return changed
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -248,21 +248,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def run_ingest(stream: DataFrame, root: str, config: RuleConfig = DEFAULT_RULES) -> None:
     """Drain the available records of a topic stream into the tables under ``root``, then stop.
 
-    After the drain, runs that became due since they were landed are scored. Refuses to start when tables exist without the streaming checkpoint: a fresh checkpoint
-    would restart at epoch 0 and re-land history.
+    Micro-batches only land their records; the runs they touched are scored after the drain, and so
+    are runs that an interrupted ingest landed but did not score. Refuses to start when tables
+    exist without the streaming checkpoint: a fresh checkpoint would restart at epoch 0 and
+    land history again.
     """
     spark = stream.sparkSession
     checkpoint = table_location(root, CHECKPOINT)
     if _exists(spark, table_location(root, LANDING)) and not _exists(spark, checkpoint):
         raise RuntimeError(f"tables under {root} exist without their ingest checkpoint {checkpoint}")
     query = (
-        stream.writeStream.foreachBatch(lambda df, epoch: process_micro_batch(df, epoch, root, config))
+        stream.writeStream.foreachBatch(lambda df, epoch: land(df, root, epoch))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    score_due_runs(spark, root, config)
+    score_changed_runs(spark, root, config)
 
 
 def replay_run(spark: SparkSession, root: str, batch_id: int, config: RuleConfig = DEFAULT_RULES) -> None:
