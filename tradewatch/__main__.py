@@ -1,5 +1,8 @@
-"""Command line: run one job over a folder of tables and write its result as Parquet.
+"""Command line: ingest the topic, refresh the reports, publish trades, or run one job.
 
+    python -m tradewatch ingest --kafka broker:9092 --topic equity-trades --root /path/to/surveillance
+    python -m tradewatch report --log /path/to/trade_log.parquet --root /path/to/surveillance --strict
+    python -m tradewatch publish --data /path/to/tables --kafka broker:9092 --topic equity-trades
     python -m tradewatch list
     python -m tradewatch run mart_trader_risk --data /path/to/tables --out /path/to/result
 """
@@ -8,11 +11,17 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewatch.config import RuleConfig
+from tradewatch.operators.decode import encode_trades
+from tradewatch.operators.quality import QualityGateError
 from tradewatch.plans import daily, history, ingestion, models, outbox, streams, topic
+from tradewatch.plans.reporting import refresh_reports
+from tradewatch.sources.topic import kafka_writer, read_kafka, read_topic_stream
+from tradewatch.streaming.ingest import run_ingest
 
 JOB_MODULES = [topic, history, outbox, ingestion, streams, daily, models]
 
@@ -31,9 +40,51 @@ def available_jobs() -> dict:
     return jobs
 
 
+def _add_topic(parser: argparse.ArgumentParser) -> None:
+    place = parser.add_mutually_exclusive_group(required=True)
+    place.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers; needs Spark's Kafka connector")
+    place.add_argument("--archive", metavar="PATH", help="Parquet archive of the topic's records")
+    parser.add_argument("--topic", default="equity-trades")
+
+
+def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take in the records that arrived since the last ingest into this root, then stop."""
+    stream = read_kafka(spark, args.kafka, args.topic) if args.kafka else read_topic_stream(spark, args.archive)
+    run_ingest(stream, args.root)
+
+
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild all reports under the root; with --strict, exit with the names of failed data checks."""
+    try:
+        refresh_reports(spark, daily.stored_log(spark, args.log, args.root), f"{args.root}/reports", strict=args.strict)
+    except QualityGateError as error:
+        sys.exit(str(error))
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Value the waiting tickets and send them to the topic, keyed by symbol."""
+    trades = outbox.trade_valuation(spark, args.data)
+    if args.kafka:
+        kafka_writer(encode_trades(trades), args.kafka, args.topic).save()
+    else:
+        outbox.publish(trades, args.archive, args.topic)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tradewatch", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
+    for command in (ingest, report, publish):
+        own = sub.add_parser(command.__name__, help=command.__doc__)
+        own.set_defaults(action=command)
+        if command is not report:
+            _add_topic(own)
+        if command is publish:
+            own.add_argument("--data", required=True, help="folder holding trade_tickets.parquet")
+        else:
+            own.add_argument("--root", required=True, help="lasting folder of the tables, progress and reports")
+        if command is report:
+            own.add_argument("--log", required=True, help="stored trade log; runs ingested under the root are added to it")
+            own.add_argument("--strict", action="store_true", help="fail if a data check fails; the reports stay written")
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
@@ -47,6 +98,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--no-label-rule", action="store_true", help="do not count the sender's label as a rule")
     args = parser.parse_args(argv)
 
+    if "action" in args:
+        args.action(SparkSession.builder.appName(f"tradewatch-{args.command}").getOrCreate(), args)
+        return
     jobs = available_jobs()
     if args.command == "list":
         for name in sorted(jobs):
