@@ -83,7 +83,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     wholes = materialize(runs.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min("doc").alias("shown_by")))
     cores = materialize(wholes.groupBy("core").agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).filter("total > 1").drop("total"))
     known = materialize(wholes.join(cores, "core"))
-    marked = runs.join(known, ["core", "whole"]).select(
+    marked = runs.drop("core").join(known.drop("core"), "whole").select(
         "doc", "tag", "first", "last", (F.col("n") > 1).alias("repeated"), ((F.col("kinds") > 1) & (F.col("shown_by") == F.col("doc"))).alias("compared")
     )
     marks = marked.filter("repeated or compared").groupBy("doc").agg(F.collect_list(F.struct("tag", "first", "last", "repeated", "compared")).alias("marks"))
