@@ -80,13 +80,17 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
         F.coalesce(F.col(doc_id).cast("long"), F.lit(missing)).alias("doc"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text")
     )
     runs = _runs(source.filter(F.octet_length("text") >= LENGTH))
-    wholes = materialize(runs.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min("doc").alias("shown_by")))
-    cores = materialize(wholes.groupBy("core").agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).filter("total > 1").drop("total"))
-    known = materialize(wholes.join(cores, "core"))
-    marked = runs.drop("core").join(known.drop("core"), "whole").select(
-        "doc", "tag", "first", "last", (F.col("n") > 1).alias("repeated"), ((F.col("kinds") > 1) & (F.col("shown_by") == F.col("doc"))).alias("compared")
+    kinds = F.min("whole") != F.max("whole")
+    cores = runs.groupBy("core").agg(F.count("*").alias("total"), kinds.alias("mixed")).filter("total > 1").drop("total")
+    shared = materialize(runs.join(materialize(cores), "core").drop("core"))
+    same = shared.filter("not mixed").select("doc", "tag", "first", "last", F.lit(True).alias("repeated"), F.lit(False).alias("compared"))
+    mixed = shared.filter("mixed").drop("mixed")
+    wholes = mixed.groupBy("whole").agg(F.count("*").alias("n"), F.min("doc").alias("shown_by"))
+    unlike = mixed.join(wholes, "whole").select(
+        "doc", "tag", "first", "last", (F.col("n") > 1).alias("repeated"), (F.col("shown_by") == F.col("doc")).alias("compared")
     )
-    marks = marked.filter("repeated or compared").groupBy("doc").agg(F.collect_list(F.struct("tag", "first", "last", "repeated", "compared")).alias("marks"))
+    marks = same.unionByName(unlike).filter("repeated or compared")
+    marks = marks.groupBy("doc").agg(F.collect_list(F.struct("tag", "first", "last", "repeated", "compared")).alias("marks"))
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
