@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["trade_messages", "trade_log", "trade_tickets"]
+TABLES = ["trade_messages", "trade_log", "trade_tickets", "order_events"]
 
 
 def data_root() -> str:

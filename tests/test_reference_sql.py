@@ -63,12 +63,19 @@ JOBS = {
     "stream_feed_summary": streams.stream_feed_summary,
     "stream_trader_profiles": streams.stream_trader_profiles,
     "stream_wash_pairs": streams.stream_wash_pairs,
+    "wash_pair_rule": topic.wash_pair_rule,
+    "alert_cases": topic.alert_cases,
+    "spoofed_orders": topic.spoofed_orders,
+    "repair_trade_log": history.repair_trade_log,
+    "risk_tier_changes": history.risk_tier_changes,
+    "publish_to_alerts": ingestion.publish_to_alerts,
 }
 
 # Jobs whose inputs carry the dirty shapes (broken payloads, wrong types, odd times).
 DIRTY = ["decode_trade_messages", "decode_failures", "clean_trades", "rejected_trades", "risk_score", "late_arrivals",
          "wash_pairs", "stg_trades", "int_trader_features", "rescore_trade_log", "quality_report",
-         "trade_value_mismatches", "desk_spelling_variants", "spoof_then_fill"]
+         "trade_value_mismatches", "desk_spelling_variants", "spoof_then_fill",
+         "wash_pair_rule", "alert_cases", "spoofed_orders", "repair_trade_log", "risk_tier_changes"]
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

@@ -114,6 +114,19 @@ def trader_risk_report(profiles: DataFrame) -> DataFrame:
     )
 
 
+def tier_changes(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Traders and desks of the current risk report whose tier differs from the earlier one's, or that it lacks."""
+    old = earlier.select(
+        F.col("trader_id").alias("old_trader_id"), F.col("trader_desk").alias("old_trader_desk"),
+        F.col("trader_risk_label").alias("old_label"), F.col("suspicious_rate_pct").alias("old_rate_pct"),
+    )
+    same = (F.col("trader_id") == F.col("old_trader_id")) & F.col("trader_desk").eqNullSafe(F.col("old_trader_desk"))
+    return current.join(old, same, "left").filter(~F.col("trader_risk_label").eqNullSafe(F.col("old_label"))).select(
+        "trader_id", "trader_desk", "old_label", F.col("trader_risk_label").alias("new_label"),
+        "old_rate_pct", F.col("suspicious_rate_pct").alias("new_rate_pct"),
+    )
+
+
 def rescore_log(log: DataFrame, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Recompute features, rules, score and flag for every stored run of the log.
 

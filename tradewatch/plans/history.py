@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradewatch.config import DEFAULT_RULES
 from tradewatch.operators import quality
 from tradewatch.operators.quality import QualityGateError
+from tradewatch.operators.repair import without_repeated_runs
 from tradewatch.operators.reports import (
     by_risk_score,
     by_suspicious_rate,
@@ -20,6 +21,7 @@ from tradewatch.operators.reports import (
     trader_risk_report,
 )
 from tradewatch.plans.reporting import refresh_reports as run_refresh
+from tradewatch.plans.reporting import refresh_with_tier_changes
 from tradewatch.session import scratch_root
 from tradewatch.sources.tables import overwrite
 from tradewatch.sources.tables import read_trade_log as read_log
@@ -110,6 +112,27 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.checks.filter(~F.col("passed"))
 
 
+def repair_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log without runs that a retry stored twice, written anew, with the reports rebuilt from it."""
+    root = scratch_root(spark, "repair")
+    overwrite(without_repeated_runs(trade_log(spark, data_dir)), f"{root}/trade_log")
+    repaired = read_log(spark, f"{root}/trade_log")
+    run_refresh(spark, repaired, f"{root}/reports")
+    return repaired
+
+
+def risk_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traders whose risk tier changed within the log's last week.
+
+    The list is returned even when data checks fail; ``refresh_with_tier_changes`` raises then.
+    """
+    root = scratch_root(spark, "tier_changes")
+    try:
+        return refresh_with_tier_changes(spark, trade_log(spark, data_dir), root)
+    except QualityGateError:
+        return spark.read.parquet(f"{root}/risk_tier_changes")
+
+
 def desk_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Desk names in the stored log that differ only by case, spacing or accents."""
     from tradewatch.operators.monitoring import desk_spelling_variants as variants

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradewatch.functions.grading import risk_level
 from tradewatch.operators.reports import by_risk_score
 from tradewatch.schema import FLAGGED_TRADES_COLUMNS
+from tradewatch.plans import outbox
 from tradewatch.session import scratch_root
 from tradewatch.sources.tables import overwrite, read_table
 from tradewatch.sources.topic import read_topic, read_topic_stream, table_path
@@ -61,6 +62,25 @@ def alert_report_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_risk_score(spark.read.parquet(path))
 
 
+def publish_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the waiting tickets onto an ingested topic, ingest them and return those that raise alerts.
+
+    The topic is copied first, since the given one is only read. The tickets form a run of their own.
+    """
+    root = scratch_root(spark, "publish_to_alerts")
+    archive = f"{root}/topic"
+    read_topic(spark, table_path(data_dir, TOPIC_TABLE)).write.parquet(archive)
+    ingest.run_ingest(read_topic_stream(spark, archive), root)
+    before = ingest.landed_runs(spark, root)
+    outbox.publish(outbox.trade_valuation(spark, data_dir), archive, outbox.TOPIC_NAME, side_root=f"{root}/side")
+    ingest.run_ingest(read_topic_stream(spark, archive), root)
+    alerts = read_table(spark, root, "flagged_trades").filter(~F.col("batch_id").isin(before))
+    return by_risk_score(alerts.select(
+        "trade_id", "trader_id", "stock_symbol", "order_type", "quantity", "price", "trade_value", "suspicious_type",
+        "risk_score", risk_level(F.col("risk_score")).alias("risk_level"),
+    ))
+
+
 def ingest_replay(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
     """Ingest the topic, process one written run again, and count rows per table and run.
 

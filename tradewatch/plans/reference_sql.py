@@ -521,3 +521,81 @@ SELECT "partition", count(*) AS n_records, min("offset") AS first_offset, max("o
        min("timestamp") AS first_broker_time, max("timestamp") AS last_broker_time,
        max("offset") - min("offset") + 1 - count(*) AS missing_offsets
 FROM trade_messages GROUP BY 1"""
+
+WASH_PAIR_RULE_SQL = "WITH " + SCORED_CTE + f""",
+pairs AS ({WASH_PAIRS_SQL}),
+legs AS (
+  SELECT buy_partition AS "partition", buy_offset AS "offset" FROM pairs
+  UNION SELECT sell_partition, sell_offset FROM pairs
+), raised AS (
+  SELECT s.* EXCLUDE (risk_score), l."offset" IS NOT NULL AS rule_wash_pair,
+         CAST(s.risk_score + (l."offset" IS NOT NULL)::INT AS INTEGER) AS risk_score
+  FROM scored_batch_id s LEFT JOIN legs l ON s."partition" = l."partition" AND s."offset" = l."offset"
+)
+SELECT "partition", "offset", batch_id, trade_id, rule_wash_pair, risk_score, risk_score >= 1 AS is_flagged,
+       {_LEVEL} AS risk_level FROM raised"""
+
+ALERT_CASES_SQL = "WITH " + SCORED_CTE + """,
+alerts AS (
+  SELECT *, trade_timestamp IS NULL AS untimed, epoch_us(trade_timestamp) AS t FROM scored_batch_id WHERE risk_score >= 1
+), steps AS (
+  SELECT *, CASE WHEN untimed OR t - lag(t) OVER (PARTITION BY trader_id, stock_symbol, untimed ORDER BY t) <= 1800000000
+                 THEN 0 ELSE 1 END AS opens FROM alerts
+), cases AS (
+  SELECT *, sum(opens) OVER (PARTITION BY trader_id, stock_symbol, untimed ORDER BY t ROWS UNBOUNDED PRECEDING) AS case_number
+  FROM steps
+)
+SELECT trader_id, stock_symbol, min(trade_timestamp) AS opened_at, max(trade_timestamp) AS last_alert_at,
+       count(*) AS n_alerts, CAST(sum(quantity) AS BIGINT) AS quantity, max(risk_score) AS max_risk_score
+FROM cases GROUP BY trader_id, stock_symbol, untimed, case_number"""
+
+SPOOFED_ORDERS_SQL = """
+WITH sent AS (
+  SELECT * EXCLUDE (event_id), min(event_id) AS event_id FROM order_events GROUP BY ALL
+), events AS (
+  SELECT * REPLACE (upper(action) AS action, upper(order_type) AS order_type, upper(stock_symbol) AS stock_symbol) FROM sent
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY event_time, event_id) AS n
+  FROM events WHERE action = 'NEW' AND order_id IS NOT NULL AND event_time IS NOT NULL
+), ended AS (
+  SELECT p.order_id, p.trader_id, p.stock_symbol, p.order_type, p.quantity, p.event_time AS placed_at,
+         min(c.event_time) AS cancelled_at
+  FROM placed p JOIN events c ON c.order_id = p.order_id AND c.action = 'CANCEL' AND c.event_time >= p.event_time
+  WHERE p.n = 1 AND p.quantity >= 50000 AND p.order_type IN ('BUY', 'SELL')
+    AND p.order_id NOT IN (SELECT order_id FROM events WHERE action = 'FILL' AND order_id IS NOT NULL)
+  GROUP BY ALL
+)
+SELECT o.*, (epoch_us(o.cancelled_at) - epoch_us(o.placed_at)) / 1000000.0::DOUBLE AS resting_seconds,
+       count(*) AS opposite_fills, CAST(sum(f.quantity) AS BIGINT) AS opposite_quantity
+FROM ended o JOIN events f ON f.action = 'FILL' AND f.trader_id = o.trader_id AND f.stock_symbol = o.stock_symbol
+  AND f.order_type = CASE o.order_type WHEN 'BUY' THEN 'SELL' ELSE 'BUY' END
+  AND f.quantity BETWEEN 1 AND 1000 AND f.event_time BETWEEN o.placed_at AND o.cancelled_at
+WHERE epoch_us(o.cancelled_at) - epoch_us(o.placed_at) <= 300000000
+GROUP BY ALL"""
+
+REPAIR_TRADE_LOG_SQL = """
+WITH runs AS (
+  SELECT ingestion_timestamp AS run, list_sort(list(DISTINCT row(
+    trade_id, trader_id, trader_desk, stock_symbol, exchange, order_type, quantity, price, trade_value, "timestamp",
+    is_suspicious, suspicious_type))) AS content
+  FROM trade_log GROUP BY run
+), kept AS (SELECT min(run) AS run FROM runs GROUP BY content)
+SELECT l.* FROM trade_log l JOIN kept k ON l.ingestion_timestamp IS NOT DISTINCT FROM k.run"""
+
+_WEEK_AGO = "(SELECT max(ingestion_timestamp) - INTERVAL 168 HOUR FROM trade_log)"
+
+RISK_TIER_CHANGES_SQL = f"""
+WITH old AS ({MART_TRADER_RISK_SQL.replace("FROM trade_log", f"FROM (SELECT * FROM trade_log WHERE ingestion_timestamp <= {_WEEK_AGO})")}),
+new AS ({MART_TRADER_RISK_SQL})
+SELECT new.trader_id, new.trader_desk, old.trader_risk_label AS old_label, new.trader_risk_label AS new_label,
+       old.suspicious_rate_pct AS old_rate_pct, new.suspicious_rate_pct AS new_rate_pct
+FROM new LEFT JOIN old ON new.trader_id = old.trader_id AND new.trader_desk IS NOT DISTINCT FROM old.trader_desk
+WHERE old.trader_risk_label IS DISTINCT FROM new.trader_risk_label"""
+
+PUBLISH_TO_ALERTS_SQL = f"""
+WITH published AS (
+  SELECT * REPLACE (upper(stock_symbol) AS stock_symbol, upper(order_type) AS order_type), 1 AS run
+  FROM ({TRADE_VALUATION_SQL}) WHERE {_VALID}
+), {_scored("published", "run")}
+SELECT trade_id, trader_id, stock_symbol, order_type, quantity, price, trade_value, suspicious_type, risk_score,
+       {_LEVEL} AS risk_level FROM scored_run WHERE risk_score >= 1 ORDER BY risk_score DESC"""

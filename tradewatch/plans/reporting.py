@@ -13,9 +13,11 @@ from tradewatch.operators.reports import (
     flagged_trade_report,
     rescore_log,
     stage_trades,
+    tier_changes,
     trader_profiles,
     trader_risk_report,
 )
+from tradewatch.session import materialize
 from tradewatch.sources.tables import overwrite
 
 REPORT_TABLES = ["int_trader_features", "mart_trader_risk", "mart_flagged_trades", "quality_report"]
@@ -57,8 +59,29 @@ def refresh_reports(
     overwrite(quality_report(spark.table(view_name)), f"{root}/quality_report")
     checks = spark.read.parquet(f"{root}/quality_report")
     if strict:
-        failed = checks.filter(~F.col("passed"))
-        names = [f"{r.check_name}({r.column_name})" for r in failed.collect()]
-        if names:
-            raise QualityGateError("data checks failed: " + ", ".join(names), failed)
+        require_passed(checks)
     return RefreshResult(root, checks)
+
+
+def require_passed(checks: DataFrame) -> None:
+    """Raise QualityGateError, naming the failed checks, if there are any."""
+    failed = checks.filter(~F.col("passed"))
+    names = [f"{r.check_name}({r.column_name})" for r in failed.collect()]
+    if names:
+        raise QualityGateError("data checks failed: " + ", ".join(names), failed)
+
+
+def refresh_with_tier_changes(spark: SparkSession, log: DataFrame, out_root: str, days: int = 7) -> DataFrame:
+    """Write the traders whose risk tier changed in the log's last ``days`` days to ``out_root``/risk_tier_changes.
+
+    The reports are built from the log as it stood then, and replaced by those of the whole log. If a
+    data check fails, QualityGateError is raised after everything is written.
+    """
+    latest = log.agg(F.max(F.unix_micros("ingestion_timestamp"))).first()[0] or 0
+    then = F.timestamp_micros(F.lit(latest - days * 86_400_000_000))
+    earlier = materialize(refresh_reports(spark, log.filter(F.col("ingestion_timestamp") <= then), out_root).table("mart_trader_risk"))
+    result = refresh_reports(spark, log, out_root)
+    path = f"{result.root}/risk_tier_changes"
+    overwrite(tier_changes(earlier, result.table("mart_trader_risk")), path)
+    require_passed(result.checks)
+    return spark.read.parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT_RULES, RuleConfig
 from tradewatch.functions.timeparse import utc_date
-from tradewatch.operators import monitoring, patterns
+from tradewatch.operators import alerts, monitoring, orders, patterns
 from tradewatch.operators.cleaning import keep_valid_trades, rejected_records, with_notional, with_run
 from tradewatch.operators.decode import decode_payloads, payload_text
 from tradewatch.operators.decode import decode_failures as failed_records
@@ -234,6 +234,29 @@ def spoof_then_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.spoof_then_fill(cleaned_records(spark, data_dir))
 
 
+def wash_pair_rule(spark: SparkSession, data_dir: str, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Each cleaned trade's severity when being a leg of a wash pair counts as a fifth rule.
+
+    The scored trades and the alerts with the raised scores are written as tables, by run.
+    """
+    root = scratch_root(spark, "wash_pair_rule")
+    raised = with_risk_level(alerts.with_wash_pair_rule(scored_records(spark, data_dir, config)))
+    raised.write.partitionBy("batch_id").parquet(f"{root}/cleaned_trades")
+    scored = read_with_schema(spark, f"{root}/cleaned_trades", raised.schema)
+    scored.filter("is_flagged").write.partitionBy("batch_id").parquet(f"{root}/flagged_trades")
+    return scored.select("partition", "offset", "batch_id", "trade_id", "rule_wash_pair", "risk_score", "is_flagged", "risk_level")
+
+
+def alert_cases(spark: SparkSession, data_dir: str, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """A trader's alerts in one symbol, grouped into cases separated by half an hour without any."""
+    return alerts.alert_cases(scored_records(spark, data_dir, config).filter("is_flagged"))
+
+
+def spoofed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large orders cancelled unfilled while their trader filled small ones on the other side."""
+    return orders.spoofed_orders(spark.read.parquet(table_path(data_dir, "order_events")))
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: records, offset range and missing offsets."""
     return monitoring.topic_offset_gaps(read_topic(spark, table_path(data_dir, TOPIC_TABLE)))
