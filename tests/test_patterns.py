@@ -5,7 +5,13 @@ import random
 
 import pytest
 
-from tradewatch.operators.patterns import collusion_components, connected_components, trader_links, wash_pairs
+from tradewatch.operators.patterns import (
+    collusion_components,
+    connected_components,
+    trader_links,
+    wash_pair_trader_report,
+    wash_pairs,
+)
 
 BASE = dt.datetime(2026, 3, 2, 9, 0, tzinfo=dt.timezone.utc)
 SCHEMA = (
@@ -66,11 +72,47 @@ def test_wash_pairs_equal_brute_force(spark, rows):
     assert got == brute_pairs(rows)
 
 
-@pytest.mark.parametrize("rows", [EDGE, random_rows(3), random_rows(4)])
-def test_trader_links_equal_brute_force(spark, rows):
+@pytest.mark.parametrize("rows", [EDGE, random_rows(5), random_rows(6)])
+def test_wash_pair_report_counts_every_pair(spark, rows):
+    want = {}
+    for i, _ in brute_pairs(rows):
+        trader, symbol, _, quantity, price, _ = rows[i]
+        n, symbols, notional = want.get(trader, (0, set(), 0.0))
+        want[trader] = (n + 1, symbols | {symbol}, notional + quantity * price)
+    got = {r.trader_id: (r.n_pairs, r.n_symbols, r.pair_notional) for r in wash_pair_trader_report(frame(spark, rows)).collect()}
+    assert got == {t: (n, len(s), pytest.approx(v)) for t, (n, s, v) in want.items()}
+
+
+def rings(links):
+    """Each trader's ring as a frozen set, by merging the sets that a link joins."""
+    ring = {}
+    for a, b in links:
+        joined = ring.get(a, {a}) | ring.get(b, {b})
+        ring.update({trader: joined for trader in joined})
+    return {trader: frozenset(others) for trader, others in ring.items()}
+
+
+def sparse_rows(seed):
+    # Made-up trades of many traders and lots, few per minute, so that rings stay apart.
+    rnd = random.Random(seed)
+    return [
+        (f"T{rnd.randint(0, 150)}", "S", rnd.choice(["BUY", "SELL"]), rnd.randint(1, 4), 10.0, BASE + dt.timedelta(seconds=rnd.randint(0, 9_000)))
+        for _ in range(220)
+    ]
+
+
+@pytest.mark.parametrize("rows", [EDGE, random_rows(3), random_rows(4), *map(sparse_rows, range(4))])
+def test_trader_links_join_the_same_rings_as_all_links(spark, rows):
     got = {(r.src, r.dst) for r in trader_links(frame(spark, rows)).collect()}
-    want = {tuple(sorted((rows[i][0], rows[j][0]))) for i, j in brute_pairs(rows, same_trader=False)}
-    assert got == want
+    every = {tuple(sorted((rows[i][0], rows[j][0]))) for i, j in brute_pairs(rows, same_trader=False)}
+    assert got <= every
+    assert rings(got) == rings(every)
+
+
+def test_links_grow_with_traders_not_with_their_pairs(spark):
+    # Made-up crowd: 200 buyers and 200 sellers of one lot within a minute.
+    rows = [(f"{side}{i}", "S", side, 10, 1.0, BASE + dt.timedelta(milliseconds=i)) for side in ("BUY", "SELL") for i in range(200)]
+    assert trader_links(frame(spark, rows)).count() <= 6 * 400
 
 
 def test_connected_components_on_a_chain_and_a_pair(spark):

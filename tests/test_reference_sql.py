@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same_rows
-from tradewatch.plans import history, ingestion, outbox, reference_sql, streams, topic
+from tradewatch.plans import desks, history, ingestion, outbox, reference_sql, streams, topic
 
 JOBS = {
     "decode_trade_messages": topic.decode_trade_messages,
@@ -50,6 +50,7 @@ JOBS = {
     "quality_gate": history.quality_gate,
     "net_signed_value": history.net_signed_value,
     "desk_spelling_variants": history.desk_spelling_variants,
+    "merged_desk_reports": desks.merged_desk_reports,
     "trade_valuation": outbox.trade_valuation,
     "json_round_trip": outbox.json_round_trip,
     "labelled_trade_notices": outbox.labelled_trade_notices,

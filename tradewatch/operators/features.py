@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT_RULES, RuleConfig
-from tradewatch.operators.stats import attach_group_stats, count_rows
+from tradewatch.operators.stats import attach_group_stats
 
 
 def trader_stats(trades: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -65,10 +65,7 @@ def with_batch_features(
     trades: DataFrame, scope: Sequence[str] = ("batch_id",), config: RuleConfig = DEFAULT_RULES
 ) -> DataFrame:
     """Both feature sets. Both aggregates read the trades themselves; statistics never mix scopes."""
-    by_trader = trader_stats(trades, scope)
-    by_symbol = symbol_stats(trades, scope)
-    n_trader, n_symbol = count_rows(by_trader, by_symbol)
-    limit = config.max_broadcast_rows
-    out = attach_group_stats(trades, by_trader, [*scope, "trader_id"], limit, n_trader)
-    out = attach_group_stats(out, by_symbol, [*scope, "stock_symbol"], limit, n_symbol)
+    by_trader, by_symbol = trader_stats(trades, scope), symbol_stats(trades, scope)
+    out = attach_group_stats(trades, by_trader, [*scope, "trader_id"], config.max_broadcast_rows)
+    out = attach_group_stats(out, by_symbol, [*scope, "stock_symbol"], config.max_broadcast_rows)
     return _with_deviation(_with_ratio(out))

@@ -226,9 +226,9 @@ def symbol_run_summary(cleaned: DataFrame) -> DataFrame:
     """Per run and symbol: trades, shares, notional, volume-weighted and plain mean price, range.
 
     share_of_run_trades is the symbol's share of its run's trades, which shows hot symbols.
-    The trades are read once: the aggregation is partial on the map side, and the run totals
-    are summed from the per-symbol rows. Both sides of the final join are small aggregates, so
-    adaptive execution picks the join from their measured sizes.
+    The trades are read once: the per-symbol rows are written, and the run totals are summed from
+    them. Both sides of the final join are small aggregates, so adaptive execution picks the join
+    from their measured sizes.
     """
     per_symbol = cleaned.groupBy("batch_id", "stock_symbol").agg(
         F.count(F.lit(1)).alias("n_trades"),
@@ -238,6 +238,7 @@ def symbol_run_summary(cleaned: DataFrame) -> DataFrame:
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )
+    per_symbol = materialize(per_symbol)
     per_run = per_symbol.groupBy("batch_id").agg(F.sum("n_trades").alias("run_trades"))
     return per_symbol.join(per_run, "batch_id").select(
         "batch_id", "stock_symbol", "n_trades", "shares", "notional",

@@ -3,7 +3,7 @@ spoofing sequences."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewatch.session import materialize
@@ -64,57 +64,72 @@ def wash_pairs(cleaned: DataFrame, max_gap_seconds: float = 60) -> DataFrame:
     return pairs.withColumnRenamed("buy_trader_id", "trader_id").select(*WASH_PAIR_COLUMNS)
 
 
-def wash_pair_trader_report(pairs: DataFrame) -> DataFrame:
-    """Per trader with pairs: pair count, distinct symbols and notional (one leg per pair)."""
-    return pairs.groupBy("trader_id").agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.countDistinct("stock_symbol").alias("n_symbols"),
-        F.sum(F.col("quantity") * F.col("price")).alias("pair_notional"),
+def wash_pair_trader_report(cleaned: DataFrame, max_gap_seconds: float = 60) -> DataFrame:
+    """Per trader with wash pairs: pair count, distinct symbols and notional (one leg per pair).
+
+    The pairs are counted, not listed. Time is cut into buckets as wide as the gap. A buy pairs with
+    every sell of its own bucket, with those of the next bucket up to its time plus the gap, and with
+    those of the previous bucket from its time minus the gap. Each of these is a difference of
+    running counts of sells, so the work grows with the trades and not with their pairs, and a busy
+    trader's lot is split by bucket.
+    """
+    gap = int(round(max_gap_seconds * 1_000_000))
+    micros = F.unix_micros("trade_timestamp")
+    lot = ["trader_id", "stock_symbol", "quantity", "price"]
+    legs = cleaned.filter(F.col("trade_timestamp").isNotNull()).select(
+        *lot, "order_type", micros.alias("t"), F.floor(micros / F.lit(max(gap, 1))).alias("bucket")
     )
 
+    def probe(bucket_shift: int, until, sign: int) -> F.Column:
+        return F.struct((F.col("bucket") + bucket_shift).alias("bucket"), until.alias("t"), F.lit(0).alias("sells"), F.lit(sign).alias("sign"))
 
-def _side_presence(cleaned: DataFrame, side: str, bucket_micros: int) -> DataFrame:
-    """Per (symbol, quantity, price, time bucket, trader): earliest and latest trade time."""
-    micros = F.unix_micros("trade_timestamp")
-    legs = cleaned.filter((F.col("order_type") == side) & F.col("trade_timestamp").isNotNull())
-    return (
-        legs.select(
-            "stock_symbol", "quantity", "price", "trader_id", micros.alias("t"),
-            F.floor(micros / F.lit(bucket_micros)).alias("bucket"),
-        )
-        .groupBy("stock_symbol", "quantity", "price", "bucket", "trader_id")
-        .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
+    end = F.lit((1 << 63) - 1)
+    probes = F.array(probe(0, end, 1), probe(1, F.col("t") + gap, 1), probe(-1, end, 1), probe(-1, F.col("t") - gap - 1, -1))
+    buys = legs.filter("order_type = 'BUY'").select(*lot, F.inline(probes))
+    sells = legs.filter("order_type = 'SELL'").select(*lot, "bucket", "t", F.lit(1).alias("sells"), F.lit(0).alias("sign"))
+    events = buys.unionByName(sells).groupBy(*lot, "bucket", "t").agg(F.sum("sells").alias("sells"), F.sum("sign").alias("sign"))
+    so_far = F.sum("sells").over(Window.partitionBy(*lot, "bucket").orderBy("t"))
+    pairs = events.withColumn("pairs", F.col("sign") * so_far).groupBy(*lot).agg(F.sum("pairs").alias("pairs")).filter("pairs > 0")
+    return pairs.groupBy("trader_id").agg(
+        F.sum("pairs").alias("n_pairs"),
+        F.countDistinct("stock_symbol").alias("n_symbols"),
+        F.sum(F.col("pairs") * F.col("quantity") * F.col("price")).alias("pair_notional"),
     )
 
 
 def trader_links(cleaned: DataFrame, max_gap_seconds: float = 60) -> DataFrame:
-    """Distinct undirected links between two traders who bought and sold the same lot.
-
-    Each side is first reduced to one row per (symbol, quantity, price, time bucket, trader)
-    with its earliest and latest time, so a busy lot contributes trader sets, not all pairs of
-    trades. With buckets exactly as wide as the gap, a buy and a sell in the same bucket are
-    always close enough; across neighbouring buckets a close pair exists exactly when the
-    earliest trade of the later bucket is within the gap of the latest trade of the earlier one.
+    """Links between traders who bought and sold the same lot, enough of them to join every ring.
+
+    Each side is first reduced to one row per (symbol, quantity, price, time bucket, trader) with its
+    earliest and latest time. A bucket is as wide as the gap, so a buy and a sell in the same bucket
+    are always close enough. Across neighbouring buckets, whoever is close to anyone of the other
+    side is close to the one nearest in time. So each trader is linked only to the two nearest
+    traders of the other side in each of three buckets (two, since the nearest may be the trader
+    itself). Every link is a real one, traders are connected exactly as by all links, and a lot with
+    n traders gives at most 6 n links.
     """
     gap = int(round(max_gap_seconds * 1_000_000))
-    width = max(gap, 1)
-    buys = _side_presence(cleaned, "BUY", width).select(
-        "stock_symbol", "quantity", "price", F.col("bucket").alias("b_bucket"),
-        F.col("trader_id").alias("buyer"), F.col("first_t").alias("b_first"), F.col("last_t").alias("b_last"),
-    )
-    buys = buys.withColumn("bucket", F.explode(F.array(F.col("b_bucket") - 1, F.col("b_bucket"), F.col("b_bucket") + 1)))
-    sells = _side_presence(cleaned, "SELL", width).select(
-        "stock_symbol", "quantity", "price", "bucket",
-        F.col("trader_id").alias("seller"), F.col("first_t").alias("s_first"), F.col("last_t").alias("s_last"),
-    )
-    joined = buys.join(sells, ["stock_symbol", "quantity", "price", "bucket"]).filter(F.col("buyer") != F.col("seller"))
-    close = (
-        (F.col("bucket") == F.col("b_bucket"))
-        | ((F.col("bucket") > F.col("b_bucket")) & (F.col("s_first") - F.col("b_last") <= F.lit(gap)))
-        | ((F.col("bucket") < F.col("b_bucket")) & (F.col("b_first") - F.col("s_last") <= F.lit(gap)))
+    micros = F.unix_micros("trade_timestamp")
+    lot = ["stock_symbol", "quantity", "price"]
+    present = materialize(
+        cleaned.filter(F.col("trade_timestamp").isNotNull() & F.col("order_type").isin("BUY", "SELL"))
+        .groupBy(*lot, "order_type", F.floor(micros / F.lit(max(gap, 1))).alias("bucket"), "trader_id")
+        .agg(F.min(micros).alias("first_t"), F.max(micros).alias("last_t"))
     )
-    a, b = F.col("buyer"), F.col("seller")
-    return joined.filter(close).select(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")).distinct()
+
+    def nearest(order, shifts: list[int]) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*lot, "order_type", "bucket").orderBy(order, "trader_id"))
+        return present.withColumn("rank", rank).filter("rank <= 2").select(
+            *lot,
+            F.when(F.col("order_type") == "BUY", "SELL").otherwise("BUY").alias("order_type"),
+            F.explode(F.array([F.col("bucket") + s for s in shifts])).alias("bucket"),
+            F.col("trader_id").alias("partner"), F.col("first_t").alias("partner_first"), F.col("last_t").alias("partner_last"),
+        )
+
+    partners = nearest(F.asc("first_t"), [0, -1]).unionByName(nearest(F.desc("last_t"), [1]))
+    apart = F.greatest(F.col("partner_first") - F.col("last_t"), F.col("first_t") - F.col("partner_last"))
+    linked = present.join(partners, [*lot, "order_type", "bucket"]).filter((F.col("trader_id") != F.col("partner")) & (apart <= gap))
+    return linked.select(F.least("trader_id", "partner").alias("src"), F.greatest("trader_id", "partner").alias("dst")).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -7,29 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewatch.session import materialize
 
 
-def attach_group_stats(
-    rows: DataFrame, stats: DataFrame, keys: Sequence[str], max_broadcast_rows: int, n_stats: int | None = None
-) -> DataFrame:
+def attach_group_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str], max_broadcast_rows: int) -> DataFrame:
     """Left-join per-group statistics onto every row, matching NULL keys to NULL keys.
 
     ``stats`` is an aggregate of ``rows`` (partial aggregation makes it immune to hot keys), and
-    ``rows`` should be cheap to scan again (a table or a checkpoint). The aggregate's row count is
-    checked first: with at most ``max_broadcast_rows`` rows it is broadcast, so the row side is
-    never shuffled and a hot trader or symbol costs nothing extra. A larger aggregate falls back
-    to a shuffled join, where adaptive execution splits skewed partitions. ``n_stats`` passes a
-    row count already known (see ``count_rows``).
+    ``rows`` should be cheap to scan again (a table or a checkpoint). The aggregate is computed once
+    and written, then its rows are counted: with at most ``max_broadcast_rows`` rows it is broadcast,
+    so the row side is never shuffled and a hot trader or symbol costs nothing extra. A larger
+    aggregate falls back to a shuffled join, where adaptive execution splits skewed partitions.
     """
     renamed = [f"_k{i}" for i in range(len(keys))]
-    stats = stats.select(
-        *[F.col(k).alias(r) for k, r in zip(keys, renamed)],
-        *[c for c in stats.columns if c not in keys],
+    stats = materialize(
+        stats.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], *[c for c in stats.columns if c not in keys])
     )
-    if (stats.count() if n_stats is None else n_stats) <= max_broadcast_rows:
-        stats = F.broadcast(stats)
     cond = [rows[k].eqNullSafe(stats[r]) for k, r in zip(keys, renamed)]
-    return rows.join(stats, on=cond, how="left").drop(*renamed)
+    return rows.join(broadcast_if_small(stats, max_broadcast_rows), on=cond, how="left").drop(*renamed)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
@@ -39,13 +34,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     is not known in advance, so that a large side is never shuffled just to meet them.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def count_rows(*frames: DataFrame) -> list[int]:
-    """Row counts of several frames from one job (a tagged union counted per tag)."""
-    tagged = None
-    for i, df in enumerate(frames):
-        part = df.select(F.lit(i).alias("_frame"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    counts = dict(tagged.groupBy("_frame").count().collect())
-    return [counts.get(i, 0) for i in range(len(frames))]

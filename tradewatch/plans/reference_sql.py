@@ -298,14 +298,6 @@ reach(node, other) AS (
 ), comp AS (SELECT node, min(other) AS component_id FROM reach GROUP BY node)
 SELECT node AS trader_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM comp"""
 
-APPROX_DISTINCT_TRADE_IDS_SQL = "WITH " + CLEANED_CTE + """
-SELECT batch_id, count(*) AS cleaned, CAST(count(DISTINCT trade_id) AS DOUBLE) AS approx_distinct_ids
-FROM cleaned GROUP BY batch_id"""
-
-APPROX_TRADERS_PER_SYMBOL_SQL = "WITH " + CLEANED_CTE + """
-SELECT batch_id, stock_symbol, CAST(count(DISTINCT trader_id) AS DOUBLE) AS approx_traders
-FROM cleaned GROUP BY batch_id, stock_symbol"""
-
 # ---------------------------------------------------------------- stored trade log
 
 STAGED_CTE = """
@@ -599,3 +591,12 @@ WITH published AS (
 ), {_scored("published", "run")}
 SELECT trade_id, trader_id, stock_symbol, order_type, quantity, price, trade_value, suspicious_type, risk_score,
        {_LEVEL} AS risk_level FROM scored_run WHERE risk_score >= 1 ORDER BY risk_score DESC"""
+
+_DESK_KEY = "lower(regexp_replace(strip_accents(trader_desk), '\\s+', '', 'g'))"
+MERGED_DESK_REPORTS_SQL = "WITH " + PROFILES_CTE.replace("FROM stg GROUP BY trader_id, trader_desk", "FROM merged GROUP BY trader_id, trader_desk").replace(
+    "profiles AS (",
+    f"""spellings AS (SELECT trader_desk, {_DESK_KEY} AS key, count(*) AS n FROM stg WHERE trader_desk IS NOT NULL GROUP BY ALL),
+names AS (SELECT DISTINCT key, first_value(trader_desk) OVER (PARTITION BY key ORDER BY n DESC, trader_desk) AS name FROM spellings),
+merged AS (SELECT stg.* REPLACE (name AS trader_desk) FROM stg LEFT JOIN names ON {_DESK_KEY} = key),
+profiles AS (""",
+) + MART_TRADER_RISK_SQL.split(PROFILES_CTE)[1]

@@ -49,16 +49,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+    """Topic records in as many partitions as the setting ``tradewatch.topic.partitions`` names.
 
-    A topic archive written as one large row group (or a Kafka topic with one partition) would
-    otherwise be decoded by a single task. Large inputs already arrive in many splits and are
-    left untouched, so no payload is shuffled at scale. Streams are left as they are (a Kafka
+    Set it for an archive written as one large row group, which a single task would otherwise
+    decode. Without the setting no payload is shuffled. Streams are left as they are (a Kafka
     source splits offset ranges itself with its minPartitions option).
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get("tradewatch.topic.partitions", None)
+    return df if partitions is None or df.isStreaming else df.repartition(int(partitions))
