@@ -85,9 +85,10 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     shared = materialize(runs.join(materialize(cores), "core").drop("core"))
     same = shared.filter("not mixed").select("doc", "tag", "first", "last", F.lit(True).alias("repeated"), F.lit(False).alias("compared"))
     mixed = shared.filter("mixed").drop("mixed")
-    wholes = mixed.groupBy("whole").agg(F.count("*").alias("n"), F.min("doc").alias("shown_by"))
-    unlike = mixed.join(wholes, "whole").select(
-        "doc", "tag", "first", "last", (F.col("n") > 1).alias("repeated"), (F.col("shown_by") == F.col("doc")).alias("compared")
+    wholes = mixed.groupBy("whole").agg(F.count("*").alias("n"), F.min("doc").alias("shown_by")).filter("n > 1").drop("n")
+    shown_by = F.col("shown_by")
+    unlike = mixed.join(materialize(wholes), "whole", "left").select(
+        "doc", "tag", "first", "last", shown_by.isNotNull().alias("repeated"), F.coalesce(shown_by == F.col("doc"), F.lit(True)).alias("compared")
     )
     marks = same.unionByName(unlike).filter("repeated or compared")
     marks = marks.groupBy("doc").agg(F.collect_list(F.struct("tag", "first", "last", "repeated", "compared")).alias("marks"))
