@@ -14,10 +14,12 @@ from tradewatch.session import materialize
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: no letters, or no language above one half."""
+    """Drop documents without letters and those in none of the languages that the labelled documents show.
+
+    If no document has a label, all with letters stay.
+    """
     found = language.identify_language(docs, language.train_language_model(docs))
-    known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") > 0.5)
-    return found.filter(known).select(docs.columns)
+    return found.filter("lang_fits").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

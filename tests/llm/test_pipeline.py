@@ -1,5 +1,9 @@
 """The corpus pipeline on odd rows."""
 
+import random
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.rows import odd_documents
 from tradewatch.session import materialize
@@ -15,3 +19,20 @@ def test_every_stage_keeps_the_columns_and_the_last_encodes(spark):
     assert not kept["language"] & {0, 1, 2, 13}
     assert 6 in kept["near_duplicates"] and not kept["near_duplicates"] & {5 + 2, 8}
     assert all(row["n_tokens"] * 4 == len(row["token_ids"]) > 0 for row in docs.collect())
+
+
+def test_language_stage_drops_texts_in_no_learned_language(spark, small_dir):
+    # The added texts are made up: random letters, and Cyrillic letters in random order.
+    letters = random.Random(3)
+    write = lambda alphabet: " ".join("".join(letters.choices(alphabet, k=letters.randint(2, 9))) for _ in range(60))
+    foreign = [(-i, write(alphabet)) for i, alphabet in enumerate(["abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшыьэюя"] * 10, 1)]
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
+    both = docs.unionByName(spark.createDataFrame([(*row, None) for row in foreign], "doc_id long, text string, lang string"))
+    kept = {row["doc_id"] for row in corpus_pipeline.keep_known_language(spark, both, "").collect()}
+    assert kept == {row["doc_id"] for row in docs.collect()}
+
+
+def test_language_stage_keeps_all_texts_with_letters_when_none_is_labelled(spark):
+    docs = odd_documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    kept = {row["doc_id"] for row in corpus_pipeline.keep_known_language(spark, docs, "").collect()}
+    assert kept == set(range(15)) - {0, 1, 2, 13}

@@ -41,31 +41,43 @@ def gram_buckets(text: str | None, n_buckets: int, max_order: int = 3) -> np.nda
 
 @dataclass
 class LanguageModel:
-    """log_likelihood[bucket, language] and log_prior[language]; languages in code-point order."""
+    """log_likelihood[bucket, language], log_prior[language] and least_fit[language]; languages in code-point order.
+
+    least_fit is the lowest mean log-likelihood per n-gram of a text that still counts as written in the language.
+    """
 
     languages: list[str]
     log_likelihood: np.ndarray
     log_prior: np.ndarray
+    least_fit: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The most probable language and its posterior; ("und", 0.0) without letters or languages."""
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The most probable language, its posterior, and whether the text fits that language.
+
+        The posterior only compares the learned languages, so it is near 1 for a text in none of them too.
+        Without letters: ("und", 0.0, False). Without languages nothing can be ruled out: ("und", 0.0, True).
+        """
         grams = gram_buckets(text, len(self.log_likelihood))
         if not len(grams) or not self.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, len(grams) > 0
         total = self.log_prior.copy()
         for start in range(0, len(grams), _PIECE):
             total += self.log_likelihood[grams[start : start + _PIECE]].sum(axis=0, dtype=np.float64)
         best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+        fit = (total[best] - self.log_prior[best]) / len(grams)
+        return self.languages[best], float(1 / np.exp(total - total[best]).sum()), bool(fit >= self.least_fit[best])
 
 
 def train_language_model(
-    labelled: DataFrame, text: str = "text", label: str = "lang", n_buckets: int = 1 << 16, smoothing: float = 0.5
+    labelled: DataFrame, text: str = "text", label: str = "lang", n_buckets: int = 1 << 16, smoothing: float = 0.5, tolerance: float = 1.5
 ) -> LanguageModel:
     """Count the n-grams of every labelled text by language, in the tasks, and fit the model.
 
     Rows with a null label are left out. The driver receives at most ``n_buckets`` counts and one
     text count per language, however many texts there are. ``n_buckets`` is a power of two.
+
+    A text fits a language if its mean log-likelihood per n-gram is at most ``tolerance`` standard deviations
+    below the mean of all n-grams in that language's labelled texts. A few mislabelled texts hardly move that limit.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,22 +105,29 @@ def train_language_model(
     table = np.zeros((n_buckets + 1, len(languages)))
     table[counted["bucket"], counted["label"].map(column).astype(int)] = counted["n"]
     texts, grams = table[-1], table[:-1] + smoothing
+    log_likelihood = np.log(grams / grams.sum(axis=0))
+    share = table[:-1] / np.maximum(table[:-1].sum(axis=0), 1)
+    mean = (share * log_likelihood).sum(axis=0)
+    deviation = np.sqrt((share * (log_likelihood - mean) ** 2).sum(axis=0))
     return LanguageModel(
-        languages, np.log(grams / grams.sum(axis=0)).astype(np.float32), np.log(np.maximum(texts, 1) / max(texts.sum(), 1))
+        languages, log_likelihood.astype(np.float32), np.log(np.maximum(texts, 1) / max(texts.sum(), 1)), mean - tolerance * deviation
     )
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with lang_pred (string) and score (double, 0 to 1); columns of these names are replaced.
+    """``docs`` with lang_pred (string), score (double, 0 to 1) and lang_fits (boolean); columns of these names are replaced.
 
-    A null text or one without a letter gets "und" and 0. The model is broadcast; its size
+    A null text or one without a letter gets "und", 0 and false. lang_fits is also false for a text unlike the
+    labelled ones of its predicted language, such as one in a language that was not learned. The model is broadcast; its size
     depends on the buckets and languages only.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, fits boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
+        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score", "fits"])
 
     found = docs.withColumn("_language", predict(F.col(text).cast("string")))
-    return found.withColumns({"lang_pred": F.col("_language.lang"), "score": F.col("_language.score")}).drop("_language")
+    return found.withColumns(
+        {"lang_pred": F.col("_language.lang"), "score": F.col("_language.score"), "lang_fits": F.col("_language.fits")}
+    ).drop("_language")
