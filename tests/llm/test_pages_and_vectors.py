@@ -20,6 +20,25 @@ def test_main_text_leaves_out_everything_around_it():
     assert [html_content.main_text(t) for t in (None, "", "<p> </p>", "plain")] == ["", "", "", "plain"]
 
 
+STORY = "<h1>Title</h1><p>A first long paragraph, with commas, and more.</p><p>A second long paragraph, with commas, again.</p>"
+STORY_TEXT = ["Title", "A first long paragraph, with commas, and more.", "A second long paragraph, with commas, again."]
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class='content-sidebar-wrap'><article>{STORY}</article><div class='sidebar'>Beside</div></div>",
+    f"<div class='has-sidebar'><div>{STORY}</div><div class='comments'><p>A comment, at length.</p></div></div>",
+    f"<form><nav>Menu</nav><div>{STORY}</div></form>",
+    f"<main><article>{STORY}</article><div id='comments'><article class='comment-body'>{'A long comment, with commas. ' * 20}</article></div></main>",
+])
+def test_asides_around_the_main_text_do_not_hide_it(page):
+    assert html_content.main_text(page).split("\n") == STORY_TEXT
+
+
+def test_link_targets_inside_an_article_are_no_asides():
+    more = "<h2 id='side-effects'>Effects</h2><p>Few.</p><section id='related-work'><h2>Work</h2><p>Some.</p></section><div class='related-posts'>Other</div>"
+    assert html_content.main_text(f"<article>{STORY}{more}</article>").split("\n") == [*STORY_TEXT, "Effects", "Few.", "Work", "Some."]
+
+
 def test_archives_round_trip_with_revisits(spark):
     long = "<p>é" + "x" * 1000
     rows = [(1, "http://a.example/", long), (2, None, long), (3, "http://b.example/ c", None), (4, "u", "short"), (5, "u", "short"), (6, "", long + "y")]

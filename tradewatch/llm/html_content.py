@@ -21,29 +21,65 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-HIDDEN = frozenset("head script style noscript template iframe object svg canvas select textarea button form nav footer aside dialog".split())
+#: Elements that never hold main text, and those that name a part beside it but can also be wrapped around it.
+UNSEEN = frozenset("head script style noscript template iframe object svg canvas select textarea button".split())
+BESIDE = frozenset("nav footer aside dialog".split())
 #: Elements whose start ends an open one of the same group.
-SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+SIBLINGS = {"body": {"head"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 MAIN = frozenset(["article", "main"])
-#: Words in a class, id or role that name parts other than the main text.
-NAMED_ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|notification|alert|newsletter|subscribe|popup|modal|"
+_ASIDE = (
+    r"(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|notification|alert|newsletter|subscribe|popup|modal|"
     r"overlay|sidebar|side|widget\w*|related|recommend\w*|share|sharing|social|comments?|commentlist|respond|reply|replies|disqus\w*|menu|nav\w*|breadcrumbs?|"
-    r"footer|masthead|topbar|toolbar|login|signup|search|pagination|pager|copyright|complementary|contentinfo)(?:$|[\s_-])",
+    r"footer|masthead|topbar|toolbar|login|signup|search|pagination|pager|copyright|complementary|contentinfo)"
+)
+#: Words in a class, id or role that name parts other than the main text.
+NAMED_ASIDE = re.compile(rf"(?:^|[\s_-]){_ASIDE}(?:$|[\s_-])", re.IGNORECASE)
+#: Whole names of such parts: nothing but these words and words for a part of a page, as in related-posts but not related-work.
+WHOLE_ASIDE = re.compile(
+    rf"(?:^|\s)(?:(?:post|entry|site|page|main)[_-])?{_ASIDE}(?:[_-](?:{_ASIDE}|posts?|articles?|stories|links?|buttons?|icons?|list|items?|box|block|area|section|"
+    r"wrap|wrapper|container|inner|body|form|bar|slot|unit|thread|title|meta|info|warning|danger|success|[0-9]+))*(?:$|\s)",
     re.IGNORECASE,
 )
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：]")
 
 
+def _aside(tag: str, attrs: list[tuple[str, str | None]], inside: bool) -> int:
+    """0 for an element that may hold main text, 1 for a hint that it does not, 2 if its tag or whole name says so.
+
+    An article or main element is never an aside; -1 tells one that its name gives away as a comment or the like.
+
+    Inside an article or main element hints don't count, nor do ids of anything but plain div elements: they are link targets.
+    """
+    if tag in BESIDE:
+        return 2
+    if tag in ("html", "body"):
+        return 0
+    named = [(k, v) for k, v in attrs if v and k in ("class", "id", "role")]
+    if inside and (tag != "div" or any(k == "class" and "section" in v.split() for k, v in named)):
+        named = [(k, v) for k, v in named if k != "id"]
+    if named and NAMED_ASIDE.search(" ".join(v for _, v in named)):
+        if any(WHOLE_ASIDE.search(v) for _, v in named):
+            return -1 if tag in MAIN else 2
+        if not inside and tag not in MAIN:
+            return 1
+    return int(tag == "form" or tag == "header" and not inside)
+
+
 class _Blocks(HTMLParser):
-    """Collects text blocks; each has its open elements as (number, tag) pairs."""
+    """Collects text blocks; each has its open elements as (number, tag) pairs.
 
-    def __init__(self):
+    Elements whose number is in ``wrappers`` are taken as they are, whatever their tag or name says.
+    """
+
+    def __init__(self, wrappers: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers
+        self.elements: list[tuple[int, str, int]] = [(0, "", 0)]  # by number: parent's number, tag, what _aside says
+        self.sizes = [0]  # by number: characters outside links, first the element's own
         self.open: list[tuple[int, str, bool]] = []  # number, tag, whether its text is no content
         self.blocks: list[tuple[list[tuple[int, str]], str, int]] = []  # open elements, text, characters in links
         self._text: list[str] = []
-        self._linked, self._count = 0, 0
+        self._linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -71,11 +107,12 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         inside = any(t in MAIN for _, t, _ in self.open)
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        aside = tag in HIDDEN or tag == "header" and not inside or tag not in MAIN and tag not in ("html", "body") and bool(NAMED_ASIDE.search(names))
-        hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        self._count += 1
-        self.open.append((self._count, tag, aside or hidden or bool(self.open) and self.open[-1][2]))
+        unseen = tag in UNSEEN or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
+        aside, number = 0 if unseen else _aside(tag, attrs, inside), len(self.elements)
+        parent, _, above = self.open[-1] if self.open else (0, "", 0)
+        self.elements.append((parent, tag, aside))
+        self.sizes.append(0)
+        self.open.append((number, tag, 2 if unseen or above == 2 else int(above or aside > 0 and number not in self.wrappers)))
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -85,10 +122,41 @@ class _Blocks(HTMLParser):
                 return None
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        number, _, state = self.open[-1] if self.open else (0, "", 0)
+        if state == 2:
+            return
+        size, linked = len(data.strip()), any(tag == "a" for _, tag, _ in self.open[-4:])
+        if not state:
             self._text.append(data)
-            if any(tag == "a" for _, tag, _ in self.open[-4:]):
-                self._linked += len(data.strip())
+            self._linked += size * linked
+        self.sizes[number] += size * (not linked)
+
+    def hiding(self) -> frozenset[int]:
+        """Numbers of asides that are in fact wrapped around the main text.
+
+        They hold an article or main element with more text than all that is not in asides, or the hint is
+        only a word in their name or a form and they hold most of the page's text. If all text is in asides, whole names are no more than hints.
+        """
+        sizes, hints = self.sizes.copy(), (1, 2) if not self.blocks else (1,)
+        for number in range(len(sizes) - 1, 0, -1):
+            sizes[self.elements[number][0]] += sizes[number]
+        shown, found = sum(len(text) - linked for _, text, linked in self.blocks), set()
+        for number, (parent, tag, aside) in enumerate(self.elements):
+            if tag in MAIN and aside == 0 and sizes[number] > shown:
+                while parent:
+                    found.add(parent)
+                    parent = self.elements[parent][0]
+            elif aside in hints and tag not in BESIDE and 2 * sizes[number] >= sizes[0] > 0:
+                found.add(number)
+        return frozenset(n for n in found if self.elements[n][2] > 0) - self.wrappers
+
+
+def _read(html: str, wrappers: frozenset[int] = frozenset()) -> _Blocks:
+    parser = _Blocks(wrappers)
+    parser.feed(html)
+    parser.close()
+    parser.end_block()
+    return parser
 
 
 def path_ratios(blocks: list) -> np.ndarray:
@@ -107,11 +175,10 @@ def main_text(html: str | None) -> str:
 
     Character references are decoded and white space in a block becomes one space.
     """
-    parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
-    blocks = parser.blocks
+    page = _read(html or "")
+    if any(aside > 0 for _, _, aside in page.elements) and (wrappers := page.hiding()):
+        page = _read(html, wrappers)
+    blocks = page.blocks
     if not blocks:
         return ""
     ratios = path_ratios(blocks)
