@@ -39,6 +39,25 @@ def test_link_targets_inside_an_article_are_no_asides():
     assert html_content.main_text(f"<article>{STORY}{more}</article>").split("\n") == [*STORY_TEXT, "Effects", "Few.", "Work", "Some."]
 
 
+@pytest.mark.parametrize("around", ["{}", "<div>{}</div>", "<div class='page'><div>{}</div></div>", "<table><tr><td>{}</td></tr></table>"])
+@pytest.mark.parametrize("end", ["<ul><li>One<li>Two</ul>", "<table><tr><td>One</td><td>Two</td></tr></table>", "<pre>One</pre><blockquote>Two</blockquote>"])
+def test_short_parts_at_both_ends_stay_without_an_article_element(around, end):
+    long = "<p>A long paragraph, with commas, and quite a few words, as usual.</p>"
+    page = "<body><div class='menu'><a>Home</a></div>" + around.format(f"<h1>Title</h1>{end}{long * 5}{end}") + "<footer>Foot</footer>"
+    assert html_content.main_text(page).split("\n") == ["Title", "One", "Two", *["A long paragraph, with commas, and quite a few words, as usual."] * 5, "One", "Two"]
+
+
+def test_one_long_paragraph_does_not_stand_for_the_whole_text():
+    page = f"<div><h1>Title</h1><p>{'Many words, with commas. ' * 40}</p><ul><li>One</ul></div><div><a>Home</a> <a>News</a></div>"
+    assert [line[:10] for line in html_content.main_text(page).split("\n")] == ["Title", "Many words", "One"]
+
+
+def test_a_short_opening_part_of_its_own_stays():
+    opening = "<div><p>An opening paragraph, with commas, and quite a few words.</p></div>"
+    page = f"<div class='menu'>Menu</div><div>{opening}<div>{'<p>A paragraph, with commas, and quite a few words, as usual.</p>' * 20}</div></div>"
+    assert len(html_content.main_text(page).split("\n")) == 21
+
+
 def test_archives_round_trip_with_revisits(spark):
     long = "<p>é" + "x" * 1000
     rows = [(1, "http://a.example/", long), (2, None, long), (3, "http://b.example/ c", None), (4, "u", "short"), (5, "u", "short"), (6, "", long + "y")]

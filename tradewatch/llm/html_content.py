@@ -27,6 +27,9 @@ BESIDE = frozenset("nav footer aside dialog".split())
 #: Elements whose start ends an open one of the same group.
 SIBLINGS = {"body": {"head"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 MAIN = frozenset(["article", "main"])
+PAGE = frozenset(["html", "body"])
+#: Elements of running text; one of them may hold most of the text, but never the whole article.
+RUNNING = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr th pre blockquote figure figcaption".split())
 _ASIDE = (
     r"(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|notification|alert|newsletter|subscribe|popup|modal|"
     r"overlay|sidebar|side|widget\w*|related|recommend\w*|share|sharing|social|comments?|commentlist|respond|reply|replies|disqus\w*|menu|nav\w*|breadcrumbs?|"
@@ -52,7 +55,7 @@ def _aside(tag: str, attrs: list[tuple[str, str | None]], inside: bool) -> int:
     """
     if tag in BESIDE:
         return 2
-    if tag in ("html", "body"):
+    if tag in PAGE:
         return 0
     named = [(k, v) for k, v in attrs if v and k in ("class", "id", "role")]
     if inside and (tag != "div" or any(k == "class" and "section" in v.split() for k, v in named)):
@@ -192,11 +195,29 @@ def main_text(html: str | None) -> str:
     if named:
         holder = min(named)
         return "\n".join(text for chain, text, _ in blocks if holder in chain)
-    holder = max((e for e, w in weight.items() if 10 * w >= 9 * total), default=None)
-    first, last = chosen[0], chosen[-1]
+    holders = {e: w for e, w in weight.items() if e[1] not in RUNNING}
+    holder, common = (max((e for e, w in holders.items() if w >= share * total), default=None) for share in (0.9, 1))
+    if common and common[1] not in PAGE and not any(2 * linked > len(text) for chain, text, linked in blocks if common in chain and holder not in chain):
+        holder = common  # it adds no menu, so a short part beside the longest one belongs to the text
+    if holder and holder[1] not in PAGE:
+        return "\n".join(text for chain, text, _ in blocks if holder in chain)
+    return "\n".join(blocks[i][1] for i in _below_body(blocks, chosen))
+
+
+def _below_body(blocks: list, chosen: np.ndarray) -> list[int]:
+    """Places of the main text's blocks where only the body holds all of it.
+
+    These are the blocks from the first to the last chosen one, the rest of the elements that hold chosen ones, headings before
+    them, and running text that stands in the body itself, unless it is mostly links.
+    """
+    part = [next((e for e in chain if e[1] not in PAGE), None) for chain, _, _ in blocks]
+    running = [p is None or p[1] in RUNNING for p in part]
+    held = {part[i] for i in chosen if not running[i]}
+    kept = {i for i, (_, text, linked) in enumerate(blocks) if part[i] in held or running[i] and 2 * linked <= len(text)}
+    first = min(chosen[0], min((i for i, p in enumerate(part) if p in held), default=chosen[0]))
     while first and re.fullmatch("h[1-6]", (blocks[first - 1][0] or [(0, "")])[-1][1]):
         first -= 1
-    return "\n".join(text for chain, text, _ in blocks[first : last + 1] if holder is None or holder in chain)
+    return sorted(kept | set(range(first, chosen[-1] + 1)))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
