@@ -13,6 +13,11 @@ from tradewatch.llm import bpe, jobs, language, mixing, near_duplicates, persona
 from tradewatch.session import materialize
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number _row, written once so that it stays the same in every later read."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those in none of the languages that the labelled documents show.
 
@@ -23,9 +28,16 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near-duplicates."""
-    kept = near_duplicates.near_duplicate_groups(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document, that of the smallest id, of each group of near-duplicates.
+
+    Rows that repeat a document under its id are copies like others. Documents with a null id all stay.
+    """
+    rows = _numbered(docs)
+    named = rows.filter("doc_id is not null")
+    groups = near_duplicates.near_duplicate_groups(named, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct("doc_id", "_row"))["_row"]
+    kept = named.select("doc_id", "_row").join(groups, "_row").groupBy("component_id").agg(first.alias("_row")).select("_row", F.lit(True).alias("_kept"))
+    return rows.join(kept, "_row", "left").filter("_kept or doc_id is null").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,10 +51,14 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Repeat or leave out documents so that the sources reach their target shares.
 
     A document occurs once for every full time that the mix takes its words; the one at a source's
-    cut stays if at least half of it fits.
+    cut stays if at least half of it fits. Every row counts by itself, also without an id or with that of another row;
+    the text takes the place of a null id in the random order.
     """
-    taken = mixing.mix_sources(docs).select("doc_id", F.round(F.try_divide("taken", "size")).cast("int").alias("copies"))
-    repeated = docs.join(taken.filter("copies > 0"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    rows = _numbered(docs)
+    ordered = rows.select("_row", "source", "text", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("_order"))
+    taken = mixing.mix_sources(ordered, doc_id="_order", carried=["_row"])
+    taken = taken.select("_row", F.round(F.try_divide("taken", "size")).cast("int").alias("copies"))
+    repeated = rows.join(taken.filter("copies > 0"), "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(docs.columns)
 
 

@@ -1,11 +1,12 @@
 """The corpus pipeline on odd rows."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.rows import odd_documents
+from tests.llm.rows import odd_documents, sentence
 from tradewatch.session import materialize
 
 
@@ -36,3 +37,23 @@ def test_language_stage_keeps_all_texts_with_letters_when_none_is_labelled(spark
     docs = odd_documents(spark).withColumn("lang", F.lit(None).cast("string"))
     kept = {row["doc_id"] for row in corpus_pipeline.keep_known_language(spark, docs, "").collect()}
     assert kept == set(range(15)) - {0, 1, 2, 13}
+
+
+def repeated_and_unnamed(spark):
+    """Made-up texts: 1 is stored twice, 2 holds two texts, 3 copies 1, and two have no id."""
+    texts = [(1, 1), (1, 1), (2, 2), (2, 3), (3, 1), (None, 1), (None, 4)]
+    return spark.createDataFrame([(i, sentence(seed, 100), "s") for i, seed in texts], "doc_id long, text string, source string")
+
+
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    kept = corpus_pipeline.drop_near_duplicates(spark, repeated_and_unnamed(spark), "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter(
+        (i, sentence(seed, 100)) for i, seed in [(1, 1), (2, 2), (2, 3), (None, 1), (None, 4)]
+    )
+
+
+def test_mix_counts_each_row_with_null_and_repeated_ids(spark):
+    # A single source gets all its words once.
+    docs = repeated_and_unnamed(spark)
+    mixed = corpus_pipeline.mix_by_source(spark, docs, "").collect()
+    assert Counter(mixed) == Counter(docs.collect())

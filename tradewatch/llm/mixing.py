@@ -38,9 +38,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), max_e
 
 def mix_sources(
     docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_epochs: int = 3, seed: int = 0,
-    doc_id: str = "doc_id", source: str = "source", text: str = "text",
+    doc_id: str = "doc_id", source: str = "source", text: str = "text", carried: Sequence[str] = (),
 ) -> DataFrame:
-    """(doc_id, source, size, source_size, target, taken) per row of ``docs``; sizes are in words.
+    """(doc_id, source, size, source_size, target, taken) per row of ``docs``, then its columns ``carried``; sizes are in words.
 
     A source gives whole epochs while its target allows, then documents in a random order that only
     ``seed`` and the ids decide, up to exactly its budget: the document at the cut counts for the words
@@ -55,7 +55,7 @@ def mix_sources(
         F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text).cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 1).alias("key"),
-        F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("null")).alias("source_key"),
+        F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("null")).alias("source_key"), *carried,
     ))
     totals = sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("ranges"))
     targets = materialize(source_targets(totals, weights, max_epochs))
@@ -71,4 +71,4 @@ def mix_sources(
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.round(F.col("target") - epochs * F.col("source_size")).cast("long")
     part = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("offset") - F.col("inside")))
-    return summed.select("doc_id", "source", "size", "source_size", "target", (epochs * F.col("size") + part).cast("long").alias("taken"))
+    return summed.select("doc_id", "source", "size", "source_size", "target", (epochs * F.col("size") + part).cast("long").alias("taken"), *carried)
