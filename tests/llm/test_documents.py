@@ -103,6 +103,18 @@ def test_personal_data_is_found_and_masked():
     assert personal_data.all_spans(None, model) == ([], [])
 
 
+def test_frequent_personal_data_does_not_crowd_out_other_kinds(spark, monkeypatch):
+    # All addresses and numbers are made up for the test.
+    rare, seen = ["+1 (136) 555-7479", "4539578763621486", "10.20.30.40"], []
+    texts = [f"{'a' * (i % 7 + 1)}.{'9' * (i % 60 + 1)}@example.com" for i in range(600)] + rare
+    monkeypatch.setattr(personal_data, "fit_segment_model", seen.extend)
+    personal_data.train_segment_model(spark.createDataFrame([(t,) for t in texts], "text string").repartition(8), max_examples=20)
+    assert set(rare) < set(seen) and len(seen) == len(set(seen)) == 23
+    monkeypatch.undo()
+    model = personal_data.fit_segment_model(texts, steps=60, max_shapes=12)
+    assert model.spans("(212) 555-0100") == [(0, 3, 14)]
+
+
 def test_language_is_learned_from_labels(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     model = language.train_language_model(docs.filter("doc_id % 2 = 0"))

@@ -11,14 +11,16 @@ no segment is a candidate, so nothing is scored there.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewatch.session import materialize
+
 KINDS = ["email", "ip", "card", "phone"]
 MAX_PIECES = 16
 Span = tuple[int, int, int]  # start, kind's place in KINDS, end
@@ -150,12 +152,13 @@ def _gradient(weights: np.ndarray, ends: list[int], segments: np.ndarray, rows:
     return rows.T @ (seen - chance)
 
 
-def fit_segment_model(examples: list[str], steps: int = 200, rate: float = 0.5, penalty: float = 0.001) -> SegmentModel | None:
+def fit_segment_model(examples: list[str], steps: int = 200, rate: float = 0.5, penalty: float = 0.001, max_shapes: int = 400) -> SegmentModel | None:
     """Maximum likelihood on stretches of text, labelled by the fixed patterns.
 
     A stretch counts if the patterns label it without overlaps. Each phone number is also shown without
     its country code and each card number in groups of four, and ``PLAIN_NUMBERS`` are shown as no personal data. Stretches of one
-    shape count once. None without a labelled stretch.
+    shape count once. At most ``max_shapes`` shapes are used, from each kind in turn, so that none is crowded out.
+    None without a labelled stretch.
     """
     shapes: dict[str, tuple[str, list[Span]]] = {}
     for text in examples:
@@ -174,8 +177,10 @@ def fit_segment_model(examples: list[str], steps: int = 200, rate: float = 0.5,
             shapes.setdefault(re.sub("[a-z]+", "a", re.sub("[0-9]", "9", example.lower())), (example, labels))
     if not shapes:
         return None
+    by_kind = [[shape for shape, (_, spans) in shapes.items() if any(k == kind for _, k, _ in spans)] for kind in range(len(KINDS))]
+    in_turn = dict.fromkeys(shape for turn in zip_longest(*by_kind) for shape in turn if shape)
     prepared = []
-    for text, spans in [*list(shapes.values())[:400], *((t, []) for t in PLAIN_NUMBERS)]:
+    for text, spans in [*(shapes[shape] for shape in list(in_turn)[:max_shapes]), *((t, []) for t in PLAIN_NUMBERS)]:
         ends, segments, rows = _segments(text)
         place = {end: k for k, end in enumerate(ends)}
         if len(segments) and len(ends) < 100:
@@ -190,16 +195,17 @@ def fit_segment_model(examples: list[str], steps: int = 200, rate: float = 0.5,
 
 
 def train_segment_model(docs: DataFrame, text: str = "text", max_examples: int = 4_000) -> SegmentModel | None:
-    """Fit on at most ``max_examples`` stretches with digits or @ signs, chosen by their hash."""
+    """Fit on at most ``max_examples`` different stretches of each kind of personal data, chosen by their hash."""
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            kept = Counter(m[0] for t in batch["text"] if t for m in _ISLAND.finditer(t) if m.end() - m.start() < 80 and pattern_spans(m[0]))
-            yield pd.DataFrame({"stretch": list(kept)}, dtype=object)
+            short = {m[0] for t in batch["text"] if t for m in _ISLAND.finditer(t) if m.end() - m.start() < 80}
+            yield pd.DataFrame(sorted({(s, kind) for s in short for _, kind, _ in pattern_spans(s)}), columns=["stretch", "kind"]).astype({"kind": int})
 
-    found = docs.select(F.col(text).cast("string").alias("text")).mapInPandas(stretches, "stretch string")
-    chosen = found.select(F.xxhash64("stretch").alias("order"), "stretch").orderBy("order", "stretch").limit(max_examples)
-    return fit_segment_model([row["stretch"] for row in chosen.collect()])
+    found = docs.select(F.col(text).cast("string").alias("text")).mapInPandas(stretches, "stretch string, kind long").distinct()
+    found = materialize(found.withColumn("order", F.xxhash64("stretch")))
+    chosen = [found.filter(F.col("kind") == kind).orderBy("order", "stretch").limit(max_examples).collect() for kind in range(len(KINDS))]
+    return fit_segment_model([row["stretch"] for rows in chosen for row in rows])
 
 
 def all_spans(text: str | None, model: SegmentModel | None) -> tuple[list[Span], list[Span]]:
