@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewatch.llm import bpe, html_content, language, mixing, near_duplicates, personal_data, quality, repeated_passages, vector_duplicates, web_archive
+from tradewatch.llm import bpe, html_content, language, mixing, near_duplicates, lexical_search, personal_data, quality, repeated_passages, vector_duplicates, web_archive, whitening
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -88,3 +88,17 @@ def near_duplicates_of_embeddings(spark: SparkSession, data_dir: str) -> DataFra
 def repeated_passages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without the passages that occur more than once."""
     return repeated_passages.remove_repeated_passages(read(spark, data_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents closest to each benchmark item by their shared terms."""
+    return lexical_search.search_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's coordinates along the 16 strongest components, scaled to unit variance, one row per component."""
+    white = whitening.whiten_vectors(read(spark, data_dir, "embeddings"))
+    return white.select(
+        "vec_id", "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"), "identity_error",
+        F.inline(F.expr("transform(whitened, (w, i) -> named_struct('component', int(i + 1), 'whitened', w, 'explained', explained[i]))")),
+    ).select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
