@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewatch.llm import bpe, html_content, language, mixing, near_duplicates, lexical_search, personal_data, quality, repeated_passages, vector_duplicates, web_archive, whitening
+from tradewatch.llm import bpe, html_content, language, mixing, near_duplicates, lexical_search, personal_data, pitman_yor, quality, repeated_passages, vector_duplicates, web_archive, whitening
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -102,3 +102,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"), "identity_error",
         F.inline(F.expr("transform(whitened, (w, i) -> named_struct('component', int(i + 1), 'whitened', w, 'explained', explained[i]))")),
     ).select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is to a language model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return pitman_yor.score_texts(read(spark, data_dir, "documents"), held_out)
