@@ -12,10 +12,11 @@ from tradewatch.sources.topic import read_topic, write_topic_archive
 def test_only_a_single_object_is_a_trade(spark):
     # Deliberately malformed payloads, made up for the test; the last two are valid.
     payloads = ["{'trade_id': 'a'}", '{"trade_id": "a"} junk', '{"trade_id": "a"}{"trade_id": "b"}', '{"trade_id": "a"}, {"trade_id": "b"}', "", "null",
-                None, '{"trade_id": "a", "price": NaN}', '{"trade_id": "a", "price": "x"}']
+                None, '{"trade_id": "a"}] junk', '{"trade_id": "a"}]', '[{"trade_id": "a"}]', '{"trade_id": "a"', '{"trade_id": "a"},',
+                '{"trade_id": "a", "price": NaN}', '{"trade_id": "a", "price": "x"}']
     rows = spark.createDataFrame([(i, None if p is None else bytearray(p.encode())) for i, p in enumerate(payloads)], "offset long, value binary")
     found = {r["offset"]: r["trade_id"] for r in decode_payloads(rows, keep=["offset"]).collect()}
-    assert found == {i: "a" if i >= 7 else None for i in range(len(payloads))}
+    assert found == {i: "a" if i >= 12 else None for i in range(len(payloads))}
 
 
 def test_event_times_with_any_numeric_offset(spark):

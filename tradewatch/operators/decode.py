@@ -8,6 +8,8 @@ from pyspark.sql.types import ArrayType
 
 from tradewatch.schema import TRADE_COLUMNS, TRADE_SCHEMA
 
+END_MARK = "end of payload"
+
 
 def payload_text(value: Column | str = "value") -> Column:
     """The record payload as UTF-8 text (NULL stays NULL)."""
@@ -20,14 +22,16 @@ def decode_payloads(records: DataFrame, keep: list[str] | tuple[str, ...] = ("pa
 
     Keys match exactly and unknown keys are ignored. A field of the wrong type becomes NULL on
     its own; a payload that is NULL, empty, malformed, JSON null or not an object gives all twelve
-    fields NULL, and so does one with anything besides a single object, which is why the payload is
-    parsed as the only element of an array. The parse runs once per record: its result is expanded
-    through a generator, so filters on the fields cannot be pushed below it and duplicate the parse.
+    fields NULL, and so does one with anything besides a single object. To tell, the payload is parsed as an
+    array element with an end mark after it: only a whole object leaves exactly these two. The parse runs
+    once per record: its result is expanded through a generator, so filters on the fields cannot be
+    pushed below it and duplicate the parse.
     """
-    wrapped = F.concat(F.lit("["), payload_text("value"), F.lit("]"))
+    wrapped = F.concat(F.lit("["), payload_text("value"), F.lit(f', {{"trade_id": "{END_MARK}"}}]'))
     parsed = F.from_json(wrapped, ArrayType(TRADE_SCHEMA), {"allowSingleQuotes": "false"})
     found = records.select(*keep, F.explode(F.array(parsed)).alias("_trades"))
-    return found.select(*keep, F.inline_outer(F.when(F.size("_trades") == 1, F.col("_trades"))))
+    whole = (F.size("_trades") == 2) & (F.get("_trades", F.lit(1))["trade_id"] == END_MARK)
+    return found.select(*keep, F.inline_outer(F.when(whole, F.slice("_trades", 1, 1))))
 
 
 def all_fields_null(cols: list[str] | None = None) -> Column:

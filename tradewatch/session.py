@@ -49,11 +49,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Topic records in as many partitions as the setting ``tradewatch.topic.partitions`` names.
+    """Topic records in as many partitions as the setting ``spark.tradewatch.topic.partitions`` names.
 
     Set it for an archive written as one large row group, which a single task would otherwise
     decode. Without the setting no payload is shuffled. Streams are left as they are (a Kafka
     source splits offset ranges itself with its minPartitions option).
     """
-    partitions = df.sparkSession.conf.get("tradewatch.topic.partitions", None)
+    partitions = df.sparkSession.conf.get("spark.tradewatch.topic.partitions", None)
     return df if partitions is None or df.isStreaming else df.repartition(int(partitions))
