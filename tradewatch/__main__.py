@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tradewatch.config import RuleConfig
 from tradewatch.operators.decode import encode_trades
 from tradewatch.operators.quality import QualityGateError
-from tradewatch.plans import daily, history, ingestion, models, outbox, streams, topic
+from tradewatch.plans import daily, desks, drills, history, ingestion, market, models, orders, outbox, streams, topic
 from tradewatch.plans.reporting import refresh_reports
-from tradewatch.sources.topic import kafka_writer, read_kafka, read_topic_stream
+from tradewatch.session import scratch_root
+from tradewatch.sources.topic import kafka_writer, read_kafka, read_topic_stream, write_topic_archive
 from tradewatch.streaming.ingest import run_ingest
 
-JOB_MODULES = [topic, history, outbox, ingestion, streams, daily, models]
+JOB_MODULES = [topic, history, desks, market, orders, outbox, ingestion, drills, streams, daily, models]
 
 
 def available_jobs() -> dict:
@@ -50,7 +51,7 @@ def _add_topic(parser: argparse.ArgumentParser) -> None:
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take in the records that arrived since the last ingest into this root, then stop."""
     stream = read_kafka(spark, args.kafka, args.topic) if args.kafka else read_topic_stream(spark, args.archive)
-    run_ingest(stream, args.root)
+    run_ingest(stream, args.root, redelivery_seconds=args.redelivery_seconds)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -62,12 +63,15 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Value the waiting tickets and send them to the topic, keyed by symbol."""
+    """Value the waiting tickets, send them to the topic, keyed by symbol, and write notices and feed counts."""
     trades = outbox.trade_valuation(spark, args.data)
+    side = args.side or scratch_root(spark, "publish")
     if args.kafka:
         kafka_writer(encode_trades(trades), args.kafka, args.topic).save()
     else:
-        outbox.publish(trades, args.archive, args.topic)
+        write_topic_archive(encode_trades(trades), args.archive, args.topic)
+    outbox.write_side_outputs(trades, side)
+    print(f"labelled_trade_notices and feed_summary are in {side}")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -80,8 +84,11 @@ def main(argv: list[str] | None = None) -> None:
             _add_topic(own)
         if command is publish:
             own.add_argument("--data", required=True, help="folder holding trade_tickets.parquet")
+            own.add_argument("--side", metavar="PATH", help="where notices and counts go; by default a new folder under the checkpoint folder")
         else:
             own.add_argument("--root", required=True, help="lasting folder of the tables, progress and reports")
+        if command is ingest:
+            own.add_argument("--redelivery-seconds", type=int, help="drop records that repeat another within this time")
         if command is report:
             own.add_argument("--log", required=True, help="stored trade log; runs ingested under the root are added to it")
             own.add_argument("--strict", action="store_true", help="fail if a data check fails; the reports stay written")
@@ -119,8 +126,16 @@ def main(argv: list[str] | None = None) -> None:
             price_deviation_pct=args.price_deviation_pct,
             use_label_rule=not args.no_label_rule,
         )
-    mode = "overwrite" if args.overwrite else "errorifexists"
-    job(spark, args.data, **kwargs).write.mode(mode).parquet(args.out)
+    if "strict" in inspect.signature(job).parameters:
+        kwargs["strict"] = True
+    mode, failed = "overwrite" if args.overwrite else "errorifexists", None
+    try:
+        result = job(spark, args.data, **kwargs)
+    except QualityGateError as error:
+        result, failed = error.result, str(error)
+    result.write.mode(mode).parquet(args.out)
+    if failed:
+        sys.exit(failed)
 
 
 if __name__ == "__main__":

@@ -165,6 +165,12 @@ def late_arrivals(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def record_digest() -> F.Column:
+    """256 bits that stand for a topic record's key and value, NULL included."""
+    parts = [F.coalesce(F.sha2(F.col(c), 256), F.lit("null")) for c in ("key", "value")]
+    return F.sha2(F.concat(parts[0], F.lit("|"), parts[1]), 256)
+
+
 def duplicate_messages(records: DataFrame, max_broadcast_rows: int = DEFAULT_RULES.max_broadcast_rows) -> DataFrame:
     """(key, value) pairs delivered more than once, compared byte for byte.
 
@@ -173,15 +179,7 @@ def duplicate_messages(records: DataFrame, max_broadcast_rows: int = DEFAULT_RUL
     bytes, which keeps the answer exact even under a digest collision. The repeated digests are
     broadcast to the records when their count allows, so payloads are not shuffled to find them.
     """
-    digest = F.sha2(
-        F.concat(
-            F.coalesce(F.sha2(F.col("key"), 256), F.lit("null")),
-            F.lit("|"),
-            F.coalesce(F.sha2(F.col("value"), 256), F.lit("null")),
-        ),
-        256,
-    )
-    keyed = records.select("key", "value", "timestamp", digest.alias("_digest"))
+    keyed = records.select("key", "value", "timestamp", record_digest().alias("_digest"))
     repeated = keyed.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_digest")
     repeated = broadcast_if_small(materialize(repeated), max_broadcast_rows)
     candidates = keyed.join(repeated, "_digest", "left_semi")

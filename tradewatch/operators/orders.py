@@ -69,3 +69,36 @@ def spoofed_orders(
         "order_id", "trader_id", "stock_symbol", "order_type", "quantity", "placed_at", "cancelled_at",
         (resting / 1_000_000).alias("resting_seconds"), "opposite_fills", "opposite_quantity",
     )
+
+
+def order_lifecycles(events: DataFrame) -> DataFrame:
+    """One row per order: what was asked, executed and withdrawn, and how it ended.
+
+    An event that was sent twice counts once. status is BROKEN where the events don't add up: no placement, a missing or non-positive
+    quantity, more executed and withdrawn than ordered, or less although the rest was cancelled. Otherwise it is
+    FILLED, CANCELLED, PARTIAL or OPEN.
+    """
+    sent = events.groupBy(*[c for c in events.columns if c != "event_id"]).agg(F.min("event_id").alias("event_id"))
+    sent = sent.withColumns({c: F.upper(c) for c in ("action", "order_type", "stock_symbol")}).filter("action in ('NEW', 'FILL', 'CANCEL')")
+    of = lambda action, value: F.when(F.col("action") == action, value)
+    quantity = F.coalesce("quantity", F.lit(0)).cast("long")
+    priced = (F.col("action") == "FILL") & F.col("price").isNotNull() & (F.col("quantity") > 0)
+    orders = sent.groupBy("order_id").agg(
+        F.min(of("NEW", F.struct("event_time", "event_id", "trader_id", "stock_symbol", "order_type", "quantity"))).alias("placed"),
+        F.coalesce(F.sum(of("FILL", quantity)), F.lit(0)).alias("filled_quantity"),
+        F.coalesce(F.sum(of("CANCEL", quantity)), F.lit(0)).alias("cancelled_quantity"),
+        F.try_divide(F.sum(F.when(priced, F.col("price") * F.col("quantity"))), F.sum(F.when(priced, F.col("quantity")))).alias("avg_fill_price"),
+        F.max("event_time").alias("last_event_at"),
+        F.count_if(~F.coalesce(F.col("quantity") > 0, F.lit(False))).alias("bad"),
+        F.count_if(F.col("action") == "CANCEL").alias("cancels"), F.count_if(F.col("action") == "FILL").alias("fills"),
+    )
+    ordered, done = F.col("placed.quantity"), F.col("filled_quantity") + F.col("cancelled_quantity")
+    broken = F.col("placed").isNull() | (F.col("bad") > 0) | (done > ordered) | ((F.col("cancels") > 0) & (done < ordered))
+    status = (
+        F.when(broken, "BROKEN").when(F.col("filled_quantity") == ordered, "FILLED").when(F.col("cancels") > 0, "CANCELLED")
+        .when(F.col("fills") > 0, "PARTIAL").otherwise("OPEN")
+    )
+    return orders.select(
+        "order_id", "placed.trader_id", "placed.stock_symbol", "placed.order_type", "placed.quantity", F.col("placed.event_time").alias("placed_at"),
+        "filled_quantity", "cancelled_quantity", "avg_fill_price", "last_event_at", status.alias("status"),
+    )

@@ -63,9 +63,10 @@ def quality_report(staged: DataFrame) -> DataFrame:
 class QualityGateError(RuntimeError):
     """Raised by a strict report refresh when at least one data check fails.
 
-    ``failures`` holds the failing rows of the quality report.
+    ``failures`` holds the failing rows of the quality report, ``result`` what the job wrote all the same.
     """
 
-    def __init__(self, message: str, failures: DataFrame):
+    def __init__(self, message: str, failures: DataFrame, result: DataFrame | None = None):
         super().__init__(message)
         self.failures = failures
+        self.result = failures if result is None else result

@@ -22,6 +22,7 @@ from tradewatch.operators.reports import (
 )
 from tradewatch.plans.reporting import refresh_reports as run_refresh
 from tradewatch.plans.reporting import refresh_with_tier_changes
+from tradewatch.operators.tiers import extend_tier_history, tier_history
 from tradewatch.session import scratch_root
 from tradewatch.sources.tables import overwrite
 from tradewatch.sources.tables import read_trade_log as read_log
@@ -100,14 +101,16 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.checks
 
 
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Strict refresh; returns the failing checks that made the run fail (none on success).
 
-    The reports stay written when the gate fails; the raised error names the failing checks.
+    The reports stay written when the gate fails. With ``strict`` the error, which names the failing checks, is passed on.
     """
     try:
         result = run_refresh(spark, trade_log(spark, data_dir), scratch_root(spark, "reports"), strict=True)
     except QualityGateError as err:
+        if strict:
+            raise
         return err.failures
     return result.checks.filter(~F.col("passed"))
 
@@ -121,16 +124,25 @@ def repair_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired
 
 
-def risk_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_tier_changes(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Traders whose risk tier changed within the log's last week.
 
-    The list is returned even when data checks fail; ``refresh_with_tier_changes`` raises then.
+    The list is returned even when data checks fail, unless ``strict``; the error then carries it.
     """
     root = scratch_root(spark, "tier_changes")
     try:
         return refresh_with_tier_changes(spark, trade_log(spark, data_dir), root)
-    except QualityGateError:
-        return spark.read.parquet(f"{root}/risk_tier_changes")
+    except QualityGateError as err:
+        if strict:
+            raise
+        return err.result
+
+
+def risk_tier_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Which risk tier every trader and desk had when, after extending the history under ``root`` by the log's new runs."""
+    root = root or scratch_root(spark, "tier_history")
+    extend_tier_history(spark, trade_log(spark, data_dir), root)
+    return tier_history(spark, root)
 
 
 def desk_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,3 +103,10 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic as a stream and return the quarantined records with their reason."""
     root = ingest_topic_stream(spark, data_dir)
     return ingest.quarantined(spark, root).select("partition", "offset", "batch_id", "reason", "payload")
+
+
+def ingest_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert table of an ingest that drops records delivered again within a minute."""
+    root = scratch_root(spark, "deduplicated")
+    ingest.run_ingest(read_topic_stream(spark, table_path(data_dir, TOPIC_TABLE)), root, redelivery_seconds=60)
+    return read_table(spark, root, "flagged_trades")

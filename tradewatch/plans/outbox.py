@@ -54,8 +54,13 @@ def publish(trades: DataFrame, topic_root: str, topic: str, side_root: str | Non
     """
     write_topic_archive(encode_trades(trades), topic_root, topic)
     if side_root:
-        overwrite(labelled_notices(trades), f"{side_root}/labelled_trade_notices")
-        overwrite(feed_counts(trades), f"{side_root}/feed_summary")
+        write_side_outputs(trades, side_root)
+
+
+def write_side_outputs(trades: DataFrame, root: str) -> None:
+    """Write the notices for labelled trades and the feed counts under ``root``."""
+    overwrite(labelled_notices(trades), f"{root}/labelled_trade_notices")
+    overwrite(feed_counts(trades), f"{root}/feed_summary")
 
 
 def _published(spark: SparkSession, topic_root: str) -> DataFrame:

@@ -63,12 +63,12 @@ def refresh_reports(
     return RefreshResult(root, checks)
 
 
-def require_passed(checks: DataFrame) -> None:
-    """Raise QualityGateError, naming the failed checks, if there are any."""
+def require_passed(checks: DataFrame, result: DataFrame | None = None) -> None:
+    """Raise QualityGateError, naming the failed checks and carrying ``result``, if there are any."""
     failed = checks.filter(~F.col("passed"))
     names = [f"{r.check_name}({r.column_name})" for r in failed.collect()]
     if names:
-        raise QualityGateError("data checks failed: " + ", ".join(names), failed)
+        raise QualityGateError("data checks failed: " + ", ".join(names), failed, result)
 
 
 def refresh_with_tier_changes(spark: SparkSession, log: DataFrame, out_root: str, days: int = 7) -> DataFrame:
@@ -83,5 +83,6 @@ def refresh_with_tier_changes(spark: SparkSession, log: DataFrame, out_root: str
     result = refresh_reports(spark, log, out_root)
     path = f"{result.root}/risk_tier_changes"
     overwrite(tier_changes(earlier, result.table("mart_trader_risk")), path)
-    require_passed(result.checks)
-    return spark.read.parquet(path)
+    changes = spark.read.parquet(path)
+    require_passed(result.checks, changes)
+    return changes

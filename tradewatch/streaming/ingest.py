@@ -9,17 +9,17 @@ The ingest works in two steps:
    rewrites only its own partitions and landing is idempotent.
 2. Score. After the drain, every run with newly landed records is scored once from all of its
    landed trades, however many micro-batches they came in, and its partitions of raw_trades,
-   cleaned_trades and flagged_trades are replaced. A run that later receives more records is
+   cleaned_trades and flagged_trades are replaced, in all three at once. A run that later receives more records is
    scored again then. Statistics never mix runs; a late trade is scored with the run it arrives in.
 
 Progress lives in a streaming checkpoint under the same root as the tables, so a restart reads
-only new records. The three table writes are not one transaction; reports are refreshed after
-the ingest finishes.
+only new records. Readers of the tables see a run's latest complete version, wherever a writer stopped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +32,11 @@ from tradewatch.operators.decode import decode_payloads, payload_text
 from tradewatch.operators.rules import score_trades
 from tradewatch.schema import FLAGGED_TRADES_COLUMNS, RAW_TRADES_COLUMNS, TRADE_FIELDS
 from tradewatch.session import spread
-from tradewatch.sources.tables import clear_run, read_table, read_with_schema, table_location, write_runs
+from tradewatch.streaming.redelivery import drop_redeliveries
+from tradewatch.sources.tables import clear_run, publish_runs, published_runs, read_table, read_with_schema, table_location, write_runs
 
 LANDING = "_landing"
 QUARANTINE = "quarantine"
-SCORED_RUNS = "_scored_runs"
 CHECKPOINT = "_checkpoints/ingest"
 
 LANDING_SCHEMA = T.StructType(
@@ -64,13 +64,6 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
-SCORED_RUNS_SCHEMA = T.StructType(
-    [
-        T.StructField("scored_at", T.TimestampType()),
-        T.StructField("epoch_id", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
 #: Runs that are scored, kept in memory and written together.
 RUNS_AT_ONCE = 50
 
@@ -98,13 +91,17 @@ def _write_by_epoch(df: DataFrame, path: str, schema: T.StructType) -> None:
     )
 
 
-def land(records: DataFrame, root: str, epoch_id: int) -> list[int]:
+def land(records: DataFrame, root: str, epoch_id: int, redelivery_seconds: int | None = None) -> list[int]:
     """Step 1: land one micro-batch's decoded records, quarantine the rejected ones.
 
+    With ``redelivery_seconds``, records that repeat another within that time are dropped first.
+
     Returns the runs the micro-batch touched, found from the partition folders it wrote, so no
     step of a micro-batch lists or reads the landing history of other runs.
     """
     spark = records.sparkSession
+    if redelivery_seconds is not None:
+        records = drop_redeliveries(records, root, epoch_id, redelivery_seconds)
     decoded = decode_records(records).withColumn("epoch_id", F.lit(epoch_id).cast("long"))
     reason = rejection_reason()
     landed = standardize(decoded.withColumn("reason", reason)).withColumn(
@@ -150,9 +147,8 @@ def changed_runs(spark: SparkSession, root: str) -> list[int]:
     for found in fs.globStatus(pattern) or []:
         batch_id, epoch_id = (int(p.getName().split("=", 1)[1]) for p in (found.getPath().getParent(), found.getPath()))
         newest[batch_id] = max(epoch_id, newest.get(batch_id, -1))
-    marks = read_with_schema(spark, table_location(root, SCORED_RUNS), SCORED_RUNS_SCHEMA)
-    scored = {row["batch_id"]: row["epoch_id"] for row in marks.collect()}
-    return sorted(b for b, epoch in newest.items() if scored.get(b) is None or scored[b] < epoch)
+    scored = {batch_id: row["epoch_id"] for batch_id, row in published_runs(spark, root).items()}
+    return sorted(b for b, epoch in newest.items() if b not in scored or scored[b] < epoch)
 
 
 def _read_parts(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
@@ -190,10 +186,12 @@ def score_runs(
     batch_ids: list[int],
     config: RuleConfig = DEFAULT_RULES,
     processed_at: dt.datetime | None = None,
+    on_written: Callable[[str], None] = lambda name: None,
 ) -> None:
-    """Step 2: score whole runs from their landed trades and replace their table partitions.
+    """Step 2: score whole runs from their landed trades and replace them in all three tables at once.
 
     ingestion_timestamp is one processing time per run, never earlier than the run instant.
+    ``on_written`` is told the name of each table when its rows are written, before readers see them.
     """
     if not batch_ids:
         return
@@ -207,21 +205,20 @@ def score_runs(
     # The scored runs feed three writes; keep them (memory, spilling to disk) for those writes.
     # A lost executor recomputes its share from the landing table.
     scored = score_trades(stamped, config).persist(StorageLevel.MEMORY_AND_DISK)
+    published = published_runs(spark, root)
     try:
-        write_runs(scored.select(*RAW_TRADES_COLUMNS, "batch_id"), root, "raw_trades")
-        write_runs(scored, root, "cleaned_trades")
         flagged = scored.filter("is_flagged").select(*FLAGGED_TRADES_COLUMNS, "batch_id")
-        write_runs(flagged, root, "flagged_trades")
+        tables = {"raw_trades": scored.select(*RAW_TRADES_COLUMNS, "batch_id"), "cleaned_trades": scored, "flagged_trades": flagged}
+        for name, rows in tables.items():
+            write_runs(rows, root, name, published)
+            on_written(name)
         with_alerts = {row["batch_id"] for row in flagged.select("batch_id").distinct().collect()}
         for batch_id in set(batch_ids) - with_alerts:
-            clear_run(spark, root, "flagged_trades", batch_id)
+            clear_run(spark, root, "flagged_trades", batch_id, int(batch_id in published and published[batch_id]["slot"] == 0))
     finally:
         scored.unpersist()
     marks = epochs.groupBy("batch_id").agg(F.max("epoch_id").alias("epoch_id")).withColumn("scored_at", F.lit(processed_at).cast("timestamp"))
-    (
-        marks.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(table_location(root, SCORED_RUNS))
-    )
+    publish_runs(marks, root, published)
 
 
 def process_batch(records: DataFrame, root: str, config: RuleConfig = DEFAULT_RULES, epoch_id: int = 0) -> None:
@@ -231,10 +228,13 @@ def process_batch(records: DataFrame, root: str, config: RuleConfig = DEFAULT_RU
 
 
 def score_changed_runs(
-    spark: SparkSession, root: str, config: RuleConfig = DEFAULT_RULES, now: dt.datetime | None = None
+    spark: SparkSession, root: str, config: RuleConfig = DEFAULT_RULES, now: dt.datetime | None = None, before: int | None = None
 ) -> list[int]:
-    """Score every run with records that its tables lack, a bounded number of runs at a time."""
-    changed = changed_runs(spark, root)
+    """Score every run with records that its tables lack, in order and a bounded number of runs at a time.
+
+    With ``before``, that run and all later ones are left for the next time.
+    """
+    changed = [b for b in changed_runs(spark, root) if before is None or b < before]
     for i in range(0, len(changed), RUNS_AT_ONCE):
         score_runs(spark, root, changed[i : i + RUNS_AT_ONCE], config, processed_at=now)
     return changed
@@ -245,11 +245,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def run_ingest(stream: DataFrame, root: str, config: RuleConfig = DEFAULT_RULES) -> None:
+def run_ingest(stream: DataFrame, root: str, config: RuleConfig = DEFAULT_RULES, redelivery_seconds: int | None = None) -> None:
     """Drain the available records of a topic stream into the tables under ``root``, then stop.
 
     Micro-batches only land their records; the runs they touched are scored after the drain, and so
-    are runs that an interrupted ingest landed but did not score. Refuses to start when tables
+    are runs that an interrupted ingest landed but did not score.
+    """
+    drain(stream, root, redelivery_seconds)
+    score_changed_runs(stream.sparkSession, root, config)
+
+
+def drain(stream: DataFrame, root: str, redelivery_seconds: int | None = None) -> None:
+    """Land the available records of a topic stream under ``root``. Refuses to start when tables
     exist without the streaming checkpoint: a fresh checkpoint would restart at epoch 0 and
     land history again.
     """
@@ -258,13 +265,12 @@ def run_ingest(stream: DataFrame, root: str, config: RuleConfig = DEFAULT_RULES)
     if _exists(spark, table_location(root, LANDING)) and not _exists(spark, checkpoint):
         raise RuntimeError(f"tables under {root} exist without their ingest checkpoint {checkpoint}")
     query = (
-        stream.writeStream.foreachBatch(lambda df, epoch: land(df, root, epoch))
+        stream.writeStream.foreachBatch(lambda df, epoch: land(df, root, epoch, redelivery_seconds))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    score_changed_runs(spark, root, config)
 
 
 def replay_run(spark: SparkSession, root: str, batch_id: int, config: RuleConfig = DEFAULT_RULES) -> None:
