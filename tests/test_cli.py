@@ -51,5 +51,18 @@ def test_strict_report_fails_by_name_with_the_reports_written(spark, small_dir,
 
 
 def test_publish_appends_to_an_archive(spark, small_dir, tmp_path):
-    main(["publish", "--data", small_dir, "--archive", str(tmp_path / "topic")])
+    main(["publish", "--data", small_dir, "--archive", str(tmp_path / "topic"), "--side", str(tmp_path / "side")])
+    assert spark.read.parquet(str(tmp_path / "side" / "feed_summary")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "side" / "labelled_trade_notices")).count() > 0
     assert spark.read.parquet(str(tmp_path / "topic")).count() == spark.read.parquet(f"{small_dir}/trade_tickets.parquet").count()
+
+
+def test_jobs_with_failed_checks_write_their_result_and_fail(spark, small_dir, tmp_path):
+    import pytest
+
+    for job in ("quality_gate", "risk_tier_changes"):
+        with pytest.raises(SystemExit) as ended:
+            main(["run", job, "--data", small_dir, "--out", str(tmp_path / job)])
+        assert "unique" in str(ended.value.code)
+        assert spark.read.parquet(str(tmp_path / job)).columns
+    assert "merged_desk_reports" in available_jobs()

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same_rows
-from tradewatch.plans import desks, history, ingestion, outbox, reference_sql, streams, topic
+from tradewatch.plans import desks, drills, history, ingestion, market, orders, outbox, reference_sql, streams, topic
 
 JOBS = {
     "decode_trade_messages": topic.decode_trade_messages,
@@ -70,13 +70,19 @@ JOBS = {
     "repair_trade_log": history.repair_trade_log,
     "risk_tier_changes": history.risk_tier_changes,
     "publish_to_alerts": ingestion.publish_to_alerts,
+    "ingest_interrupted": drills.ingest_interrupted,
+    "score_against_history": market.score_against_history,
+    "case_market_impact": market.case_market_impact,
+    "risk_tier_history": history.risk_tier_history,
+    "order_lifecycle": orders.order_lifecycle,
 }
 
 # Jobs whose inputs carry the dirty shapes (broken payloads, wrong types, odd times).
 DIRTY = ["decode_trade_messages", "decode_failures", "clean_trades", "rejected_trades", "risk_score", "late_arrivals",
          "wash_pairs", "stg_trades", "int_trader_features", "rescore_trade_log", "quality_report",
          "trade_value_mismatches", "desk_spelling_variants", "spoof_then_fill",
-         "wash_pair_rule", "alert_cases", "spoofed_orders", "repair_trade_log", "risk_tier_changes"]
+         "wash_pair_rule", "alert_cases", "spoofed_orders", "repair_trade_log", "risk_tier_changes",
+         "score_against_history", "case_market_impact", "risk_tier_history", "order_lifecycle"]
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT_RULES, RuleConfig
 from tradewatch.operators.rules import RULE_COLUMNS, with_risk_score, with_rule_flags
 from tradewatch.operators.timeline import gather_before, reversed_time, trailing_mean
+from tradewatch.schema import columns_of
 from tradewatch.session import materialize
 from tradewatch.sources.tables import read_with_schema, table_location
 
 DAY = 86_400
 SUMMARIES = "symbol_summaries"
-SUMMARY_SCHEMA = "stock_symbol string, n_trades bigint, traders binary, sizes binary, batch_id bigint"
+SUMMARY_SCHEMA = columns_of(stock_symbol="string", n_trades="long", traders="binary", sizes="binary", batch_id="long")
 
 
 def score_against_history(
@@ -106,7 +107,5 @@ def rolling_symbol_activity(summaries: DataFrame, runs: int = 5) -> DataFrame:
     )
 
 
-def stored_summaries(spark, root: str) -> DataFrame:
-    from pyspark.sql.types import StructType
-
-    return read_with_schema(spark, table_location(root, SUMMARIES), StructType.fromDDL(SUMMARY_SCHEMA))
+def stored_summaries(spark: SparkSession, root: str) -> DataFrame:
+    return read_with_schema(spark, table_location(root, SUMMARIES), SUMMARY_SCHEMA)

@@ -9,17 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tradewatch.functions.grading import trader_tier
 from tradewatch.operators.reports import label_rate_pct, stage_trades
+from tradewatch.schema import columns_of
 from tradewatch.sources.tables import read_with_schema, table_location
 
 TOTALS, CHANGES = "tier_totals", "tier_changes"
 TRADER = ["trader_id", "trader_desk"]
-TOTALS_SCHEMA = StructType.fromDDL("run timestamp, trader_id string, trader_desk string, trades bigint, labelled bigint, through bigint")
-CHANGES_SCHEMA = StructType.fromDDL(
-    "trader_id string, trader_desk string, trader_risk_label string, valid_from timestamp, total_trades bigint, suspicious_rate_pct double, through bigint"
+TOTALS_SCHEMA = columns_of(run="timestamp", trader_id="string", trader_desk="string", trades="long", labelled="long", through="long")
+CHANGES_SCHEMA = columns_of(
+    trader_id="string", trader_desk="string", trader_risk_label="string", valid_from="timestamp", total_trades="long", suspicious_rate_pct="double",
+    through="long",
 )
 
 

@@ -600,3 +600,87 @@ names AS (SELECT DISTINCT key, first_value(trader_desk) OVER (PARTITION BY key O
 merged AS (SELECT stg.* REPLACE (name AS trader_desk) FROM stg LEFT JOIN names ON {_DESK_KEY} = key),
 profiles AS (""",
 ) + MART_TRADER_RISK_SQL.split(PROFILES_CTE)[1]
+
+_COUNTS = "SELECT * FROM (" + INGEST_REPLAY_SQL + ")"
+INGEST_INTERRUPTED_SQL = f"""
+SELECT 'finished' AS phase, * FROM ({_COUNTS})
+UNION ALL SELECT 'interrupted', * FROM ({_COUNTS}) WHERE batch_id < (SELECT max(batch_id) FROM ({_COUNTS}))"""
+
+SCORE_AGAINST_HISTORY_SQL = "WITH " + CLEANED_CTE + f""",
+repaired AS ({REPAIR_TRADE_LOG_SQL}),
+earlier AS (
+  SELECT trader_id, stock_symbol, quantity, price, epoch_us(trade_timestamp) AS t FROM cleaned
+  UNION ALL SELECT trader_id, upper(stock_symbol), quantity, price, epoch_us({event_time_sql('"timestamp"')}) FROM repaired WHERE {_VALID}
+), sizes AS (
+  SELECT c."partition", c."offset", avg(e.quantity) AS mean FROM cleaned c JOIN earlier e ON e.trader_id = c.trader_id
+    AND e.t >= epoch_us(c.trade_timestamp) - 2592000000000 AND e.t < epoch_us(c.trade_timestamp) GROUP BY ALL
+), prices AS (
+  SELECT c."partition", c."offset", avg(e.price) AS mean FROM cleaned c JOIN earlier e ON e.stock_symbol = c.stock_symbol
+    AND e.t >= epoch_us(c.trade_timestamp) - 604800000000 AND e.t < epoch_us(c.trade_timestamp) GROUP BY ALL
+), compared AS (
+  SELECT c.*, s.mean AS avg_trader_quantity, c.quantity / s.mean AS volume_spike_ratio, p.mean AS avg_stock_price,
+         abs(c.price - p.mean) / p.mean * 100 AS price_deviation_pct
+  FROM cleaned c LEFT JOIN sizes s USING ("partition", "offset") LEFT JOIN prices p USING ("partition", "offset")
+), ruled AS (
+  SELECT *, CAST(coalesce(volume_spike_ratio >= 5, false)::INT + (quantity >= 50000)::INT + coalesce(price_deviation_pct >= 20, false)::INT
+                 + coalesce(is_suspicious, false)::INT AS INTEGER) AS risk_score FROM compared
+)
+SELECT "partition", "offset", trade_id, avg_trader_quantity, volume_spike_ratio, avg_stock_price, price_deviation_pct, risk_score,
+       risk_score >= 1 AS is_flagged FROM ruled"""
+
+CASE_MARKET_IMPACT_SQL = "WITH cases AS (SELECT * FROM (" + ALERT_CASES_SQL + ") WHERE opened_at IS NOT NULL)," + CLEANED_CTE + """,
+market AS (SELECT * FROM cleaned WHERE trade_timestamp IS NOT NULL),
+volume AS (
+  SELECT c.trader_id, c.stock_symbol, c.opened_at, CAST(sum(m.quantity) AS BIGINT) AS market_quantity,
+         CAST(sum(m.quantity) FILTER (WHERE m.trader_id = c.trader_id) AS DOUBLE) * 100 / sum(m.quantity) AS trader_share_pct
+  FROM cases c JOIN market m ON m.stock_symbol = c.stock_symbol
+    AND epoch_us(m.trade_timestamp) BETWEEN epoch_us(c.opened_at) - 1800000000 AND epoch_us(c.last_alert_at) + 1800000000 GROUP BY ALL
+), before AS (
+  SELECT c.trader_id, c.stock_symbol, c.opened_at, max_by(m.price, (epoch_us(m.trade_timestamp), m."partition", m."offset")) AS price_before
+  FROM cases c JOIN market m ON m.stock_symbol = c.stock_symbol AND m.trade_timestamp < c.opened_at GROUP BY ALL
+), after AS (
+  SELECT c.trader_id, c.stock_symbol, c.opened_at, min_by(m.price, (epoch_us(m.trade_timestamp), m."partition", m."offset")) AS price_after
+  FROM cases c JOIN market m ON m.stock_symbol = c.stock_symbol AND m.trade_timestamp > c.last_alert_at GROUP BY ALL
+)
+SELECT trader_id, stock_symbol, opened_at, last_alert_at, market_quantity, trader_share_pct, price_before, price_after,
+       (price_after - price_before) / price_before * 100 AS price_change_pct
+FROM cases JOIN volume USING (trader_id, stock_symbol, opened_at) LEFT JOIN before USING (trader_id, stock_symbol, opened_at)
+LEFT JOIN after USING (trader_id, stock_symbol, opened_at)"""
+
+RISK_TIER_HISTORY_SQL = "WITH " + STAGED_CTE + f""",
+runs AS (
+  SELECT trader_id, trader_desk, ingestion_timestamp AS run, count(*) AS n, count(*) FILTER (WHERE is_suspicious) AS labelled FROM stg GROUP BY ALL
+), so_far AS (
+  SELECT trader_id, trader_desk, run, CAST(sum(n) OVER w AS BIGINT) AS total_trades, CAST(sum(labelled) OVER w AS DOUBLE) AS total_labelled
+  FROM runs WINDOW w AS (PARTITION BY trader_id, trader_desk ORDER BY run)
+), rated AS (SELECT *, {_round2_binary("total_labelled * 100.0 / total_trades")} AS rate FROM so_far),
+graded AS (
+  SELECT *, CASE WHEN rate >= 20 THEN 'HIGH RISK' WHEN rate >= 10 THEN 'MEDIUM RISK' WHEN rate >= 5 THEN 'LOW RISK' ELSE 'CLEAN' END AS tier FROM rated
+), changed AS (
+  SELECT * FROM (SELECT *, lag(tier) OVER (PARTITION BY trader_id, trader_desk ORDER BY run) AS was FROM graded) WHERE tier IS DISTINCT FROM was
+)
+SELECT trader_id, trader_desk, tier AS trader_risk_label, run AS valid_from, lead(run) OVER (PARTITION BY trader_id, trader_desk ORDER BY run) AS valid_to,
+       total_trades, rate AS suspicious_rate_pct FROM changed"""
+
+ORDER_LIFECYCLE_SQL = """
+WITH sent AS (SELECT * EXCLUDE (event_id), min(event_id) AS event_id FROM order_events GROUP BY ALL),
+events AS (
+  SELECT * REPLACE (upper(action) AS action, upper(order_type) AS order_type, upper(stock_symbol) AS stock_symbol)
+  FROM sent WHERE upper(action) IN ('NEW', 'FILL', 'CANCEL')
+), placed AS (
+  SELECT * FROM events WHERE action = 'NEW' QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_time, event_id) = 1
+), summed AS (
+  SELECT order_id, CAST(coalesce(sum(quantity) FILTER (WHERE action = 'FILL'), 0) AS BIGINT) AS filled_quantity,
+         CAST(coalesce(sum(quantity) FILTER (WHERE action = 'CANCEL'), 0) AS BIGINT) AS cancelled_quantity,
+         sum(price * quantity) FILTER (WHERE action = 'FILL' AND price IS NOT NULL AND quantity > 0)
+           / sum(quantity) FILTER (WHERE action = 'FILL' AND price IS NOT NULL AND quantity > 0) AS avg_fill_price,
+         max(event_time) AS last_event_at, bool_or(quantity IS NULL OR quantity <= 0) AS bad,
+         bool_or(action = 'CANCEL') AS cancelled, bool_or(action = 'FILL') AS filled
+  FROM events GROUP BY order_id
+)
+SELECT s.order_id, p.trader_id, p.stock_symbol, p.order_type, p.quantity, p.event_time AS placed_at, s.filled_quantity, s.cancelled_quantity,
+       s.avg_fill_price, s.last_event_at,
+       CASE WHEN p.event_id IS NULL OR bad OR filled_quantity + cancelled_quantity > p.quantity
+                 OR cancelled AND filled_quantity + cancelled_quantity < p.quantity THEN 'BROKEN'
+            WHEN filled_quantity = p.quantity THEN 'FILLED' WHEN cancelled THEN 'CANCELLED' WHEN filled THEN 'PARTIAL' ELSE 'OPEN' END AS status
+FROM summed s LEFT JOIN placed p USING (order_id)"""

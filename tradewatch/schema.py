@@ -12,6 +12,15 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+
+def columns_of(**types: str) -> StructType:
+    """A schema from column names and Spark's type names, such as trades="long"."""
+    schema = StructType()
+    for name, kind in types.items():
+        schema.add(name, kind)
+    return schema
+
+
 # The twelve fields of one trade, in the order the sender writes them.
 TRADE_FIELDS = [
     ("trade_id", StringType()),

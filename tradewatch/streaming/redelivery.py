@@ -7,16 +7,16 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tradewatch.config import DEFAULT_RULES
 from tradewatch.operators.monitoring import record_digest
 from tradewatch.operators.stats import broadcast_if_small
+from tradewatch.schema import columns_of
 from tradewatch.session import materialize
 from tradewatch.sources.tables import read_with_schema, table_location
 
 RECENT = "_recent"
-RECENT_SCHEMA = StructType.fromDDL("digest string, t bigint")
+RECENT_SCHEMA = columns_of(digest="string", t="long")
 ARRIVAL = ["digest", "t", "partition", "offset"]
 
 
