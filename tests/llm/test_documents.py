@@ -67,6 +67,9 @@ def test_repeated_passages_match_brute_force(spark):
     found = by_id(repeated_passages.remove_repeated_passages(cut))
     assert {i: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for i, r in found.items()} == expected
     assert any(0 < e[1] < e[0] for e in expected.values())
+    runs = spark.createDataFrame([(i, bytearray(texts[i]), r["removed"]) for i, r in found.items()], "doc_id long, text binary, removed string")
+    rest = runs.select("doc_id", F.sha2(repeated_passages.cut_out(F.col("text"), F.col("removed")), 256)).collect()
+    assert all(found[i]["kept_sha256"] == digest for i, digest in rest)
 
 
 def test_encoding_matches_the_tokenizers_library(spark):
@@ -101,6 +104,8 @@ def test_personal_data_is_found_and_masked():
     assert [text[a:b] for a, _, b in base] == ["x.y@mail.example.com", "+44 20 7946 0958", "192.0.2.7"]
     assert personal_data.mask(text, spans) == "Mail <email>, call <phone> or <phone>; host <ip>, not 300.1.2.3 or 2024-01-15."
     assert personal_data.all_spans(None, model) == ([], [])
+    assert model.spans("2024-01-15 2024-01-16") == model.spans("4539578763621487") == []
+    assert model.spans("212-555-0100") == [(0, 3, 12)]
 
 
 def test_frequent_personal_data_does_not_crowd_out_other_kinds(spark, monkeypatch):

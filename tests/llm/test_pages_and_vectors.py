@@ -58,6 +58,35 @@ def test_a_short_opening_part_of_its_own_stays():
     assert len(html_content.main_text(page).split("\n")) == 21
 
 
+@pytest.mark.parametrize("wrap", ["<div class='story'>{}</div>", "{}"])
+def test_a_note_on_the_author_does_not_replace_many_short_paragraphs(wrap):
+    lines = [f"Short line {i}, told well." for i in range(12)]
+    note = "<section><h3>About the author</h3><p>" + "Jo Writer lives by the sea, with two cats. " * 5 + "</p></section>"
+    body = wrap.format("".join(f"<p>{line}</p>" for line in lines))
+    assert html_content.main_text(f"<html><body>{body}{note}</body></html>") == "\n".join(lines)
+
+
+def test_unlisted_asides_inside_an_article_go_by_their_ratio():
+    lines = [f"Section {i}: the committee met again, and it discussed the budget at length, with care." for i in range(6)]
+    asides = ("<div class='adbox'>Buy now! Cheap boots.</div><section id='discussion'><div><b>Ann</b><p>Nice read!</p></div><div><b>Bob</b><p>I disagree.</p></div></section>"
+              "<div class='mailing-list'>Get our letters.</div>")
+    table = "<div class='numbers'><table><tr><td>1</td><td>2</td></tr></table></div>"
+    page = f"<article><div class='lead'>In short</div>{''.join(f'<p>{line}</p>' for line in lines)}{table}{asides}</article>"
+    assert html_content.main_text(page).split("\n") == ["In short", *lines, "1", "2"]
+
+
+def test_the_dictionary_sample_does_not_grow_with_the_tasks(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(web_archive, "train_dictionary", lambda payloads: seen.append(len(payloads)) or b"")
+    pages = spark.range(6_000).selectExpr("id as page_id", "'u' as url", "concat('page ', id) as html").unionAll(
+        spark.createDataFrame([(None, "u", "no id")], "page_id long, url string, html string"))
+    for tasks in (1, 40):
+        folder = web_archive.archive_folder(spark)
+        archives = web_archive.write_archives(pages.repartition(tasks), folder, max_samples=100)
+        assert web_archive.read_archives(spark, archives, folder).count() == 6_000
+    assert all(50 < n < 160 for n in seen)
+
+
 def test_archives_round_trip_with_revisits(spark):
     long = "<p>é" + "x" * 1000
     rows = [(1, "http://a.example/", long), (2, None, long), (3, "http://b.example/ c", None), (4, "u", "short"), (5, "u", "short"), (6, "", long + "y")]

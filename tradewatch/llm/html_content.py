@@ -193,17 +193,43 @@ def main_text(html: str | None) -> str:
     total = sum(len(blocks[i][1]) for i in chosen)
     named = [e for e, w in weight.items() if e[1] in MAIN and 2 * w >= total]
     if named:
-        holder = min(named)
-        return "\n".join(text for chain, text, _ in blocks if holder in chain)
+        return "\n".join(blocks[i][1] for i in _inside(blocks, min(named), chosen))
     holders = {e: w for e, w in weight.items() if e[1] not in RUNNING}
     holder, common = (max((e for e, w in holders.items() if w >= share * total), default=None) for share in (0.9, 1))
     if common and common[1] not in PAGE and not any(2 * linked > len(text) for chain, text, linked in blocks if common in chain and holder not in chain):
         holder = common  # it adds no menu, so a short part beside the longest one belongs to the text
     if holder and holder[1] not in PAGE:
+        # Many short paragraphs outweigh one long one beside them, such as a note on the author.
+        sizes: dict[tuple[int, str], int] = defaultdict(int)
+        for chain, text, linked in blocks:
+            for element in chain:
+                sizes[element] += max(len(text) - linked, 0) * (holder not in chain)
+        apart = {e: n for e, n in sizes.items() if e[1] not in RUNNING and e[1] not in PAGE and not any(holder in chain and e in chain for chain, _, _ in blocks)}
+        own = sum(len(text) - linked for chain, text, linked in blocks if holder in chain)
+        larger = max(apart, key=lambda e: (apart[e], e), default=None)
+        loose = [(text, linked) for chain, text, linked in blocks if 2 * linked <= len(text) and all(tag in RUNNING or tag in PAGE for _, tag in chain)]
+        if sum(len(text) - linked for text, linked in loose) > max(own, apart.get(larger, 0)):
+            return "\n".join(text for text, _ in loose)
+        if larger and apart[larger] > own:
+            holder = larger
         return "\n".join(text for chain, text, _ in blocks if holder in chain)
     return "\n".join(blocks[i][1] for i in _below_body(blocks, chosen))
 
 
+def _inside(blocks: list, holder: tuple[int, str], chosen: np.ndarray) -> list[int]:
+    """Places of the blocks in an article, without parts of it that are unlike the rest.
+
+    Such a part follows main text, is a division of its own without a heading, list, table or other running text but
+    paragraphs, and none of its tag paths passes the threshold: an advert or a row of replies.
+    """
+    within = [i for i, (chain, _, _) in enumerate(blocks) if holder in chain]
+    content = [i for i in chosen if holder in blocks[i][0]]
+    common = max(e for e in blocks[content[0]][0] if all(e in blocks[i][0] for i in content))
+    part = {i: next((e for e in blocks[i][0] if e > common and e[1] not in RUNNING), None) for i in within if common in blocks[i][0]}
+    kept = {part[i] for i in content} | {part[i] for i in part if i < content[0] or any(tag in RUNNING and tag != "p" for _, tag in blocks[i][0])}
+    return [i for i in within if part.get(i) is None or part[i] in kept]
+
+
 def _below_body(blocks: list, chosen: np.ndarray) -> list[int]:
     """Places of the main text's blocks where only the body holds all of it.
 

@@ -23,7 +23,7 @@ from tradewatch.session import materialize
 # ASCII letters and digits and everything beyond ASCII, in UTF-8.
 _TERM, _GAP = re.compile(rb"[0-9a-z\x80-\xff]+"), re.compile(rb"[^0-9a-z\x80-\xff]")
 _PIECE = 1 << 20
-#: Documents in a tree's leaf, nodes in a parent, and term occurrences that a tree holds at most beside one document.
+#: Documents in a tree's leaf, nodes below a parent in both trees, and term occurrences that a tree holds at most beside one document.
 LEAF, FAN_OUT, TREE_TERMS = 64, 8, 2_000_000
 
 
@@ -70,19 +70,21 @@ class QueryTree:
     """
 
     levels: list[np.ndarray]
+    leaf: int
+    fan_out: int
 
     @classmethod
-    def build(cls, weights: np.ndarray) -> QueryTree:
+    def build(cls, weights: np.ndarray, leaf: int, fan_out: int) -> QueryTree:
         levels = [weights]
         while len(levels[-1]) > 1:
-            levels.append(np.maximum.reduceat(levels[-1], np.arange(0, len(levels[-1]), FAN_OUT)))
-        return cls(levels)
+            levels.append(np.maximum.reduceat(levels[-1], np.arange(0, len(levels[-1]), fan_out)))
+        return cls(levels, leaf, fan_out)
 
     def weakest(self, scores: np.ndarray) -> list[np.ndarray]:
         """The smallest of the queries' scores below each node, by level."""
         found = [scores]
         for level in self.levels[1:]:
-            found.append(np.minimum.reduceat(found[-1], np.arange(0, len(found[-1]), FAN_OUT)))
+            found.append(np.minimum.reduceat(found[-1], np.arange(0, len(found[-1]), self.fan_out)))
         return found
 
 
@@ -112,7 +114,7 @@ class BestDocuments:
         """Score documents, given the positions in ``ids``, terms and values of all their postings."""
         if not len(doc):
             return
-        n_terms, weights = self.tree.levels[0].shape[1], self.tree.levels[0]
+        n_terms, weights, leaf, fan_out = self.tree.levels[0].shape[1], self.tree.levels[0], self.tree.leaf, self.tree.fan_out
         # Documents whose most telling term is the same lie side by side, which keeps the maxima tight.
         telling = np.full(len(ids), -1)
         by_weight = np.argsort(weights.max(axis=0)[term] * value, kind="stable")
@@ -121,9 +123,9 @@ class BestDocuments:
         place = np.empty(len(ids), np.int64)
         place[order] = np.arange(len(ids))
         ids, docs = ids[order], Level.build(len(ids), place[doc], term, value, n_terms)
-        levels = [docs.above(LEAF, n_terms)]
+        levels = [docs.above(leaf, n_terms)]
         while len(levels[-1]) > 1:
-            levels.append(levels[-1].above(FAN_OUT, n_terms))
+            levels.append(levels[-1].above(fan_out, n_terms))
 
         def visit(level: int, node: int, query_level: int, queries: np.ndarray) -> None:
             tree = levels[level]
@@ -134,7 +136,7 @@ class BestDocuments:
             if not len(queries):
                 return
             if not level and not query_level:
-                first, last = node * LEAF, min((node + 1) * LEAF, len(ids))
+                first, last = node * leaf, min((node + 1) * leaf, len(ids))
                 part = slice(docs.starts[first], docs.starts[last])
                 dense = np.zeros((last - first, len(terms)))
                 row = np.repeat(np.arange(last - first), np.diff(docs.starts[first : last + 1]))
@@ -142,9 +144,9 @@ class BestDocuments:
                 self.offer(queries, ids[first:last], weights[np.ix_(queries, terms)] @ dense.T)
                 return
             if query_level:
-                below = (queries[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
+                below = (queries[:, None] * fan_out + np.arange(fan_out)).ravel()
                 queries = below[below < len(self.tree.levels[query_level - 1])]
-            children = range(node * FAN_OUT, min((node + 1) * FAN_OUT, len(levels[level - 1]))) if level else [node]
+            children = range(node * fan_out, min((node + 1) * fan_out, len(levels[level - 1]))) if level else [node]
             for child in children:
                 visit(max(level - 1, 0), child, max(query_level - 1, 0), queries)
 
@@ -183,7 +185,7 @@ def _search_block(docs: DataFrame, block: list, k: int, doc_id: str, text: str)
     for i, row in enumerate(block):
         own = [vocabulary[bytes(t)] for t in row["terms"]]
         weights[i, own] = weight[own]
-    shared = spark.sparkContext.broadcast(QueryTree.build(weights))
+    shared = spark.sparkContext.broadcast(QueryTree.build(weights, LEAF, FAN_OUT))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best = BestDocuments(shared.value, k)

@@ -29,6 +29,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _QUAD = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
+# The usual groups of a phone number: area, three and four digits.
+_IN_GROUPS = re.compile(r"(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3}[ .-][0-9]{4}")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ISLAND = re.compile(r"(?<!\S)\S*[0-9@]\S*(?: \S*[0-9@]\S*)*")
 _PIECE = re.compile(r"[0-9]+|[^\W\d_]+|\S| ")
@@ -69,15 +71,22 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def _is_plain(stretch: str) -> bool:
+    """Digits and signs that are no personal data in any spelling: too few or too many digits for most phone numbers, and no card number."""
+    n = len(digits := digits_of(stretch))
+    return "@" not in stretch and (7 <= n < 10 or n > 15) and not (14 <= n <= 19 and passes_luhn(digits))
+
+
 def _features(span: str, before: str, after: str) -> list[float]:
     """What a whole candidate span looks like, with the characters beside it."""
     n, groups = len(digits_of(span)), len(re.findall(r"[0-9]+", span))
+    card = 14 <= n <= 19 and passes_luhn(digits_of(span))
     address = bool(re.fullmatch(r"[\w.%+-]+@[\w-]+(\.[\w-]+)+", span))
     return [
         1, before.isalnum() or after.isalnum() or before in "@._-+" and before != "" or after == "@", address,
-        not address and any(c.isalpha() or c == "@" for c in span), span[0] == "+", _is_quad(span), 10 <= n <= 15, 14 <= n <= 19, n < 10 or n > 19,
+        not address and any(c.isalpha() or c == "@" for c in span), span[0] == "+", _is_quad(span), 10 <= n <= 15, card, n < 10 or n > 15 and not card,
         groups == 1, groups > 5, 10 <= n <= 15 and 2 <= groups <= 5, not (span[0].isalnum() or span[0] in "+("), not span[-1].isalnum(), not address and bool(re.search(r"[^\w ().+-]|\.[^.]*$", span)),
-        span.count("(") != span.count(")"), bool(re.search(r"\([0-9]+\)", span)), len(span) > n + 2 * groups + 2,
+        span.count("(") != span.count(")"), bool(re.search(r"\([0-9]+\)", span)), len(span) > n + 2 * groups + 2, bool(_IN_GROUPS.fullmatch(span)),
     ]
 
 
@@ -152,23 +161,28 @@ def _gradient(weights: np.ndarray, ends: list[int], segments: np.ndarray, rows:
     return rows.T @ (seen - chance)
 
 
-def fit_segment_model(examples: list[str], steps: int = 200, rate: float = 0.5, penalty: float = 0.001, max_shapes: int = 400) -> SegmentModel | None:
+def fit_segment_model(examples: list[str], steps: int = 200, rate: float = 0.5, penalty: float = 0.001, max_shapes: int = 400, max_plain: int = 40) -> SegmentModel | None:
     """Maximum likelihood on stretches of text, labelled by the fixed patterns.
 
     A stretch counts if the patterns label it without overlaps. Each phone number is also shown without
-    its country code and each card number in groups of four, and ``PLAIN_NUMBERS`` are shown as no personal data. Stretches of one
-    shape count once. At most ``max_shapes`` shapes are used, from each kind in turn, so that none is crowded out.
+    its country code, as it is and with hyphens, and each card number in groups of four. Other numbers of the texts, and ``PLAIN_NUMBERS``, are shown as no personal data. Stretches of one
+    shape count once. At most ``max_plain`` shapes of other numbers and ``max_shapes`` of personal data are used, the latter from each kind in turn, so that none is crowded out.
     None without a labelled stretch.
     """
     shapes: dict[str, tuple[str, list[Span]]] = {}
+    plain: dict[str, str] = {}
     for text in examples:
         spans = pattern_spans(text)
+        if not spans and _is_plain(text):
+            plain.setdefault(re.sub("[a-z]+", "a", re.sub("[0-9]", "9", text.lower())), text)
         if not spans or any(a[2] > b[0] for a, b in zip(spans, spans[1:])):
             continue
         shown = [(text, spans)]
         if len(spans) == 1 and spans[0][1] == 3 and (m := re.match(r"\+[0-9]+ ", text[spans[0][0] :])):
             start, _, end = spans[0]
-            shown.append((text[:start] + text[start + m.end() :], [(start, 3, end - m.end())]))
+            own = text[start + m.end() : end]
+            for spelling in (own, re.sub("[ ().]+", "-", own).strip("-")):
+                shown.append((text[:start] + spelling + text[end:], [(start, 3, start + len(spelling))]))
         if len(spans) == 1 and spans[0][1] == 2 and text[slice(*spans[0][::2])].isdecimal():
             start, _, end = spans[0]
             grouped = " ".join(re.findall("[0-9]{1,4}", text[start:end]))
@@ -180,7 +194,7 @@ def fit_segment_model(examples: list[str], steps: int = 200, rate: float = 0.5,
     by_kind = [[shape for shape, (_, spans) in shapes.items() if any(k == kind for _, k, _ in spans)] for kind in range(len(KINDS))]
     in_turn = dict.fromkeys(shape for turn in zip_longest(*by_kind) for shape in turn if shape)
     prepared = []
-    for text, spans in [*(shapes[shape] for shape in list(in_turn)[:max_shapes]), *((t, []) for t in PLAIN_NUMBERS)]:
+    for text, spans in [*(shapes[shape] for shape in list(in_turn)[:max_shapes]), *((t, []) for t in [*PLAIN_NUMBERS, *list(plain.values())[:max_plain]])]:
         ends, segments, rows = _segments(text)
         place = {end: k for k, end in enumerate(ends)}
         if len(segments) and len(ends) < 100:
@@ -195,17 +209,20 @@ def fit_segment_model(examples: list[str], steps: int = 200, rate: float = 0.5,
 
 
 def train_segment_model(docs: DataFrame, text: str = "text", max_examples: int = 4_000) -> SegmentModel | None:
-    """Fit on at most ``max_examples`` different stretches of each kind of personal data, chosen by their hash."""
+    """Fit on at most ``max_examples`` different stretches of each kind of personal data and of other numbers, chosen by their hash."""
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             short = {m[0] for t in batch["text"] if t for m in _ISLAND.finditer(t) if m.end() - m.start() < 80}
-            yield pd.DataFrame(sorted({(s, kind) for s in short for _, kind, _ in pattern_spans(s)}), columns=["stretch", "kind"]).astype({"kind": int})
+            kinds = {(s, kind) for s in short for kind in {k for _, k, _ in pattern_spans(s)} or ({len(KINDS)} if _is_plain(s) else ())}
+            yield pd.DataFrame(sorted(kinds), columns=["stretch", "kind"]).astype({"kind": int})
 
     found = docs.select(F.col(text).cast("string").alias("text")).mapInPandas(stretches, "stretch string, kind long").distinct()
-    found = materialize(found.withColumn("order", F.xxhash64("stretch")))
-    chosen = [found.filter(F.col("kind") == kind).orderBy("order", "stretch").limit(max_examples).collect() for kind in range(len(KINDS))]
-    return fit_segment_model([row["stretch"] for rows in chosen for row in rows])
+    found = materialize(found.withColumn("order", F.pmod(F.xxhash64("stretch"), F.lit(1 << 30))))
+    sizes = {row["kind"]: row["count"] for row in found.groupBy("kind").count().collect()}
+    # Every task sends its smallest hashes, so the rest is left out before: about twice as many as needed remain.
+    few = [found.filter((F.col("kind") == kind) & (F.col("order") < (2 * max_examples << 30) // n)) for kind, n in sorted(sizes.items())]
+    return fit_segment_model([row["stretch"] for rows in few for row in rows.orderBy("order", "stretch").limit(max_examples).collect()])
 
 
 def all_spans(text: str | None, model: SegmentModel | None) -> tuple[list[Span], list[Span]]:

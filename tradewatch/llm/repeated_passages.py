@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewatch.llm.wordhash import HashedText
@@ -58,22 +58,42 @@ def _runs(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(find, "doc long, tag long, core long, whole long, first int, last int")
 
 
-def _without(data: bytes, starts: np.ndarray) -> tuple[int, int, str]:
-    """(bytes removed, removed runs, digest of the rest) when the passages at ``starts`` go."""
+def _without(data: bytes, starts: np.ndarray) -> tuple[int, int, str, str]:
+    """(bytes removed, removed runs, digest of the rest, where the runs lie) when the passages at ``starts`` go."""
     change = np.zeros(len(data) + 1, np.int64)
     np.add.at(change, starts, 1)
     np.add.at(change, starts + LENGTH, -1)
     gone = np.cumsum(change[:-1]) > 0
     kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-    return int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest()
+    edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0))
+    removed = ",".join(f"{start}:{end}" for start, end in edges.reshape(-1, 2))
+    return int(gone.sum()), len(edges) // 2, hashlib.sha256(kept).hexdigest(), removed
+
+
+def cut_out(text: Column, removed: Column) -> Column:
+    """The UTF-8 bytes of ``text`` without the runs that ``removed`` lists as remove_repeated_passages does; null for a null text.
+
+    A run can begin or end inside a character, so the rest need not be valid UTF-8.
+    """
+
+    @F.pandas_udf("binary")
+    def cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
+        kept = []
+        for data, spans in zip(texts, runs):
+            edges = [0, *(int(n) for span in (spans or "").split(",") if span for n in span.split(":")), None]
+            kept.append(None if data is None else b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
+        return pd.Series(kept, dtype=object)
+
+    return cut(text.cast("binary"), removed)
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) per row of ``docs``.
+    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, removed) per row of ``docs``.
 
     A byte is removed if a ``LENGTH``-byte string that covers it also starts anywhere else, in any text or
     in the same one; strings may overlap and are judged on the input. n_spans counts the removed
-    runs and kept_sha256 is the digest of the other bytes, joined. A null text counts as empty.
+    runs and kept_sha256 is the digest of the other bytes, joined. removed lists the runs as "start:end", joined by commas, in bytes
+    with the end exclusive; ``cut_out`` applies it to the text. A null text counts as empty. Null and repeated ids stay, a row each.
     """
     missing = -(1 << 63)
     source = docs.select(
@@ -103,12 +123,12 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                 sure, compared = places(lambda m: m["repeated"]), places(lambda m: m["compared"])
                 hashes = HashedText(data).slices(compared, compared + LENGTH).view(np.int64) if len(compared) else None
                 asks = any(not m["repeated"] for m in own)
-                done = (None, None, None) if asks else _without(data, sure)
+                done = (None,) * 4 if asks else _without(data, sure)
                 rows.append((doc, tag, len(data), *done, data if asks else None, sure.astype(np.int32) if asks else None, compared.astype(np.int32), hashes))
-            columns = ["doc", "tag", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text", "sure", "places", "hashes"]
+            columns = ["doc", "tag", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed", "text", "sure", "places", "hashes"]
             yield pd.DataFrame(rows, columns=columns).astype({"n_removed": "Int64", "n_spans": "Int64"})
 
-    result = "doc long, tag long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    result = "doc long, tag long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed string"
     settled = materialize(
         source.join(marks, "doc", "left").mapInPandas(settle, result + ", text binary, sure array<int>, places array<int>, hashes array<long>")
     )
@@ -123,10 +143,10 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
             for row in batch.itertuples(index=False):
                 more = np.array([] if row.more is None else row.more, int)
                 rows.append((row.doc, row.tag, row.n_bytes, *_without(row.text, np.union1d(np.array(row.sure, int), more))))
-            yield pd.DataFrame(rows, columns=["doc", "tag", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            yield pd.DataFrame(rows, columns=["doc", "tag", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed"])
 
     pending = settled.filter("text is not null").select("doc", "tag", "n_bytes", "text", "sure").join(found, ["doc", "tag"], "left")
-    rest = settled.filter("text is null").select("doc", "tag", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    rest = settled.filter("text is null").select("doc", "tag", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed")
     return rest.unionByName(pending.mapInPandas(finish, result)).select(
-        F.when(F.col("doc") != missing, F.col("doc")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256"
+        F.when(F.col("doc") != missing, F.col("doc")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed"
     )

@@ -117,13 +117,15 @@ def write_archives(pages: DataFrame, folder: str, max_samples: int = 1_000, leve
     """Write (page_id, url, html) as archives under ``folder`` and return their table (path, n_records).
 
     The payload is the html in UTF-8; null counts as empty. Of pages with equal payloads of at least
-    1,000 bytes the one with the largest id is the response and the others are revisits of it.
-    The dictionary is trained on ``max_samples`` pages. Tasks write files of unique names, and only
+    1,000 bytes the one with the largest id is the response and the others are revisits of it. Rows that repeat
+    that id are responses too; rows without an id can't be named in a record and are left out.
+    The dictionary is trained on about ``max_samples`` pages, however many tasks read them. Tasks write files of unique names, and only
     those of tasks that succeeded are in the table, so a lost or repeated task leaves no wrong record.
     ``folder`` may lie in any store that pyarrow writes to, and must be shared by all executors.
     """
-    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
-    samples = pages.select(F.xxhash64("page_id").alias("order"), F.substring("payload", 1, 20_000).alias("payload")).orderBy("order").limit(max_samples)
+    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")).filter("page_id is not null")
+    chance = F.pmod(F.xxhash64("page_id", F.monotonically_increasing_id()), F.lit(1 << 30))
+    samples = pages.filter(chance < (max_samples << 30) // max(pages.count(), 1)).select(F.substring("payload", 1, 20_000).alias("payload"))
     header = train_dictionary([bytes(row["payload"]) for row in samples.collect() if row["payload"]])
     digests = pages.filter(F.octet_length("payload") >= 1000).groupBy(F.sha1("payload").alias("digest"))
     repeated = materialize(digests.agg(F.max("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
