@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradewatch.operators.stats import join_spread
 from tradewatch.session import materialize
 
 WASH_PAIR_COLUMNS = [
@@ -138,7 +139,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Iterative min-label propagation over the link list: each round every node takes the
     smallest label among itself and its neighbours, then labels are short-cut by taking the
     label of their label. Each round's labels are checkpointed, which bounds the lineage; the
-    loop ends when no label changes, so the answer is exact.
+    loop ends when no label changes, so the answer is exact. Nodes with very many links and labels of very large
+    groups are spread over many tasks.
     """
     both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both)
@@ -148,14 +150,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
     )
     while True:
-        offered = both.join(labels, both["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label")
-        )
-        merged = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        hop = merged.alias("m").join(
-            merged.alias("l"), F.col("m.label") == F.col("l.node"), "left"
-        ).select(F.col("m.node").alias("node"), F.least(F.col("m.label"), F.coalesce(F.col("l.label"), F.col("m.label"))).alias("label"))
-        updated = materialize(hop)
+        offered = join_spread(both, labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
+        merged = materialize(offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")))
+        further = merged.select(F.col("node").alias("label"), F.col("label").alias("next")).filter("next < label")
+        updated = materialize(join_spread(merged, further, "label", "left").select("node", F.coalesce("next", "label").alias("label")))
         changed = updated.join(labels, "node").filter(updated["label"] != labels["label"]).limit(1).count()
         labels = updated
         if changed == 0:

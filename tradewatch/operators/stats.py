@@ -27,6 +27,23 @@ def attach_group_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str], m
     return rows.join(broadcast_if_small(stats, max_broadcast_rows), on=cond, how="left").drop(*renamed)
 
 
+def join_spread(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", copies: int = 64, least: int = 500) -> DataFrame:
+    """Join a ``lookup`` with unique keys to rows, however many of them share a key.
+
+    Keys of more than a thousandth of all rows (and of more than ``least``) are dealt over ``copies`` tasks, and only their
+    lookup rows are copied. ``rows`` is counted first, so it should be cheap to scan again.
+    """
+    sizes = rows.groupBy(key).count()
+    often = sizes.filter(F.col("count") > least).withColumn("total", F.lit(rows.count())).filter("count * 1000 > total")
+    keys = [row[key] for row in often.collect()]
+    if not keys:
+        return rows.join(lookup, key, how)
+    dealt = lambda yes, no: F.when(F.col(key).isin(keys), yes).otherwise(no)
+    spread = rows.withColumn("_copy", dealt(F.pmod(F.xxhash64(*rows.columns), F.lit(copies)).cast("int"), F.lit(0)))
+    copied = lookup.withColumn("_copy", F.explode(dealt(F.sequence(F.lit(0), F.lit(copies - 1)), F.array(F.lit(0)))))
+    return spread.join(copied, [key, "_copy"], how).drop("_copy")
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast when its row count is at most ``max_rows``, else unchanged.
 
