@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -51,21 +51,39 @@ class LanguageModel:
     log_prior: np.ndarray
     least_fit: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float, bool]:
-        """The most probable language, its posterior, and whether the text fits that language.
+    def predict(self, texts: Sequence[str | None]) -> pd.DataFrame:
+        """For each text the most probable language, its posterior, and whether the text fits that language.
 
         The posterior only compares the learned languages, so it is near 1 for a text in none of them too.
         Without letters: ("und", 0.0, False). Without languages nothing can be ruled out: ("und", 0.0, True).
+
+        The texts are one sparse matrix of n-gram counts, multiplied by the log-likelihoods piece by piece.
         """
-        grams = gram_buckets(text, len(self.log_likelihood))
-        if not len(grams) or not self.languages:
-            return UNDETERMINED, 0.0, len(grams) > 0
-        total = self.log_prior.copy()
-        for start in range(0, len(grams), _PIECE):
-            total += self.log_likelihood[grams[start : start + _PIECE]].sum(axis=0, dtype=np.float64)
-        best = int(total.argmax())
-        fit = (total[best] - self.log_prior[best]) / len(grams)
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum()), bool(fit >= self.least_fit[best])
+        sizes, totals = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(self.languages)))
+        held, rows, waiting = [], [], 0
+        for i, text in enumerate(texts):
+            grams = gram_buckets(text, len(self.log_likelihood))
+            sizes[i] = len(grams)
+            for start in range(0, len(grams), _PIECE):
+                held.append(grams[start : start + _PIECE])
+                rows.append(i)
+                waiting += len(held[-1])
+                if waiting >= _PIECE:
+                    self._add(totals, rows, held)
+                    held, rows, waiting = [], [], 0
+        self._add(totals, rows, held)
+        if not self.languages:
+            return pd.DataFrame({"lang": UNDETERMINED, "score": 0.0, "fits": sizes > 0}, index=range(len(texts)))
+        totals += self.log_prior
+        best, every, known = totals.argmax(axis=1), np.arange(len(texts)), sizes > 0
+        fits = (totals[every, best] - self.log_prior[best]) / np.maximum(sizes, 1) >= self.least_fit[best]
+        score = 1 / np.exp(totals - totals[every, best][:, None]).sum(axis=1)
+        return pd.DataFrame({"lang": np.where(known, np.array(self.languages, dtype=object)[best], UNDETERMINED), "score": score * known, "fits": fits & known})
+
+    def _add(self, totals: np.ndarray, rows: list[int], grams: list[np.ndarray]) -> None:
+        if grams and self.languages:
+            starts = np.cumsum([0, *map(len, grams[:-1])])
+            np.add.at(totals, rows, np.add.reduceat(self.log_likelihood[np.concatenate(grams)], starts, axis=0, dtype=np.float64))
 
 
 def train_language_model(
@@ -125,7 +143,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     @F.pandas_udf("lang string, score double, fits boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score", "fits"])
+        return shared.value.predict(list(texts))
 
     found = docs.withColumn("_language", predict(F.col(text).cast("string")))
     return found.withColumns(

@@ -26,11 +26,19 @@ def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def audited_pairs(graph: SmallWorldGraph, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Places of close pairs. Some queries are also answered by brute force, and beams widen until recall suffices."""
-    sample, beam = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int), 16
-    true = (queries[sample].astype(np.float32) @ graph.vectors.T >= least).sum()
+    """Places of close pairs; beams widen until recall suffices.
+
+    Recall is measured on made queries, each just close enough to one vector of the graph, so that every audit has links to
+    find, and those at the limit, which are the hardest. They are also answered by brute force.
+    """
+    near, beam = graph.vectors[np.linspace(0, len(graph.vectors) - 1, min(AUDITED, len(graph.vectors))).astype(int)], 16
+    aside = np.random.default_rng(5).standard_normal(near.shape)
+    aside -= (aside * near).sum(axis=1, keepdims=True) * near
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    probes = ((least + 1e-4) * near + np.sqrt(1 - (least + 1e-4) ** 2) * aside).astype(np.float32)
+    true = (probes @ graph.vectors.T >= least).sum()
     while True:
-        found = len(graph.within(queries[sample], least, beam)[0])
+        found = len(graph.within(probes, least, beam)[0])
         if found >= NEEDED_RECALL * true or beam >= len(graph.vectors):
             return graph.within(queries, least, beam)
         beam *= 2
