@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradewatch.config import DEFAULT_RULES, RuleConfig
 from tradewatch.functions.grading import risk_level
 from tradewatch.functions.schedule import run_day_of_batch, window_open_day
+from tradewatch.operators.desks import spelling_key
 from tradewatch.operators.stats import broadcast_if_small
 from tradewatch.session import materialize
 
@@ -245,29 +246,18 @@ def symbol_run_summary(cleaned: DataFrame) -> DataFrame:
     )
 
 
-# Accented Latin letters and the plain letters they are folded to, position by position.
-ACCENTED = "ÀÁÂÃÄÅàáâãäåÇçÈÉÊËèéêëÌÍÎÏìíîïÑñÒÓÔÕÖòóôõöÙÚÛÜùúûüÝýÿ"
-PLAIN = "AAAAAAaaaaaaCcEEEEeeeeIIIIiiiiNnOOOOOoooooUUUUuuuuYyy"
-
-
-def desk_key(desk) -> F.Column:
-    """A desk name folded for comparison: accents removed, lower case, runs of spaces collapsed."""
-    folded = F.lower(F.translate(desk, ACCENTED, PLAIN))
-    return F.trim(F.regexp_replace(folded, r"\s+", " "))
-
-
 def desk_spelling_variants(staged: DataFrame) -> DataFrame:
     """Desk names that differ only by case, spacing or accents, with each spelling's row count.
 
     Reports group by the desk as sent, so such spellings split one desk into several groups.
-    One row per spelling of a folded key that has two or more spellings; canonical_desk is the
+    One row per spelling of a key (see ``spelling_key``) that has two or more spellings; canonical_desk is the
     key's most used spelling (ties to the smallest in binary order). NULL desks are left out.
     """
     spellings = (
         staged.filter(F.col("trader_desk").isNotNull())
         .groupBy("trader_desk")
         .agg(F.count(F.lit(1)).alias("n_rows"))
-        .withColumn("desk_key", desk_key(F.col("trader_desk")))
+        .withColumn("desk_key", spelling_key("trader_desk"))
     )
     keys = spellings.groupBy("desk_key").agg(
         F.count(F.lit(1)).alias("n_spellings"),

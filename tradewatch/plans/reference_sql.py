@@ -482,12 +482,11 @@ SELECT batch_id, stock_symbol, count(*) AS n_trades, CAST(sum(quantity) AS BIGIN
        CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY batch_id) AS share_of_run_trades
 FROM cleaned GROUP BY batch_id, stock_symbol"""
 
+_DESK_KEY = "lower(regexp_replace(strip_accents(trader_desk), '\\s+', '', 'g'))"
 DESK_SPELLING_VARIANTS_SQL = "WITH " + STAGED_CTE + """,
 spellings AS (
   SELECT trader_desk, count(*) AS n_rows,
-         trim(regexp_replace(lower(translate(trader_desk,
-           'ÀÁÂÃÄÅàáâãäåÇçÈÉÊËèéêëÌÍÎÏìíîïÑñÒÓÔÕÖòóôõöÙÚÛÜùúûüÝýÿ',
-           'AAAAAAaaaaaaCcEEEEeeeeIIIIiiiiNnOOOOOoooooUUUUuuuuYyy')), '\\s+', ' ', 'g')) AS desk_key
+         """ + _DESK_KEY + """ AS desk_key
   FROM stg WHERE trader_desk IS NOT NULL GROUP BY trader_desk
 ), ranked AS (
   SELECT *, count(*) OVER (PARTITION BY desk_key) AS n_spellings,
@@ -592,7 +591,6 @@ WITH published AS (
 SELECT trade_id, trader_id, stock_symbol, order_type, quantity, price, trade_value, suspicious_type, risk_score,
        {_LEVEL} AS risk_level FROM scored_run WHERE risk_score >= 1 ORDER BY risk_score DESC"""
 
-_DESK_KEY = "lower(regexp_replace(strip_accents(trader_desk), '\\s+', '', 'g'))"
 MERGED_DESK_REPORTS_SQL = "WITH " + PROFILES_CTE.replace("FROM stg GROUP BY trader_id, trader_desk", "FROM merged GROUP BY trader_id, trader_desk").replace(
     "profiles AS (",
     f"""spellings AS (SELECT trader_desk, {_DESK_KEY} AS key, count(*) AS n FROM stg WHERE trader_desk IS NOT NULL GROUP BY ALL),
