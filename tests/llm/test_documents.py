@@ -82,6 +82,16 @@ def test_encoding_matches_the_tokenizers_library(spark):
         assert codec.decode(codec.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_remembered_words_stay_within_their_memory(monkeypatch):
+    definition = json.load(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    text = " ".join(f"word{i}" for i in range(3_000))
+    free = bpe.BytePairCodec(definition)
+    expected = free.encode(text)
+    monkeypatch.setattr(bpe, "CACHED_BYTES", 20_000)
+    tight = bpe.BytePairCodec(definition)
+    assert tight.encode(text) == expected and len(tight) < 150 < len(free)
+
+
 def test_mix_meets_each_target(spark):
     docs = odd_documents(spark)
     rows = mixing.mix_sources(docs).collect()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import sys
 from collections.abc import Iterator
 from functools import cache
 
@@ -21,7 +22,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SCAN_LIMIT = 200
-CACHED_WORDS = 400_000
+#: Memory that the pre-tokens met so far, and their ids, may take in one Python worker.
+CACHED_BYTES = 48 << 20
 #: How the vocabulary's texts are split before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 _NEVER = 1 << 60
@@ -39,6 +41,7 @@ class BytePairCodec(dict):
 
     def __init__(self, definition: dict):
         super().__init__()
+        self._held = 0
         alphabet, vocab = _byte_alphabet(), definition["model"]["vocab"]
         merges = [m if isinstance(m, list) else m.split(" ") for m in definition["model"]["merges"]]
         added = {t["content"]: t["id"] for t in definition.get("added_tokens", [])}
@@ -61,8 +64,10 @@ class BytePairCodec(dict):
         parts = [self._byte_ids[b] for b in word.encode()]
         packed = np.array(self._scan(parts) if len(parts) <= SCAN_LIMIT else self._heap(parts), "<u4").tobytes()
         if len(parts) <= SCAN_LIMIT:
-            if len(self) >= CACHED_WORDS:
+            self._held += sys.getsizeof(word) + sys.getsizeof(packed) + 100
+            if self._held > CACHED_BYTES:
                 self.clear()
+                self._held = 0
             self[word] = packed
         return packed
 

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import hashlib
 import pickle
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewatch.llm.vector_graph import SmallWorldGraph
 from tradewatch.operators.patterns import connected_components
-from tradewatch.session import materialize
+from tradewatch.session import materialize, scratch_root
 
 MIN_SHARDS, SHARD_VECTORS = 6, 20_000
 AUDITED, NEEDED_RECALL = 128, 0.99
@@ -65,9 +67,13 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, vec_id: str =
     hold nulls or non-finite numbers, link with nothing. Ids are unique and not null.
 
     Equal vectors enter the graphs once, with their number of copies. Shards hold about
-    ``SHARD_VECTORS`` vectors; each pair of shards is one task, which returns a link count and a group
-    for each vector, not the pairs.
+    ``SHARD_VECTORS`` vectors. Each shard's graph is written once to a file under the checkpoint folder, which may lie in
+    any store that pyarrow writes to. Each pair of shards is searched by a task that reads their two files and returns a link count
+    and a group for each vector, not the pairs. Only file names are shuffled for every pair of shards.
     """
+    spark = vectors.sparkSession
+    folder = scratch_root(spark, "vector_graphs")
+    folder = folder if ":" in folder else f"file://{folder}"
 
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -90,35 +96,49 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, vec_id: str =
         table = np.stack([np.frombuffer(v) for v in part["vector"]])
         scale = np.abs(table).max(axis=1, keepdims=True)
         graph = SmallWorldGraph(table / scale / np.linalg.norm(table / scale, axis=1, keepdims=True))
-        packed = pickle.dumps((part["rep"].to_numpy(), part["copies"].to_numpy(), table / scale, graph))
-        return pd.DataFrame({"width": [table.shape[1]], "shard": [part["shard"].iloc[0]], "index": [packed]})
+        store, root = fs.FileSystem.from_uri(folder)
+        store.create_dir(root)
+        path = f"{root}/{uuid.uuid4().hex}"
+        with store.open_output_stream(path, compression=None) as file:
+            file.write(pickle.dumps((part["rep"].to_numpy(), part["copies"].to_numpy(), table / scale, graph)))
+        return pd.DataFrame({"width": [table.shape[1]], "shard": [part["shard"].iloc[0]], "path": [path]})
 
     placed = distinct.withColumn("width", F.octet_length("vector")).withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int"))
-    indexes = materialize(placed.groupBy("width", "shard").applyInPandas(build, "width int, shard int, index binary"))
-    every = lambda low, high: F.explode(F.sequence(low, high))
-    asking = indexes.withColumn("a", F.col("shard")).withColumn("b", every(F.col("shard"), F.lit(shards - 1)))
-    asked = indexes.withColumn("b", F.col("shard")).withColumn("a", every(F.lit(0), F.col("shard")))
-
-    def search(pair: pd.DataFrame) -> pd.DataFrame:
-        a, b = pair["a"].iloc[0], pair["b"].iloc[0]
-        loaded = {shard: pickle.loads(index) for shard, index in zip(pair["shard"], pair["index"])}
-        if a not in loaded or b not in loaded:
-            return pd.DataFrame({"rep": [], "links": [], "root": []}, dtype="int64")
-        (ids, copies, table, own), (other_ids, other_copies, other_table, graph) = loaded[a], loaded[b]
+    graphs = materialize(placed.groupBy("width", "shard").applyInPandas(build, "width int, shard int, path string"))
+    asking = graphs.select("width", F.col("shard").alias("a"), F.col("path").alias("own"))
+    asked = graphs.select("width", F.col("shard").alias("b"), F.col("path").alias("other"))
+    pairs = asking.join(asked, "width").filter("a <= b").select("own", "other")
+
+    def search(own_shard: tuple, other_shard: tuple, same: bool) -> pd.DataFrame:
+        (ids, copies, table, own), (other_ids, other_copies, other_table, graph) = own_shard, other_shard
         left, right = audited_pairs(graph, own.vectors, least - 1e-5)
         close = cosines(table[left], other_table[right]) >= least
         left, right = left[close], right[close]
-        if a == b:
+        if same:
             pairs = np.unique(np.sort(np.stack([left, right], axis=1)[left != right], axis=1), axis=0)
             left, right = pairs[:, 0], pairs[:, 1]
-        reps = ids if a == b else np.concatenate((ids, other_ids))
-        right_at = right if a == b else right + len(ids)
+        reps = ids if same else np.concatenate((ids, other_ids))
+        right_at = right if same else right + len(ids)
         links = np.bincount(left, other_copies[right], len(reps)) + np.bincount(right_at, copies[left], len(reps))
         found = pd.DataFrame({"rep": reps, "links": links.astype(int), "root": reps[_groups(len(reps), left, right_at)]})
         return found[found["links"] > 0]
 
-    pairs = asking.select("width", "a", "b", "shard", "index").unionByName(asked.filter("a < b").select("width", "a", "b", "shard", "index"))
-    found = materialize(pairs.groupBy("width", "a", "b").applyInPandas(search, "rep long, links long, root long"))
+    def search_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, _ = fs.FileSystem.from_uri(folder)
+
+        def load(path: str) -> tuple:
+            with store.open_input_stream(path, compression=None) as file:
+                return pickle.loads(file.read())
+
+        held, shard = None, None
+        for batch in batches:
+            for own, other in zip(batch["own"], batch["other"]):
+                if own != held:
+                    held, shard = own, load(own)
+                yield search(shard, shard if own == other else load(other), own == other)
+
+    tasks = min(shards * (shards + 1) // 2, max(shards * 8, 64))
+    found = materialize(pairs.repartitionByRange(tasks, "own", "other").sortWithinPartitions("own").mapInPandas(search_all, "rep long, links long, root long"))
     labels = connected_components(found.filter("rep != root").select(F.col("root").alias("src"), F.col("rep").alias("dst")))
     counted = found.groupBy("rep").agg(F.sum("links").alias("links"))
     named = distinct.select("digest", "rep", "copies").join(counted, "rep", "left").join(labels, F.col("rep") == F.col("node"), "left")
