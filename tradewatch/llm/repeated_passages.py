@@ -1,15 +1,17 @@
 """Removal of every byte that lies in a passage of ``LENGTH`` bytes found twice or more in the corpus.
 
-Each passage has an anchor: the place of the smallest hash among its first ``SPREAD`` places. Equal
-passages have their anchor in the same place, and neighbouring passages mostly share theirs, so one
-anchor stands for a run of passages. All passages of a run contain its core, the bytes after
-the anchor. A run whose core is found nowhere else has no repeated passage; a run that is found whole elsewhere has
-only repeated ones. Only for the others, at the edges of repeated text, is every passage compared.
+The suffixes that start at the places of a difference cover are sorted over the cluster, and each is compared with its
+neighbours in that order. For any two places of two texts, some step of less than ``PERIOD`` bytes leads from both to places of the
+cover. So two equal passages hold suffixes of the cover at the same step, and these agree in their first
+``LENGTH - PERIOD + 1`` bytes, their prefix. Suffixes are sorted by names, hashes of their prefix and then of all text that
+passages around them can cover. Where that whole text is found again, all its passages repeat. Where only the
+prefix is, at the edges of repeated text, the passages are compared one by one.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -21,41 +23,87 @@ from pyspark.sql import functions as F
 from tradewatch.llm.wordhash import HashedText
 from tradewatch.session import materialize
 
-LENGTH, SPREAD, GRAM = 400, 128, 16
-_PLACE = np.uint64((1 << 31) - 1)
+LENGTH = 400
 
 
-def passage_runs(text: HashedText) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, first, last) place of each run of passages; every passage of the text is in one run."""
-    n = len(text.bytes) - LENGTH + 1
-    if n <= 0:
-        return (np.empty(0, np.int64),) * 3
-    starts = np.arange(n + SPREAD - 1)
-    keys = text.slices(starts, starts + GRAM) & ~_PLACE | _PLACE - starts.astype(np.uint64)
-    blocks = np.concatenate((keys, np.full(-len(keys) % SPREAD, 2**64 - 1, np.uint64))).reshape(-1, SPREAD)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    anchor = (_PLACE - (np.minimum(behind[:n], ahead[SPREAD - 1 : SPREAD - 1 + n]) & _PLACE)).astype(np.int64)
-    first = np.flatnonzero(np.diff(anchor, prepend=-1))
-    return anchor[first], first, np.append(first[1:], n) - 1
+def difference_cover(prime: int) -> tuple[int, np.ndarray]:
+    """(period, residues): every difference modulo the period is one of two residues.
+
+    The period is prime² + prime + 1, and there are prime + 1 residues, the fewest possible: where a recurrence of order 3
+    modulo the prime is zero.
+    """
+    period = prime * prime + prime + 1
+    for a, b, c in itertools.product(range(prime), range(prime), range(1, prime)):
+        terms = [0, 0, 1]
+        while len(terms) < period:
+            terms.append((a * terms[-1] + b * terms[-2] + c * terms[-3]) % prime)
+        zeros = np.flatnonzero(np.array(terms) == 0)
+        if len(zeros) == prime + 1 and len(np.unique((zeros[:, None] - zeros) % period)) == period:
+            return period, zeros
+    raise ValueError(f"{prime} is not a prime")
+
+
+PERIOD, RESIDUES = difference_cover(13)
+
+
+def _passages_at(places: np.ndarray, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last start of the passages that hold the prefix of the suffix at each place."""
+    return np.maximum(places - PERIOD + 1, 0), np.minimum(places, n_bytes - LENGTH)
 
 
-def _runs(docs: DataFrame) -> DataFrame:
-    """(doc, tag, core, whole, first, last) for every run of every text; tag tells texts of one id apart."""
+def _suffixes(docs: DataFrame) -> DataFrame:
+    """(prefix, whole, doc, tag, place) for every suffix of the cover; tag tells texts of one id apart."""
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in range(0, len(batch), 200):
                 columns = []
                 for doc, data in zip(batch["doc"][part : part + 200], batch["text"][part : part + 200]):
-                    text = HashedText(data)
-                    anchor, first, last = passage_runs(text)
-                    core = text.slices(anchor, anchor + LENGTH - SPREAD + 1)
-                    whole = text.slices(first, last + LENGTH) + (anchor - first).astype(np.uint64)
-                    columns.append((np.full(len(first), doc), np.full(len(first), zlib.crc32(data)), core.view(np.int64), whole.view(np.int64), first, last))
-                yield pd.DataFrame(dict(zip(["doc", "tag", "core", "whole", "first", "last"], map(np.concatenate, zip(*columns)))))
+                    text, end = HashedText(data), len(data) - LENGTH + PERIOD
+                    places = (np.arange(0, end, PERIOD)[:, None] + RESIDUES).ravel()
+                    places = places[places < end]
+                    first, last = _passages_at(places, len(data))
+                    prefix = text.slices(places, places + LENGTH - PERIOD + 1)
+                    whole = text.slices(first, last + LENGTH) + (places - first).astype(np.uint64)
+                    columns.append((prefix.view(np.int64), whole.view(np.int64), np.full(len(places), doc), np.full(len(places), zlib.crc32(data)), places))
+                yield pd.DataFrame(dict(zip(["prefix", "whole", "doc", "tag", "place"], map(np.concatenate, zip(*columns)))))
 
-    return docs.mapInPandas(find, "doc long, tag long, core long, whole long, first int, last int")
+    return docs.mapInPandas(name, "prefix long, whole long, doc long, tag long, place int")
+
+
+def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of sorted suffixes, those like a neighbour: repeated if the whole text is, compared if only the prefix is.
+
+    The neighbours beyond a task's first and last suffix are unknown, so the passages of these two are compared.
+    """
+    other, prefix_only, alike = 0, 1, 2
+    held, before = None, prefix_only
+
+    def found(rows: pd.DataFrame, likeness: np.ndarray) -> pd.DataFrame:
+        left, right = likeness[:-1], likeness[1:]
+        marked = rows[["doc", "tag", "place"]].assign(repeated=(left == alike) | (right == alike), compared=(left == prefix_only) | (right == prefix_only))
+        return marked[(left != other) | (right != other)]
+
+    for batch in batches:
+        if len(batch):
+            rows = pd.concat([held, batch], ignore_index=True)
+            prefix, whole = rows["prefix"].to_numpy(), rows["whole"].to_numpy()
+            same = prefix[1:] == prefix[:-1]
+            likeness = np.concatenate(([before], np.where(same, np.where(whole[1:] == whole[:-1], alike, prefix_only), other)))
+            yield found(rows[:-1], likeness)
+            held, before = rows[-1:], likeness[-1]
+    if held is not None:
+        yield found(held, np.array([before, prefix_only]))
+
+
+def _starts(places: list[int], n_bytes: int) -> np.ndarray:
+    """For each start of a passage in a text, whether the passage holds the prefix of a suffix at one of ``places``."""
+    change = np.zeros(max(n_bytes - LENGTH + 1, 0) + 1, np.int64)
+    if places:
+        first, last = _passages_at(np.array(places), n_bytes)
+        np.add.at(change, first, 1)
+        np.add.at(change, last + 1, -1)
+    return np.cumsum(change[:-1]) > 0
 
 
 def _without(data: bytes, starts: np.ndarray) -> tuple[int, int, str, str]:
@@ -99,19 +147,10 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     source = docs.select(
         F.coalesce(F.col(doc_id).cast("long"), F.lit(missing)).alias("doc"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text")
     )
-    runs = _runs(source.filter(F.octet_length("text") >= LENGTH))
-    kinds = F.min("whole") != F.max("whole")
-    cores = runs.groupBy("core").agg(F.count("*").alias("total"), kinds.alias("mixed")).filter("total > 1").drop("total")
-    shared = materialize(runs.join(materialize(cores), "core").drop("core"))
-    same = shared.filter("not mixed").select("doc", "tag", "first", "last", F.lit(True).alias("repeated"), F.lit(False).alias("compared"))
-    mixed = shared.filter("mixed").drop("mixed")
-    wholes = mixed.groupBy("whole").agg(F.count("*").alias("n"), F.min("doc").alias("shown_by")).filter("n > 1").drop("n")
-    shown_by = F.col("shown_by")
-    unlike = mixed.join(materialize(wholes), "whole", "left").select(
-        "doc", "tag", "first", "last", shown_by.isNotNull().alias("repeated"), F.coalesce(shown_by == F.col("doc"), F.lit(True)).alias("compared")
-    )
-    marks = same.unionByName(unlike).filter("repeated or compared")
-    marks = marks.groupBy("doc").agg(F.collect_list(F.struct("tag", "first", "last", "repeated", "compared")).alias("marks"))
+    suffixes = _suffixes(source.filter(F.octet_length("text") >= LENGTH))
+    ordered = suffixes.repartitionByRange("prefix", "whole", "doc", "place").sortWithinPartitions("prefix", "whole")
+    marks = materialize(ordered.mapInPandas(_compare_neighbours, "doc long, tag long, place int, repeated boolean, compared boolean"))
+    marks = marks.groupBy("doc").agg(F.collect_list(F.struct("tag", "place", "repeated", "compared")).alias("marks"))
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -119,12 +158,13 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
             for doc, data, marks in zip(batch["doc"], batch["text"], batch["marks"]):
                 tag = zlib.crc32(data)
                 own = [m for m in ([] if marks is None else marks) if m["tag"] == tag]
-                places = lambda wanted: np.concatenate([np.arange(m["first"], m["last"] + 1) for m in own if wanted(m)] or [np.empty(0, int)])
-                sure, compared = places(lambda m: m["repeated"]), places(lambda m: m["compared"])
+                sure = _starts([m["place"] for m in own if m["repeated"]], len(data))
+                compared = np.flatnonzero(_starts([m["place"] for m in own if m["compared"]], len(data)))
                 hashes = HashedText(data).slices(compared, compared + LENGTH).view(np.int64) if len(compared) else None
-                asks = any(not m["repeated"] for m in own)
+                asked = np.where(sure[compared], -1, compared).astype(np.int32)
+                asks, sure = (asked >= 0).any(), np.flatnonzero(sure)
                 done = (None,) * 4 if asks else _without(data, sure)
-                rows.append((doc, tag, len(data), *done, data if asks else None, sure.astype(np.int32) if asks else None, compared.astype(np.int32), hashes))
+                rows.append((doc, tag, len(data), *done, data if asks else None, sure.astype(np.int32) if asks else None, asked, hashes))
             columns = ["doc", "tag", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed", "text", "sure", "places", "hashes"]
             yield pd.DataFrame(rows, columns=columns).astype({"n_removed": "Int64", "n_spans": "Int64"})
 
@@ -134,7 +174,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     )
     again = settled.select(F.explode("hashes").alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
     asked = settled.filter("text is not null").select("doc", "tag", F.explode(F.arrays_zip("places", "hashes")).alias("p"))
-    asked = asked.select("doc", "tag", F.col("p.places").alias("place"), F.col("p.hashes").alias("hash"))
+    asked = asked.select("doc", "tag", F.col("p.places").alias("place"), F.col("p.hashes").alias("hash")).filter("place >= 0")
     found = asked.join(materialize(again), "hash", "left_semi").groupBy("doc", "tag").agg(F.collect_list("place").alias("more"))
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
