@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -72,6 +73,22 @@ def test_repeated_passages_match_brute_force(spark):
     assert all(found[i]["kept_sha256"] == digest for i, digest in rest)
 
 
+def test_any_two_places_meet_in_the_difference_cover():
+    period, residues = repeated_passages.difference_cover(5)
+    assert period == 31 and len(residues) == 6
+    assert all(any((a + step) % period in residues and (b + step) % period in residues for step in range(period)) for a in range(period) for b in range(period))
+
+
+def test_neighbours_are_compared_across_batches():
+    rows = [(1, 7), (2, 1), (2, 1), (2, 5), (3, 9), (4, 4), (4, 4), (5, 2), (6, 6)]
+    frame = pd.DataFrame([(*row, i, 0, i) for i, row in enumerate(rows)], columns=["prefix", "whole", "doc", "tag", "place"])
+    for size in (1, 2, 9):
+        parts = [frame[i : i + size] for i in range(0, len(frame), size)]
+        found = pd.concat(repeated_passages._compare_neighbours(iter(parts)))
+        assert found.loc[found["repeated"], "doc"].tolist() == [1, 2, 5, 6]
+        assert found.loc[found["compared"], "doc"].tolist() == [0, 2, 3, 8]
+
+
 def test_encoding_matches_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library, codec = Tokenizer.from_file(path), bpe.BytePairCodec(json.load(open(path)))
