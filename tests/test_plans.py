@@ -1,8 +1,11 @@
 """Physical plans: JVM-side expressions only, one JSON parse, no window over whole groups."""
 
+import re
+
 import pytest
 
 from tests.golden import golden_decoded
+from tradewatch.operators import market
 from tradewatch.operators.cleaning import keep_valid_trades
 from tradewatch.operators.rules import score_trades
 from tradewatch.plans import history, topic
@@ -27,6 +30,13 @@ def test_scoring_has_no_window_and_broadcasts_group_statistics(spark):
     assert "BroadcastHashJoin" in text
 
 
+def test_scores_against_history_join_only_sums_per_bucket(spark):
+    trades = keep_valid_trades(golden_decoded(spark))
+    text = plan_text(market.score_against_history(trades, trades))
+    # One join for each of the two means. None finds a trade's mean by its time, which would move all trades again.
+    assert len(re.findall("(?:SortMerge|BroadcastHash|ShuffledHash)Join", text)) == 2
+
+
 def test_json_is_parsed_once(spark, small_dir):
     decoded = topic.decode_trade_messages(spark, small_dir).filter("quantity > 0 AND price > 0 AND trade_id IS NOT NULL")
     text = decoded._jdf.queryExecution().optimizedPlan().toString()

@@ -27,11 +27,11 @@ def score_against_history(
     score. A mean over nothing is NULL, as for a trade without an event time, and trips no rule.
     """
     t = F.unix_micros("trade_timestamp").alias("t")
-    points = trades.filter("trade_timestamp is not null").select("trader_id", "stock_symbol", t)
+    timed = trades.filter("trade_timestamp is not null").withColumn("t", t)
     events = materialize(earlier.filter("trade_timestamp is not null").select("trader_id", "stock_symbol", "quantity", "price", t))
-    usual_size = trailing_mean(points, events, "trader_id", "quantity", trader_days * DAY).withColumnRenamed("mean", "avg_trader_quantity")
-    usual_price = trailing_mean(points, events, "stock_symbol", "price", symbol_days * DAY).withColumnRenamed("mean", "avg_stock_price")
-    found = trades.withColumn("t", t).join(usual_size, ["trader_id", "t"], "left").join(usual_price, ["stock_symbol", "t"], "left")
+    found = trailing_mean(timed, events, "trader_id", "quantity", trader_days * DAY, "avg_trader_quantity")
+    found = trailing_mean(found, events, "stock_symbol", "price", symbol_days * DAY, "avg_stock_price", times=timed)
+    found = found.unionByName(trades.filter("trade_timestamp is null"), allowMissingColumns=True)
     featured = found.drop("t").withColumns({
         "volume_spike_ratio": F.col("quantity") / F.col("avg_trader_quantity"),
         "price_deviation_pct": F.abs(F.col("price") - F.col("avg_stock_price")) / F.col("avg_stock_price") * 100,
