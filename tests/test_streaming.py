@@ -146,6 +146,20 @@ def test_wash_pair_legs_in_different_batches(spark):
     assert pairs == {("w1", "w2")}
 
 
+def test_stored_wash_legs_wait_on_disk(spark):
+    root = scratch_root(spark, "legs-test")
+    inbox = f"{root}/inbox"
+    deliver(spark, inbox, [(MON, trade("w1", "T9", "WWW", "BUY", 500, 10.0, "2026-03-02T09:03:30"))])
+    deliver(spark, inbox, [(MON, trade(f"s{s}", "T9", "WWW", "SELL", 500, 10.0, f"2026-03-02T09:0{s}")) for s in ("2:29", "2:30", "4:00", "4:30", "4:31")], 1)
+    legs = feeds.wash_legs(read_topic_stream(spark, inbox, max_files_per_trigger=1))
+    feeds.append_to_files(legs, f"{root}/legs", f"{root}/_legs").awaitTermination()
+    query = feeds.append_to_files(feeds.wash_pair_stream(spark.readStream.schema(legs.schema).parquet(f"{root}/legs")), f"{root}/pairs", f"{root}/_ck")
+    query.awaitTermination()
+    assert {r.sell_trade_id for r in spark.read.parquet(f"{root}/pairs").collect()} == {"s2:30", "s4:00", "s4:30"}
+    assert any("rocksdb" in name for state in query.lastProgress["stateOperators"] for name in state["customMetrics"])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_running_totals_survive_restart(spark):
     root = scratch_root(spark, "totals-test")
     inbox = f"{root}/inbox"

@@ -50,5 +50,12 @@ def stream_trader_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_wash_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wash pairs matched continuously, with legs in different micro-batches."""
-    return _drain_append(spark, feeds.wash_pair_stream(_stream(spark, data_dir)), "wash_pairs")
+    """Wash pairs matched continuously, with legs in different micro-batches.
+
+    One feed decodes the topic and stores the legs; the other matches them.
+    """
+    root = scratch_root(spark, "wash_legs")
+    legs = feeds.wash_legs(_stream(spark, data_dir))
+    feeds.append_to_files(legs, f"{root}/out", f"{root}/_checkpoint").awaitTermination()
+    stored = spark.readStream.schema(legs.schema).parquet(f"{root}/out")
+    return _drain_append(spark, feeds.wash_pair_stream(stored), "wash_pairs")
