@@ -73,6 +73,18 @@ def test_repeated_passages_match_brute_force(spark):
     assert all(found[i]["kept_sha256"] == digest for i, digest in rest)
 
 
+def test_suffixes_are_narrow_and_tell_texts_of_one_id_apart(spark):
+    # Made-up texts; the passage of 450 letters is in two texts of the same id, at different places.
+    letters = "".join(map(chr, np.random.default_rng(5).integers(97, 123, 1600)))
+    shared = letters[:450]
+    rows = [(1, letters[450:900] + shared), (1, shared + letters[900:1200]), (1, letters[1200:])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages.remove_repeated_passages(docs).select("n_bytes", "removed").collect()
+    assert sorted(map(tuple, found)) == [(400, ""), (750, "0:450"), (900, "450:900")]
+    suffixes = repeated_passages._suffixes(docs.select(F.col("doc_id").alias("doc"), F.col("text").cast("binary").alias("text")))
+    assert len(suffixes.columns) == 4 and 0 <= suffixes.agg(F.min("whole")).first()[0] <= suffixes.agg(F.max("whole")).first()[0] < 1 << 40
+
+
 def test_any_two_places_meet_in_the_difference_cover():
     period, residues = repeated_passages.difference_cover(5)
     assert period == 31 and len(residues) == 6

@@ -1,14 +1,17 @@
 """Physical plans: JVM-side expressions only, one JSON parse, no window over whole groups."""
 
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.golden import golden_decoded
 from tradewatch.operators import market
 from tradewatch.operators.cleaning import keep_valid_trades
 from tradewatch.operators.rules import score_trades
 from tradewatch.plans import history, topic
+from tradewatch.session import DROP_SHUFFLES, materialize
 
 
 def plan_text(df) -> str:
@@ -48,3 +51,18 @@ def test_log_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     text = plan_text(staged)
     assert "IsNotNull(trade_id)" in text.split("PushedFilters:")[1]
     assert "ReadSchema: struct<trade_id:string,trader_id:string,order_type:string,quantity:int,price:double>" in text
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    def shuffle_files() -> set:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return set(re.findall(r"shuffle_\d+_\d+_\d+\.data", files.mkString(" ")))
+
+    before = shuffle_files()
+    table = materialize(spark.range(10_000).groupBy((F.col("id") % 100).alias("k")).count())
+    for _ in range(20):
+        if shuffle_files() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffle_files() <= before and table.count() == 100
+    assert spark.conf.get(DROP_SHUFFLES, "false") == "false"
