@@ -125,3 +125,15 @@ def test_model_probabilities_sum_to_one(spark):
     scored = pitman_yor.score_texts(spark.createDataFrame(rows, "doc_id long, text string, asked boolean"), F.col("asked"), context_share=1)
     score = {r["doc_id"]: r["score"] for r in scored.filter("held_out").collect()}
     assert 10 ** score[14] + sum(10 ** (score[i] - score[14]) for i in range(10, 14)) == pytest.approx(1, abs=1e-5)
+
+
+def test_each_rare_word_is_a_context_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(pitman_yor, "PART_PAIRS", 5_000)
+    # Made-up texts: 3,000 rare words, each always followed by the same one of 50 others.
+    pairs = [f"rare{i} next{i * 7 % 50}" for i in range(3000)]
+    texts = [(i, " ".join(pairs[(i * 50 + j * 11) % 3000] for j in range(100))) for i in range(300)]
+    asked = [(1000, "rare5 next35"), (1001, "rare5 next36"), (1002, "rare2999 next43"), (1003, "rare2999 next44")]
+    docs = spark.createDataFrame(texts + asked, "doc_id long, text string").repartition(3)
+    score = {r["doc_id"]: r["score"] for r in pitman_yor.score_texts(docs, F.col("doc_id") >= 1000).collect()}
+    assert score[1000] > score[1001] + 1 and score[1002] > score[1003] + 1
