@@ -160,6 +160,26 @@ def test_stored_wash_legs_wait_on_disk(spark):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_wash_legs_wait_in_files_until_the_lateness_passes(spark):
+    root = scratch_root(spark, "waiting-test")
+    inbox = f"{root}/inbox"
+    deliveries = [
+        [("buy", "BUY", "2026-03-02T09:00:00")],
+        [("other", "SELL", "2026-03-02T12:00:00")],
+        [("close", "SELL", "2026-03-02T09:01:00"), ("apart", "SELL", "2026-03-02T09:01:01")],
+        [("last", "SELL", "2026-03-06T09:01:00")],
+        [("late", "SELL", "2026-03-02T09:01:00")],
+        [("next", "BUY", "2026-03-06T09:01:01")],
+        [("too late", "SELL", "2026-03-02T09:00:00")],
+    ]
+    for i, rows in enumerate(deliveries):
+        deliver(spark, inbox, [(MON, trade(tid, "T9", "WWW", side, 500, 10.0, event)) for tid, side, event in rows], 10 * i)
+        legs = feeds.wash_legs(read_topic_stream(spark, inbox))
+        feeds.append_wash_pairs(legs, f"{root}/pairs", f"{root}/_ck").awaitTermination()
+    pairs = sorted((r.buy_trade_id, r.sell_trade_id) for r in spark.read.parquet(f"{root}/pairs").collect())
+    assert pairs == [("buy", "close"), ("buy", "late"), ("next", "last")]
+
+
 def test_running_totals_survive_restart(spark):
     root = scratch_root(spark, "totals-test")
     inbox = f"{root}/inbox"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewatch.session import scratch_root
+from tradewatch.sources.tables import read_with_schema
 from tradewatch.sources.topic import read_topic_stream, table_path
 from tradewatch.streaming import feeds
 
@@ -58,4 +59,6 @@ def stream_wash_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     legs = feeds.wash_legs(_stream(spark, data_dir))
     feeds.append_to_files(legs, f"{root}/out", f"{root}/_checkpoint").awaitTermination()
     stored = spark.readStream.schema(legs.schema).parquet(f"{root}/out")
-    return _drain_append(spark, feeds.wash_pair_stream(stored), "wash_pairs")
+    feeds.append_wash_pairs(stored, f"{root}/pairs", f"{root}/_pairs_checkpoint").awaitTermination()
+    schema = feeds.wash_pair_stream(stored).schema
+    return read_with_schema(spark, f"{root}/pairs", schema).select(*schema.names)
